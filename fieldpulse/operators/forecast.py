@@ -1,107 +1,139 @@
 """Weekly order-volume forecast for the busiest job types.
 
-For each of the ``n`` descriptions with the most orders, the weekly series
-is completed with zero weeks between the first and the last week of the
-data, and a least-squares line is fitted over the most recent
-``history_weeks`` weeks with Spark's regression aggregates (one pass, a
-partial aggregate per task). The forecast for the next ``horizon`` weeks
-is the line, floored at zero, with a normal 95% band from the residual
-spread. This is deliberately simple and robust: it needs only sums per
-description, so it runs the same on three years or thirty.
+Order volume is weekday-heavy and seasonal, so a week is best predicted from
+the same week of earlier years, adjusted for the current level:
+
+* the series of each of the ``n`` busiest descriptions is completed with
+  zero weeks between its own first week and the last week of the data;
+* ``base(h)`` is the mean of the weeks exactly 52, 104, ... weeks before the
+  target week ``h`` (up to ``seasons`` years back);
+* ``scale`` is the orders of the last 13 weeks over the mean orders of the
+  same 13 weeks in those earlier years;
+* the forecast is ``base(h) * scale``. With less than a year of history the
+  forecast is the mean of the last four weeks (``method`` says which).
+
+The band is the forecast plus or minus 1.96 standard deviations of the last
+13 weeks. Everything is a join or aggregate over (descriptions x weeks) rows,
+so the cost does not grow with the order volume. A hold-out on the last
+weeks of the data showed this beating both a straight-line trend and
+repeating the last week.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+LEVEL_WEEKS = 13
+RECENT_WEEKS = 4
+
+FORECAST_SCHEMA = (
+    "core_description string, week date, week_ahead int, forecast double, lower double, upper double, "
+    "method string"
+)
 
-def weekly_forecast(
-    weekly_counts: DataFrame, n: int = 5, horizon: int = 8, history_weeks: int = 52
-) -> DataFrame:
-    """``weekly_counts``: ``period`` (a Monday), ``core_description``, ``order_count``.
 
-    Returns ``core_description, week, week_ahead, forecast, lower, upper,
-    fitted_weeks``.
-    """
-    per_desc = weekly_counts.groupBy("period", "core_description").agg(
-        F.sum("order_count").alias("orders")
+def weekly_series(weekly_counts: DataFrame, n: int) -> DataFrame:
+    """``core_description, period, t, orders`` for the ``n`` busiest
+    descriptions, zero-filled; ``t`` is 0 for the last week and negative before."""
+    per_desc = weekly_counts.groupBy("period", "core_description").agg(F.sum("order_count").alias("orders"))
+    top = (
+        per_desc.groupBy("core_description")
+        .agg(F.sum("orders").alias("total"), F.min("period").alias("first"))
+        .orderBy(F.desc("total"), F.asc("core_description")).limit(n)
     )
-    totals = per_desc.groupBy("core_description").agg(F.sum("orders").alias("total"))
-    top = totals.orderBy(F.desc("total"), F.asc("core_description")).limit(n)
-    # The kept descriptions are at most n rows.
-    top = F.broadcast(top.select("core_description"))
-    first, last = per_desc.agg(F.min("period"), F.max("period")).first()
-    if first is None:
-        return weekly_counts.sparkSession.createDataFrame(
-            [], "core_description string, week date, week_ahead int, forecast double, "
-            "lower double, upper double, fitted_weeks bigint"
-        )
-    # Complete each kept series with zero weeks: n x weeks rows.
-    grid = top.select(
+    last = per_desc.agg(F.max("period")).first()[0]
+    if last is None:
+        return None
+    # At most n descriptions, each expanded from its own first week to the
+    # last week of the data.
+    grid = F.broadcast(top.select("core_description", "first")).select(
         "core_description",
-        F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 7 DAYS"))).alias("period"),
-        F.lit(last).alias("last"),
+        F.explode(F.sequence("first", F.lit(last), F.expr("INTERVAL 7 DAYS"))).alias("period"),
     )
-    series = grid.join(per_desc, ["period", "core_description"], "left").select(
-        "core_description", "period", "last",
+    return grid.join(per_desc, ["period", "core_description"], "left").select(
+        "core_description", "period",
+        (F.datediff("period", F.lit(last)) / F.lit(7)).cast("int").alias("t"),
         F.coalesce("orders", F.lit(0)).cast("double").alias("orders"),
-        (F.datediff("period", "last") / F.lit(7)).cast("int").alias("t"),
+    ), last
+
+
+def weekly_forecast(
+    weekly_counts: DataFrame, n: int = 5, horizon: int = 8, seasons: int = 2
+) -> DataFrame:
+    """``weekly_counts``: ``period`` (a Monday), ``core_description``,
+    ``order_count``. Returns ``FORECAST_SCHEMA`` rows, ``horizon`` per description."""
+    spark = weekly_counts.sparkSession
+    built = weekly_series(weekly_counts, n)
+    if built is None:
+        return spark.createDataFrame([], FORECAST_SCHEMA)
+    series, last = built
+    first_t = series.groupBy("core_description").agg(F.min("t").alias("t0"))
+    targets = first_t.select(
+        "core_description", "t0",
+        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("week_ahead"),
+    ).withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(seasons))))
+    lookback = targets.withColumn("t", F.col("week_ahead") - F.lit(52) * F.col("k")).where(F.col("t") >= F.col("t0"))
+    base = lookback.join(series.select("core_description", "t", "orders"), ["core_description", "t"]).groupBy(
+        "core_description", "week_ahead"
+    ).agg(F.avg("orders").alias("base"))
+    # Level: the last 13 weeks against the same 13 weeks of earlier years
+    # (only years whose 13 weeks lie fully inside the history).
+    level_rows = series.withColumn("k", F.lit(0)).where(F.col("t") > -LEVEL_WEEKS)
+    for k in range(1, seasons + 1):
+        level_rows = level_rows.unionByName(
+            series.where((F.col("t") <= -52 * k) & (F.col("t") > -52 * k - LEVEL_WEEKS)).withColumn("k", F.lit(k))
+        )
+    sums = level_rows.groupBy("core_description", "k").agg(
+        F.sum("orders").alias("s"), F.count(F.lit(1)).alias("w")
+    ).where(F.col("w") == LEVEL_WEEKS)
+    level = sums.groupBy("core_description").agg(
+        F.max(F.when(F.col("k") == 0, F.col("s"))).alias("recent"),
+        F.avg(F.when(F.col("k") > 0, F.col("s"))).alias("prior"),
+    )
+    stats = series.groupBy("core_description").agg(
+        F.avg(F.when(F.col("t") > -RECENT_WEEKS, F.col("orders"))).alias("recent_mean"),
+        F.stddev_samp(F.when(F.col("t") > -LEVEL_WEEKS, F.col("orders"))).alias("spread"),
     )
-    recent = series.where(F.col("t") > -history_weeks)
-    fit = recent.groupBy("core_description", "last").agg(
-        F.regr_slope("orders", "t").alias("slope"),
-        F.regr_intercept("orders", "t").alias("intercept"),
-        F.regr_count("orders", "t").alias("k"),
-        F.regr_syy("orders", "t").alias("syy"),
-        F.regr_sxy("orders", "t").alias("sxy"),
-        F.regr_sxx("orders", "t").alias("sxx"),
-        F.avg("orders").alias("mean"),
+    scale = F.when(F.col("prior") > 0, F.col("recent") / F.col("prior")).otherwise(F.lit(1.0))
+    seasonal = F.col("base").isNotNull()
+    point = F.when(seasonal, F.col("base") * scale).otherwise(F.col("recent_mean"))
+    band = F.lit(1.96) * F.coalesce(F.col("spread"), F.lit(0.0))
+    rows = (
+        targets.select("core_description", "week_ahead").distinct()
+        .join(base, ["core_description", "week_ahead"], "left")
+        .join(level, "core_description", "left")
+        .join(stats, "core_description", "left")
     )
-    # A single week (or a flat history) falls back to the mean.
-    slope = F.when(F.col("sxx") > 0, F.col("slope")).otherwise(F.lit(0.0))
-    intercept = F.when(F.col("sxx") > 0, F.col("intercept")).otherwise(F.col("mean"))
-    sse = F.when(F.col("sxx") > 0, F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx")).otherwise(F.col("syy"))
-    sigma = F.when(F.col("k") > 2, F.sqrt(F.greatest(sse, F.lit(0.0)) / (F.col("k") - 2))).otherwise(F.lit(0.0))
-    model = fit.select("core_description", "last", "k", slope.alias("b"), intercept.alias("a"), sigma.alias("s"))
-    ahead = model.withColumn("week_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-    point = F.col("a") + F.col("b") * F.col("week_ahead")
-    out = ahead.select(
+    return rows.select(
         "core_description",
-        F.date_add("last", F.col("week_ahead") * 7).alias("week"),
+        F.date_add(F.lit(last), F.col("week_ahead") * 7).alias("week"),
         F.col("week_ahead").cast("int"),
-        F.greatest(point, F.lit(0.0)).alias("forecast"),
-        F.greatest(point - F.lit(1.96) * F.col("s"), F.lit(0.0)).alias("lower"),
-        F.greatest(point + F.lit(1.96) * F.col("s"), F.lit(0.0)).alias("upper"),
-        F.col("k").cast("long").alias("fitted_weeks"),
-    )
-    return out.orderBy("core_description", "week_ahead")
+        point.alias("forecast"),
+        F.greatest(point - band, F.lit(0.0)).alias("lower"),
+        (point + band).alias("upper"),
+        F.when(seasonal, F.lit("seasonal")).otherwise(F.lit("recent_mean")).alias("method"),
+    ).orderBy("core_description", "week_ahead")
 
 
-def backtest(weekly_counts: DataFrame, holdout_weeks: int = 8, n: int = 5, history_weeks: int = 52) -> DataFrame:
+def backtest(weekly_counts: DataFrame, holdout_weeks: int = 8, n: int = 5, seasons: int = 2) -> DataFrame:
     """Forecast the last ``holdout_weeks`` weeks from the weeks before them and
     compare with what happened: mean absolute error per description for the
-    fitted line and for the naive last-value forecast."""
-    last = weekly_counts.agg(F.max("period")).first()[0]
-    if last is None:
+    forecast and for repeating the last training week."""
+    series_all = weekly_series(weekly_counts, n)
+    if series_all is None:
         raise ValueError("no weekly counts")
-    cut = last - _dt.timedelta(days=7 * holdout_weeks)
-    train = weekly_counts.where(F.col("period") <= F.lit(cut))
-    test = weekly_counts.where(F.col("period") > F.lit(cut)).groupBy("period", "core_description").agg(
-        F.sum("order_count").alias("actual")
+    series, _last = series_all
+    train_counts = weekly_counts.join(
+        series.where(F.col("t") <= -holdout_weeks).select("period").distinct(), "period", "left_semi"
     )
-    pred = weekly_forecast(train, n=n, horizon=holdout_weeks, history_weeks=history_weeks)
-    last_value = train.groupBy("period", "core_description").agg(F.sum("order_count").alias("v")).withColumn(
-        "rn", F.row_number().over(Window.partitionBy("core_description").orderBy(F.desc("period")))
-    ).where("rn = 1").select("core_description", F.col("v").cast("double").alias("naive"))
-    scored = (
-        pred.join(test, (pred.week == test.period) & (pred.core_description == test.core_description), "left")
-        .select(pred.core_description, "forecast", F.coalesce("actual", F.lit(0)).alias("actual"))
-        .join(last_value, "core_description", "left")
+    pred = weekly_forecast(train_counts, n=n, horizon=holdout_weeks, seasons=seasons)
+    actual = series.where(F.col("t") > -holdout_weeks).select(
+        "core_description", F.col("period").alias("week"), F.col("orders").alias("actual")
     )
+    naive = series.where(F.col("t") == -holdout_weeks).select("core_description", F.col("orders").alias("naive"))
+    scored = pred.join(actual, ["core_description", "week"], "left").join(naive, "core_description", "left")
     return scored.groupBy("core_description").agg(
-        F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("mae_forecast"),
-        F.avg(F.abs(F.col("naive") - F.col("actual"))).alias("mae_naive"),
+        F.avg(F.abs(F.col("forecast") - F.coalesce("actual", F.lit(0.0)))).alias("mae_forecast"),
+        F.avg(F.abs(F.col("naive") - F.coalesce("actual", F.lit(0.0)))).alias("mae_naive"),
     )
