@@ -1,9 +1,8 @@
 """Order volume: counts per day, week and month per job code, and the
 top-N trend requests answered from them.
 
-The counts are aggregated once from the orders at day grain; weeks and
-months are rolled up from the (much smaller) day counts, so the order table
-is scanned and shuffled once for all three grains. A trend request is then a
+The counts of all three grains come from one scan and one shuffle of the
+orders. A trend request is then a
 filter, a top-N, a broadcast semi-join of at most N descriptions and a small
 aggregate over the pre-aggregated counts.
 """
@@ -81,13 +80,24 @@ def roll_up(day_counts: DataFrame, grain: str) -> DataFrame:
 
 
 def order_volume_counts(orders: DataFrame) -> DataFrame:
-    """Counts for all three grains as one table with a ``grain`` column."""
-    day = daily_order_counts(orders)
-    parts = [roll_up(day, g).select(F.lit(g).alias("grain"), "*") for g in GRAINS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("grain", "period", "job_code_id", "core_description", "order_count")
+    """Counts for all three grains as one table with a ``grain`` column.
+
+    Each order emits its day, week and month key and one grouped count runs
+    over them, so the order table is scanned and shuffled once; the partial
+    count before the shuffle folds the three keys per order back down to
+    one row per task and key.
+    """
+    keyed = volume_orders(orders).select(
+        "job_code_id",
+        "core_description",
+        F.explode(F.array(*[
+            F.struct(F.lit(g).alias("grain"), period_start(F.col("date"), g).alias("period"))
+            for g in GRAINS
+        ])).alias("k"),
+    )
+    return keyed.groupBy("k.grain", "k.period", "job_code_id", "core_description").agg(
+        F.count(F.lit(1)).alias("order_count")
+    ).select("grain", "period", "job_code_id", "core_description", "order_count")
 
 
 def _as_date(d):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fieldpulse.operators import forecast as fc
 from fieldpulse.operators import volume as vol
-from fieldpulse.session import output_folder
+from fieldpulse.session import checkpoint_root, output_folder
 from fieldpulse.sources import read_table
 
 STANDARD_REQUESTS = (
@@ -53,17 +53,20 @@ def date_bounds(spark: SparkSession, folder: str) -> DataFrame:
     return vol.date_bounds(orders_with_job_code(spark, folder))
 
 
-def _default_range(spark: SparkSession, folder: str, start, end):
-    if start is None or end is None:
-        row = date_bounds(spark, folder).first()
-        start = start or row["first_date"]
-        end = end or row["last_date"]
-    return start, end
-
-
 def _request(spark, folder, grain, start, end):
-    start, end = _default_range(spark, folder, start, end)
-    return counts(spark, folder), start, end
+    """Counts of one grain for a request, and its date range.
+
+    The day counts are checkpointed (written under the session's checkpoint
+    folder), so the orders are scanned once; the default range, the top-N
+    and the trend all read the small checkpointed counts.
+    """
+    checkpoint_root(spark)
+    day = vol.daily_order_counts(orders_with_job_code(spark, folder)).checkpoint(eager=True)
+    if start is None or end is None:
+        first, last = day.agg(F.min("period"), F.max("period")).first()
+        start = start or first
+        end = end or last
+    return vol.roll_up(day, grain), start, end
 
 
 def volume_trend(spark: SparkSession, folder: str, grain: str = "day", start=None, end=None, n: int = 10) -> DataFrame:
