@@ -9,12 +9,17 @@ from fieldpulse.functions.columns import (
     clip_upper,
     day_name,
     first_chars,
+    hour_label,
+    iso_date,
     lenient_number,
+    long_date,
     month_name,
     parse_text_timestamp,
+    percent_label,
     ratio_or_zero,
     round_half_even,
     seconds_between,
+    thousands,
     weekday_index,
 )
 from fieldpulse.functions.sizing import broadcast_if_small

@@ -31,9 +31,12 @@ def lenient_number(c) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
-def parse_text_timestamp(c) -> Column:
+def parse_text_timestamp(c, strict: bool = False) -> Column:
     """Text to ``timestamp_ntz`` in the ISO or US layout; other text is null.
 
+    With ``strict`` a non-blank text in neither layout fails the query
+    instead of becoming null.
+
     Fields are pulled out with regular expressions and assembled with
     ``try_make_timestamp_ntz``, so the wall-clock value never passes through
     the session time zone and impossible dates (30 February) become null.
@@ -57,7 +60,11 @@ def parse_text_timestamp(c) -> Column:
             part(_US, 3), part(_US, 1), part(_US, 2), part(_US, 4), part(_US, 5), zero,
         ),
     )
-    return F.coalesce(iso, us)
+    parsed = F.coalesce(iso, us)
+    if strict:
+        bad = parsed.isNull() & text.isNotNull() & (text != F.lit(""))
+        return F.when(bad, F.raise_error(F.concat(F.lit("unparseable timestamp text: "), text)).cast("timestamp_ntz")).otherwise(parsed)
+    return parsed
 
 
 def seconds_between(start, end) -> Column:
@@ -111,3 +118,28 @@ def clip_lower(c, lower) -> Column:
     """``max(c, lower)`` that keeps nulls null."""
     c = _col(c)
     return F.when(c < lower, F.lit(lower)).otherwise(c)
+
+
+def percent_label(c, digits: int = 1) -> Column:
+    """``12.3%``: the value rounded half to even, then printed with a percent sign."""
+    return F.format_string(f"%.{digits}f%%", round_half_even(c, digits))
+
+
+def hour_label(c) -> Column:
+    """Clock hour as ``08:00``."""
+    return F.format_string("%02d:00", _col(c))
+
+
+def thousands(c) -> Column:
+    """Whole number with thousands separators, ``12,345``."""
+    return F.format_number(_col(c), 0)
+
+
+def long_date(c) -> Column:
+    """``January 05, 2024``."""
+    return F.date_format(_col(c), "MMMM dd, yyyy")
+
+
+def iso_date(c) -> Column:
+    """``2024-01-05``."""
+    return F.date_format(_col(c), "yyyy-MM-dd")

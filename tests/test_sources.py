@@ -84,3 +84,31 @@ def test_schedule_csv_round_trip(spark):
     back = spark.read.option("header", True).csv(out)
     assert back.columns == ["CALLID", "EARLIEST STARTDATE", "DUEDATE", "SCHEDULEDDATE"]
     assert [tuple(r) for r in back.collect()] == [("C1", "2023-01-02", "2023-01-09", "2023-01-03")]
+
+
+def test_strict_timestamps_fail_on_bad_text(spark):
+    from pyspark.errors import PySparkException
+
+    df = spark.createDataFrame([("2023-01-05 07:00:00",), ("",), (None,)], "s string")
+    assert df.select(parse_text_timestamp("s", strict=True)).count() == 3
+    assert df.select(parse_text_timestamp("s", strict=True)).collect()[0][0] == dt.datetime(2023, 1, 5, 7)
+    bad = spark.createDataFrame([("TBD",)], "s string")
+    with pytest.raises(PySparkException):
+        bad.select(parse_text_timestamp("s", strict=True)).collect()
+
+
+def test_labels(spark):
+    from fieldpulse.functions import hour_label, long_date, percent_label, thousands
+
+    df = spark.createDataFrame([(12.25, 8, 12345, dt.date(2024, 1, 5))], "p double, h int, n long, d date")
+    row = df.select(percent_label("p"), hour_label("h"), thousands("n"), long_date("d")).first()
+    assert tuple(row) == ("12.2%", "08:00", "12,345", "January 05, 2024")
+
+
+def test_drop_incomplete_and_preview(spark):
+    from fieldpulse.operators.cleaning import drop_incomplete, ordered_preview
+
+    df = spark.createDataFrame([(1, "a"), (None, "b"), (3, None), (2, "c")], "x int, y string")
+    assert drop_incomplete(df, ["x", "y"]).count() == 2
+    assert [r["x"] for r in ordered_preview(df, ["x"], 3).collect()] == [1, 2, 3]
+    assert [r["x"] for r in ordered_preview(df, ["x"], 2, descending=True).collect()] == [3, 2]
