@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension sides up to this many rows are broadcast. With the narrow
-# projections used here a row is well under 1 kB, so the table stays far
-# below the default 8 GB broadcast limit and usually under a few hundred MB.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Dimension sides up to this many rows are broadcast. The projections used
+# here are a few narrow columns (under about 100 bytes a row), so a
+# broadcast side stays near 100 MB at most.
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

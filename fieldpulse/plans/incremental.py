@@ -90,10 +90,11 @@ def _apply(spark: SparkSession, tables, states: DataFrame, target: str, dates: l
         older = [r["batch_date"] for r in moved.select("batch_date").distinct().collect()]
     else:
         older = []
-    # Clustering by batch date first gives one file per day partition
-    # instead of one per task and day.
+    # Rebalancing by batch date gives about one file per day partition
+    # instead of one per task and day, while adaptive execution still splits
+    # a day that holds far more rows than the others across several tasks.
     (
-        latest.select(*FACT_COLUMNS, "batch_date").repartition("batch_date")
+        latest.select(*FACT_COLUMNS, "batch_date").hint("rebalance", "batch_date")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_date").parquet(table)
     )
@@ -106,7 +107,7 @@ def _apply(spark: SparkSession, tables, states: DataFrame, target: str, dates: l
         cleaned = f"{staged}_older"
         rest.write.mode("overwrite").parquet(cleaned)
         (
-            spark.read.parquet(cleaned).select(*FACT_COLUMNS, "batch_date").repartition("batch_date")
+            spark.read.parquet(cleaned).select(*FACT_COLUMNS, "batch_date").hint("rebalance", "batch_date")
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_date").parquet(table)
         )

@@ -46,8 +46,6 @@ def utilization_report(spark: SparkSession, folder: str, target: str | None = No
     counts = []
     for name in REPORTS:
         path = f"{target}/{name}"
-        # One output file keeps the stored row order of the ordered reports;
-        # every report is an aggregate of bounded size.
-        reports[name].coalesce(1).write.mode("overwrite").parquet(path)
+        reports[name].write.mode("overwrite").parquet(path)
         counts.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(counts, "report string, row_count bigint")
