@@ -5,10 +5,15 @@ that side is known to be small. ``broadcast_if_small`` proves the bound by
 counting at most ``max_rows + 1`` rows of the (already projected) side, which
 stops reading as soon as the bound is exceeded, and otherwise leaves the join
 to the planner's shuffle join, which scales without limit.
+
+``broadcast_all_if_small`` checks several sides in one Spark job, so a query
+with three dimension tables pays for one job, not three.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +23,32 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
+def small_sides(*sides: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> list[bool]:
+    """For each side, whether it has at most ``max_rows`` rows (one job).
+
+    Each side is cut to ``max_rows + 1`` rows before counting, so a large
+    side is read only until the bound is exceeded.
+    """
+    if not sides:
+        return []
+    tagged = [
+        side.limit(max_rows + 1).select(F.lit(i).alias("side")) for i, side in enumerate(sides)
+    ]
+    counts = {
+        r["side"]: r["n"]
+        for r in reduce(DataFrame.unionAll, tagged).groupBy("side").agg(F.count(F.lit(1)).alias("n")).collect()
+    }
+    return [counts.get(i, 0) <= max_rows for i in range(len(sides))]
+
+
+def broadcast_all_if_small(*sides: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> list[DataFrame]:
+    """Each side marked for broadcast when proven to have at most ``max_rows`` rows."""
+    return [
+        F.broadcast(side) if small else side
+        for side, small in zip(sides, small_sides(*sides, max_rows=max_rows))
+    ]
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Return ``df`` marked for broadcast when it has at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return broadcast_all_if_small(df, max_rows=max_rows)[0]

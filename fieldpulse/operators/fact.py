@@ -4,8 +4,8 @@ code and technician.
 Join plan. ``order_state`` and ``assignment`` are both order-sized, so the
 state rows meet their assignment in a shuffle join on the assignment id. The
 technician side (``resource`` joined to ``tech_user``) and ``job_code`` are
-dimensions; each is broadcast only after its row count is proven small, and
-is otherwise shuffle-joined. The result then meets ``work_order`` in a second
+dimensions; each is broadcast only after its row count is proven small (one
+Spark job counts all three tables), and is otherwise shuffle-joined. The result then meets ``work_order`` in a second
 shuffle join on the order id. Keys that are null match nothing, as in SQL.
 Nothing is deduplicated: repeated state records stay repeated.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldpulse.functions.columns import lenient_number
-from fieldpulse.functions.sizing import broadcast_if_small
+from fieldpulse.functions.sizing import broadcast_all_if_small, small_sides
 from fieldpulse.sources.tables import WorkOrderTables
 
 FACT_COLUMNS = (
@@ -51,34 +51,45 @@ def _orders(work_order: DataFrame) -> DataFrame:
     )
 
 
-def _technicians(tables: WorkOrderTables, how: str) -> DataFrame:
-    """``resource_id -> user_id, logon_id`` (both dimension-sized)."""
-    users = tables.tech_user.select("user_id", "logon_id")
-    resources = tables.resource.select("resource_id", "for_user")
-    users = broadcast_if_small(users)
-    return resources.join(users, resources.for_user == users.user_id, how).select(
-        "resource_id", "user_id", "logon_id"
-    )
+def _job_codes(job_code: DataFrame) -> DataFrame:
+    return job_code.select("job_code_id", "name", "core_description")
 
 
-def _job_codes(job_code: DataFrame) -> DataFrame:
-    return broadcast_if_small(job_code.select("job_code_id", "name", "core_description"))
+def _technicians(resources: DataFrame, users: DataFrame, resources_small: bool, users_small: bool) -> DataFrame:
+    """``resource_id -> user_id, logon_id`` (both dimension-sized).
+
+    ``user_id`` is unique in ``tech_user``, so the joined side has at most as
+    many rows as ``resource`` and is broadcast into the fact join when both
+    inputs are proven small.
+    """
+    if users_small:
+        users = F.broadcast(users)
+    technicians = resources.join(users, resources.for_user == users.user_id, "inner").select(
+        "resource_id", "user_id", "logon_id"
+    )
+    return F.broadcast(technicians) if resources_small and users_small else technicians
 
 
 def work_order_fact(tables: WorkOrderTables, carry=()) -> DataFrame:
     """Inner-join the six tables into the work-order fact (``FACT_COLUMNS``).
 
-    ``carry`` names extra ``order_state`` columns to keep at the end.
+    ``carry`` names extra ``order_state`` columns to keep at the end. The
+    three dimension sides are proven small (or not) in one Spark job.
     """
+    codes = _job_codes(tables.job_code)
+    resources = tables.resource.select("resource_id", "for_user")
+    users = tables.tech_user.select("user_id", "logon_id")
+    codes_small, resources_small, users_small = small_sides(codes, resources, users)
     states = _states(tables.order_state, carry).where(F.col("latest_assignment").isNotNull())
     assignments = tables.assignment.select("assignment_id", "for_resource")
-    technicians = broadcast_if_small(_technicians(tables, "inner"))
+    technicians = _technicians(resources, users, resources_small, users_small)
     staffed = (
         states.join(assignments, states.latest_assignment == assignments.assignment_id, "inner")
         .join(technicians, F.col("for_resource") == technicians.resource_id, "inner")
     )
     orders = _orders(tables.work_order)
-    codes = _job_codes(tables.job_code)
+    if codes_small:
+        codes = F.broadcast(codes)
     fact = (
         orders.join(codes, orders.job_code == codes.job_code_id, "inner")
         .join(staffed, orders.order_id == staffed.for_order, "inner")
@@ -93,11 +104,13 @@ def work_order_fact_left(tables: WorkOrderTables) -> DataFrame:
     with that side's columns null; an order with k state records gives k rows.
     """
     orders = _orders(tables.work_order)
-    codes = _job_codes(tables.job_code)
     states = _states(tables.order_state)
     assignments = tables.assignment.select("assignment_id", "for_resource")
-    resources = broadcast_if_small(tables.resource.select("resource_id", "for_user"))
-    users = broadcast_if_small(tables.tech_user.select("user_id", "logon_id"))
+    codes, resources, users = broadcast_all_if_small(
+        _job_codes(tables.job_code),
+        tables.resource.select("resource_id", "for_user"),
+        tables.tech_user.select("user_id", "logon_id"),
+    )
     fact = (
         orders.join(codes, orders.job_code == codes.job_code_id, "left")
         .join(states, orders.order_id == states.for_order, "left")

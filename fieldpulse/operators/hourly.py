@@ -118,3 +118,39 @@ def approx_hourly_technicians(hourly: DataFrame, rsd: float = 0.01) -> DataFrame
         F.approx_count_distinct("logon_id", rsd).alias("technicians"),
         F.sum("work_minutes").alias("total_minutes"),
     )
+
+
+TECHNICIAN_HOUR_COLUMNS = (
+    "logon_id", "date", "hour", "slices", "work_minutes", "order_count", "utilization_rate",
+    "idle_minutes", "overbooked_minutes",
+)
+
+
+def hourly_technician_utilization(fact: DataFrame, conserve: bool = True) -> DataFrame:
+    """Per technician, date and clock hour: the slices of that hour summed
+    first, then the rate (capped at 1), idle minutes and minutes beyond 60.
+
+    ``hourly_activity`` rates each slice-hour alone, so two half-hour jobs in
+    one hour read as two half-idle hours; here they make one full hour. By
+    default every share of a job is kept (``conserve=True``), so the minutes
+    of a technician's hours add up to the job's elapsed minutes.
+    """
+    slices = day_slices(fact).where(F.col("logon_id").isNotNull())
+    hours = split_by_hour(slices, conserve)
+    summed = hours.groupBy("logon_id", "date", "hour").agg(
+        F.count(F.lit(1)).alias("slices"),
+        F.sum("work_minutes").alias("work_minutes"),
+        F.sum("order_count").alias("order_count"),
+    )
+    wm = F.col("work_minutes")
+    return summed.select(
+        "logon_id",
+        "date",
+        "hour",
+        F.col("slices").cast("long").alias("slices"),
+        "work_minutes",
+        "order_count",
+        clip_upper(wm / F.lit(60.0), 1.0).alias("utilization_rate"),
+        clip_lower(F.lit(60.0) - wm, 0.0).alias("idle_minutes"),
+        clip_lower(wm - F.lit(60.0), 0.0).alias("overbooked_minutes"),
+    )

@@ -195,6 +195,54 @@ def crew_schedule(
     )
 
 
+UNPLACEABLE_COLUMNS = ("callid", "district", "earliest_startdate", "duedate", "duration", "reason")
+
+
+def unplaceable_jobs(jobs: DataFrame, calendar: DataFrame, shift_seconds: int = SHIFT_SECONDS) -> DataFrame:
+    """Jobs that no schedule of the month can place, whatever else is planned,
+    with the first reason that applies: ``missing_release``,
+    ``missing_duration``, ``longer_than_shift`` or
+    ``released_after_last_workday``.
+
+    Any one of them makes its whole district infeasible under the rules;
+    listing them per job lets the rest of the district be scheduled.
+    """
+    workdays = _workdays(calendar)
+    rows = _day_indices(jobs, workdays)
+    reason = (
+        F.when(F.col("earlystart").isNull(), F.lit("missing_release"))
+        .when(F.col("duration").isNull(), F.lit("missing_duration"))
+        .when(F.col("duration") > shift_seconds, F.lit("longer_than_shift"))
+        .when(F.col("release_idx") >= len(workdays), F.lit("released_after_last_workday"))
+    )
+    return rows.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
+        "callid", "district", "earliest_startdate", F.col("due_day").alias("duedate"), "duration", "reason",
+    )
+
+
+def crew_schedule_placeable(
+    jobs: DataFrame, calendar: DataFrame, crews: int = CREWS, shift_seconds: int = SHIFT_SECONDS
+) -> DataFrame:
+    """``crew_schedule`` over the jobs that can be placed; the others keep
+    one row each with ``schedule_status`` ``unplaceable`` and no date.
+
+    A district can still be proved infeasible, when its placeable demand
+    exceeds the crew time of the month.
+    """
+    excluded = unplaceable_jobs(jobs, calendar, shift_seconds)
+    placeable = jobs.join(excluded.select("callid"), "callid", "left_anti")
+    scheduled = crew_schedule(placeable, calendar, crews, shift_seconds)
+    left_out = excluded.select(
+        "callid", "district", "earliest_startdate", "duedate",
+        F.lit(None).cast("date").alias("scheduleddate"),
+        F.lit(None).cast("int").alias("crew"),
+        "duration",
+        F.lit(None).cast("boolean").alias("is_late"),
+        F.lit("unplaceable").alias("schedule_status"),
+    )
+    return scheduled.unionByName(left_out)
+
+
 def single_district_schedule(
     jobs: DataFrame, calendar: DataFrame, crews: int = CREWS, shift_seconds: int = SHIFT_SECONDS
 ) -> DataFrame:

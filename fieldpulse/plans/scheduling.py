@@ -66,13 +66,47 @@ def crew_schedule(
     return schedule
 
 
+def schedule_unplaceable_jobs(spark: SparkSession, folder: str, year: int = YEAR, month: int = MONTH) -> DataFrame:
+    """Per planned job that no schedule of the month can place, the reason."""
+    return sched.unplaceable_jobs(jobs(spark, folder), workday_calendar(spark, folder, year, month))
+
+
+def crew_schedule_placeable(
+    spark: SparkSession, folder: str, year: int = YEAR, month: int = MONTH, target: str | None = None
+) -> DataFrame:
+    """Schedule every district's placeable jobs, write the schedule CSV and
+    return the schedule with the unplaceable jobs listed as such."""
+    calendar = workday_calendar(spark, folder, year, month)
+    schedule = sched.crew_schedule_placeable(jobs(spark, folder), calendar)
+    stored = output_folder(spark, "crew_schedule_placeable")
+    schedule.write.mode("overwrite").parquet(stored)
+    schedule = spark.read.parquet(stored)
+    write_schedule_csv(schedule, target or output_folder(spark, "placeable_schedule_csv"))
+    return schedule
+
+
+def placeable_schedule_audit(spark: SparkSession, folder: str, year: int = YEAR, month: int = MONTH) -> DataFrame:
+    """Schedule the placeable jobs and check every rule per district; fails
+    when a district reported feasible breaks a rule."""
+    calendar = workday_calendar(spark, folder, year, month)
+    schedule = crew_schedule_placeable(spark, folder, year, month)
+    checked = sched.schedule_rule_check(schedule.where("schedule_status != 'unplaceable'"), calendar)
+    return _raise_on_broken(spark, checked, "placeable_schedule_audit")
+
+
 def schedule_run_audit(spark: SparkSession, folder: str, year: int = YEAR, month: int = MONTH) -> DataFrame:
     """Schedule every district, write the CSV, and check every rule per
     district; fails when a district reported feasible breaks a rule."""
     calendar = workday_calendar(spark, folder, year, month)
     schedule = crew_schedule(spark, folder, year, month)
     checked = sched.schedule_rule_check(schedule, calendar)
-    stored = output_folder(spark, "schedule_run_audit")
+    return _raise_on_broken(spark, checked, "schedule_run_audit")
+
+
+def _raise_on_broken(spark: SparkSession, checked: DataFrame, label: str) -> DataFrame:
+    """Store a rule check, fail if a feasible district breaks a rule, and
+    return the stored check."""
+    stored = output_folder(spark, label)
     checked.write.mode("overwrite").parquet(stored)
     checked = spark.read.parquet(stored)
     broken = checked.where("schedule_status = 'feasible' AND rule_violations > 0").limit(5).collect()

@@ -72,3 +72,17 @@ SELECT district, status, count(*) AS actual_rows, count(DISTINCT callid) AS call
        count(DISTINCT CASE WHEN callid NOT IN (SELECT callid FROM planning) THEN callid END) AS unplanned_calls,
        count(scheduledstart) AS started
 FROM actuals GROUP BY district, status"""
+
+SCHEDULE_UNPLACEABLE_JOBS_SQL = f"""
+WITH cal AS ({WORKDAY_CALENDAR_SQL}),
+jobs AS (SELECT DISTINCT * FROM ({READ_PLANNING_CSV_SQL})),
+reasoned AS (
+  SELECT callid, district, CAST(earlystart AS DATE) AS earliest_startdate, CAST(duedate AS DATE) AS duedate,
+         duration,
+         CASE WHEN earlystart IS NULL THEN 'missing_release'
+              WHEN duration IS NULL THEN 'missing_duration'
+              WHEN duration > 28800 THEN 'longer_than_shift'
+              WHEN CAST(earlystart AS DATE) > (SELECT max(workday) FROM cal) THEN 'released_after_last_workday'
+         END AS reason
+  FROM jobs)
+SELECT * FROM reasoned WHERE reason IS NOT NULL"""

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldpulse.operators import distributions as dist
-from fieldpulse.operators import elapsed, hourly, intervals, lifecycle
+from fieldpulse.operators import elapsed, hourly, intervals, lifecycle, overlap
 from fieldpulse.operators import utilization as util
 from fieldpulse.operators.fact import work_order_fact as build_fact
 from fieldpulse.operators.fact import work_order_fact_left as build_fact_left
@@ -134,6 +134,11 @@ def lifecycle_stage_means(spark: SparkSession, folder: str) -> DataFrame:
     return lifecycle.lifecycle_stage_means(lifecycle_durations(spark, folder))
 
 
+def technician_day_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Technician-days whose jobs overlap in time, with the overlap measured."""
+    return overlap.technician_day_overlap(fact(spark, folder))
+
+
 def hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
     return hourly.hourly_activity(fact(spark, folder))
 
@@ -146,6 +151,11 @@ def hourly_extremes(spark: SparkSession, folder: str) -> DataFrame:
     return hourly.hourly_extremes(hourly_activity_report(spark, folder))
 
 
+def hourly_technician_utilization(spark: SparkSession, folder: str) -> DataFrame:
+    """Utilization per technician, date and clock hour, slices of one hour summed first."""
+    return hourly.hourly_technician_utilization(fact(spark, folder))
+
+
 def approx_hourly_technicians(spark: SparkSession, folder: str) -> DataFrame:
     return hourly.approx_hourly_technicians(hourly_activity(spark, folder))
 

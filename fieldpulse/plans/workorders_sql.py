@@ -350,3 +350,60 @@ SELECT grid.sector, point, gx AS x,
        sum(exp(-0.5 * ((gx - v.x) / h) * ((gx - v.x) / h)) / sqrt(2 * pi())) / (n * h) AS density
 FROM grid JOIN v ON grid.sector = v.sector
 GROUP BY grid.sector, point, gx, n, h ORDER BY grid.sector, point"""
+
+# Overlapping work per technician-day: a sweep over +1/-1 events at the
+# day-clipped slice ends, summed per instant, unsplit (one window per day).
+TECHNICIAN_DAY_OVERLAP_SQL = f"""
+WITH fact AS ({FACT}),
+jobs AS (
+  SELECT DISTINCT order_state_id, logon_id, enroute_at, completed FROM fact
+  WHERE logon_id IS NOT NULL AND enroute_at IS NOT NULL AND completed IS NOT NULL
+    AND CAST(enroute_at AS DATE) <= CAST(completed AS DATE)),
+dated AS (
+  SELECT logon_id, enroute_at, completed,
+         CAST(CAST(enroute_at AS DATE) + CAST(i AS INTEGER) AS DATE) AS date
+  FROM (SELECT *, unnest(generate_series(0, datediff('day', CAST(enroute_at AS DATE), CAST(completed AS DATE)))) AS i
+        FROM jobs)),
+slices AS (
+  SELECT logon_id, date, greatest(enroute_at, CAST(date AS TIMESTAMP)) AS s,
+         least(completed, CAST(date + 1 AS TIMESTAMP)) AS e
+  FROM dated),
+events AS (
+  SELECT logon_id, date, s AS t, 1 AS d FROM slices WHERE e > s
+  UNION ALL
+  SELECT logon_id, date, e AS t, -1 AS d FROM slices WHERE e > s),
+net AS (
+  SELECT logon_id, date, t, sum(d) AS net, count(*) FILTER (WHERE d = 1) AS opened
+  FROM events GROUP BY logon_id, date, t),
+run AS (
+  SELECT *, sum(net) OVER (PARTITION BY logon_id, date ORDER BY t ROWS UNBOUNDED PRECEDING) AS open,
+         coalesce((epoch_us(lead(t) OVER (PARTITION BY logon_id, date ORDER BY t)) - epoch_us(t)) / 6e7, 0) AS len
+  FROM net)
+SELECT logon_id, date, CAST(sum(opened) AS BIGINT) AS jobs, sum(len * open) AS busy_minutes,
+       sum(CASE WHEN open >= 1 THEN len ELSE 0 END) AS covered_minutes,
+       sum(CASE WHEN open >= 2 THEN len ELSE 0 END) AS overlap_minutes,
+       CAST(max(open) AS INTEGER) AS max_concurrent
+FROM run GROUP BY logon_id, date HAVING max(open) >= 2"""
+
+# The hour split with every share kept, summed per technician, date and hour.
+HOURLY_TECHNICIAN_UTILIZATION_SQL = BASE + """,
+spread AS (
+  SELECT logon_id, date, elapsed_minutes, hour(enroute_at) AS s, hour(completed) AS e FROM slices
+  WHERE logon_id IS NOT NULL),
+counted AS (
+  SELECT *, CASE WHEN e = s THEN 1 WHEN e > s THEN e - s + 1 ELSE 24 - s + e END AS n,
+         CAST(CASE WHEN e = s THEN 1 WHEN e > s THEN e - s + 1 ELSE 24 - s + e END AS DOUBLE) AS divisor
+  FROM spread),
+hours AS (
+  SELECT logon_id, date, CAST((s + unnest(generate_series(0, n - 1))) % 24 AS INTEGER) AS hour,
+         elapsed_minutes / divisor AS work_minutes, 1.0 / divisor AS order_count
+  FROM counted),
+summed AS (
+  SELECT logon_id, date, hour, count(*) AS slices, sum(work_minutes) AS work_minutes,
+         sum(order_count) AS order_count
+  FROM hours GROUP BY logon_id, date, hour)
+SELECT logon_id, date, hour, slices, work_minutes, order_count,
+       CASE WHEN work_minutes / 60.0 > 1 THEN 1.0 ELSE work_minutes / 60.0 END AS utilization_rate,
+       CASE WHEN 60.0 - work_minutes < 0 THEN 0.0 ELSE 60.0 - work_minutes END AS idle_minutes,
+       CASE WHEN work_minutes - 60.0 < 0 THEN 0.0 ELSE work_minutes - 60.0 END AS overbooked_minutes
+FROM summed"""

@@ -58,6 +58,7 @@ CASES = [
     (scheduling.workday_calendar, scheduling_sql.WORKDAY_CALENDAR_SQL),
     (scheduling.district_due_jobs, scheduling_sql.DISTRICT_DUE_JOBS_SQL),
     (scheduling.schedule_feasibility, scheduling_sql.SCHEDULE_FEASIBILITY_SQL),
+    (scheduling.schedule_unplaceable_jobs, scheduling_sql.SCHEDULE_UNPLACEABLE_JOBS_SQL),
     (scheduling.actuals_status_summary, scheduling_sql.ACTUALS_STATUS_SUMMARY_SQL),
 ]
 
@@ -67,7 +68,7 @@ ODD = {
     "work_order_fact_left", "work_day_slices", "technician_utilization", "zip_utilization",
     "dispatch_area_utilization", "sector_daily_utilization", "hourly_activity", "null_profile",
     "reference_integrity", "order_state_fanout", "volume_trend", "read_planning_csv",
-    "schedule_feasibility", "actuals_status_summary", "lifecycle_stage_means",
+    "schedule_feasibility", "actuals_status_summary", "lifecycle_stage_means", "schedule_unplaceable_jobs",
 }
 
 
