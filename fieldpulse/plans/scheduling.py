@@ -94,6 +94,15 @@ def placeable_schedule_audit(spark: SparkSession, folder: str, year: int = YEAR,
     return _raise_on_broken(spark, checked, "placeable_schedule_audit")
 
 
+def placeable_schedule_variance(spark: SparkSession, folder: str, year: int = YEAR, month: int = MONTH) -> DataFrame:
+    """Planned against actual work per date for the schedule of the
+    placeable jobs: scheduled calls per date next to outcome rows per actual
+    start date, with the difference and its label."""
+    schedule = crew_schedule_placeable(spark, folder, year, month)
+    merged = reconcile.merge_actuals(schedule.where("scheduleddate IS NOT NULL"), read_actuals_csv(spark, folder))
+    return reconcile.schedule_variance(merged)
+
+
 def schedule_run_audit(spark: SparkSession, folder: str, year: int = YEAR, month: int = MONTH) -> DataFrame:
     """Schedule every district, write the CSV, and check every rule per
     district; fails when a district reported feasible breaks a rule."""

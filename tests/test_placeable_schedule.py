@@ -107,3 +107,28 @@ def test_placeable_schedule_on_tables(spark, data_root, scale):
             assert r["rule_violations"] == 0
     if scale == "sf0.1":
         assert sum(r["schedule_status"] == "feasible" for r in audit) >= len(audit) // 2
+
+
+def test_placeable_variance_matches_a_direct_count(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    schedule = [r for r in scheduling.crew_schedule_placeable(spark, folder).collect() if r["scheduleddate"]]
+    actuals = scheduling.read_actuals_csv(spark, folder).collect()
+    planned, actual = {}, {}
+    for r in schedule:
+        planned.setdefault(r["scheduleddate"], set()).add(r["callid"])
+    scheduled_calls = {r["callid"] for r in schedule}
+    for a in actuals:
+        if a["callid"] in scheduled_calls and a["scheduledstart"] is not None:
+            d = a["scheduledstart"].date()
+            actual[d] = actual.get(d, 0) + 1
+    days = set(planned) | set(actual)
+    first, last = min(days), max(days)
+    expected = []
+    d = first
+    while d <= last:
+        p, a = len(planned.get(d, ())), actual.get(d, 0)
+        label = "Ahead" if a > p else "Extra (Planning Leftover)" if a < p else None
+        expected.append((d, p, a, a - p, label))
+        d += dt.timedelta(days=1)
+    got = [tuple(r) for r in scheduling.placeable_schedule_variance(spark, folder).collect()]
+    assert got == expected
