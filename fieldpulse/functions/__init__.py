@@ -14,6 +14,7 @@ from fieldpulse.functions.columns import (
     lenient_number,
     long_date,
     month_name,
+    order_free_mean,
     parse_text_timestamp,
     percent_label,
     ratio_or_zero,

@@ -83,6 +83,28 @@ def round_half_even(c, digits: int) -> Column:
     return F.rint(_col(c) * F.lit(scale)) / F.lit(scale)
 
 
+# Values below this magnitude are summed as exact decimals by
+# ``order_free_mean``; with 26 integer digits the decimal sum cannot
+# overflow below a trillion values.
+_EXACT_SUM_LIMIT = 1e14
+
+
+def order_free_mean(c) -> Column:
+    """Mean (an aggregate) whose value does not depend on row order.
+
+    A double sum depends on the order in which rows and partial sums arrive,
+    which changes with partitioning; at a rounding tie that moves a rounded
+    mean by one unit in the last place. Here the values are summed as exact
+    ``decimal(38, 12)`` numbers, the sum is turned back into a double and
+    divided by the count. A group holding a value of magnitude 1e14 or more
+    (or NaN) uses the plain double mean instead.
+    """
+    x = _col(c)
+    fits = F.abs(x) < F.lit(_EXACT_SUM_LIMIT)
+    exact = F.try_divide(F.sum(F.when(fits, x).cast("decimal(38,12)")).cast("double"), F.count(x))
+    return F.when(F.count_if(x.isNotNull() & ~fits) == 0, exact).otherwise(F.avg(x))
+
+
 def ratio_or_zero(numerator, denominator) -> Column:
     """``numerator / denominator``, or 0 when the denominator is 0 or null."""
     return F.coalesce(F.try_divide(_col(numerator), _col(denominator)), F.lit(0.0))

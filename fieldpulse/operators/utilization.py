@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldpulse.functions.columns import round_half_even
+from fieldpulse.functions.columns import order_free_mean, round_half_even
 from fieldpulse.operators.intervals import day_slices, split_over_days
 
 SHIFT_HOURS = 7
@@ -135,7 +135,9 @@ def zip_utilization(
         )
     daily = daily.withColumn("pct", F.col("worked") / F.lit(float(shift_seconds)) * F.lit(100.0))
     return daily.groupBy("zip5").agg(
-        round_half_even(F.avg("pct"), 2).alias("daily_util_pct"),
+        # Summed exactly, so a mean at a rounding tie rounds the same way
+        # however the rows are partitioned.
+        round_half_even(order_free_mean("pct"), 2).alias("daily_util_pct"),
         F.sum("worked").alias("total_worked"),
         F.count(F.lit(1)).alias("total_jobs"),
     )

@@ -126,6 +126,15 @@ SELECT dispatch_area, avg(ratio) AS daily_utilization_ratio, avg(ratio) * 100 AS
 FROM daily GROUP BY dispatch_area ORDER BY avg_utilization_pct DESC, dispatch_area"""
 
 
+def _order_free_mean(x: str) -> str:
+    """The mean summed as exact decimals (see ``order_free_mean``)."""
+    return (
+        f"CASE WHEN count(*) FILTER (WHERE ({x}) IS NOT NULL AND NOT abs({x}) < 1e14) = 0 "
+        f"THEN CAST(sum(CAST(CASE WHEN abs({x}) < 1e14 THEN {x} END AS DECIMAL(38, 12))) AS DOUBLE) / count({x}) "
+        f"ELSE avg({x}) END"
+    )
+
+
 def _zip(worked: str) -> str:
     return f"""
 WITH fact AS ({FACT}),
@@ -135,7 +144,7 @@ slices AS ({_SPLIT.format(src='durations')}),
 daily AS (
   SELECT logon_id, date, zip5, {worked} AS worked
   FROM slices WHERE logon_id IS NOT NULL GROUP BY logon_id, date, zip5)
-SELECT zip5, round_even(avg(worked / 25200.0 * 100) * 100, 0) / 100 AS daily_util_pct,
+SELECT zip5, round_even({_order_free_mean('worked / 25200.0 * 100')} * 100, 0) / 100 AS daily_util_pct,
        sum(worked) AS total_worked, count(*) AS total_jobs
 FROM daily GROUP BY zip5"""
 

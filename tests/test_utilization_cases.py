@@ -158,3 +158,29 @@ def test_histogram_edges(spark):
     assert rows[0]["technicians"] == 2 and all(r["bin_start"] == r["bin_end"] == 5.0 for r in rows)
     none = spark.createDataFrame([(None,)], "utilization_pct double")
     assert distributions.technician_histogram(none).count() == 0
+
+
+def test_order_free_mean_ignores_partitioning(spark):
+    from fractions import Fraction
+
+    from fieldpulse.functions import order_free_mean, round_half_even
+
+    # Made-up daily shares whose exact mean is a rounding tie (22.675).
+    worked = [5714.0, 5715.0, 5713.5, 5714.7, 5713.5] * 4
+    shares = [w / 25200.0 * 100 for w in worked]
+    df = spark.createDataFrame([(1, x) for x in shares], "g int, x double")
+    results = set()
+    for parts in (1, 3, 7, 20):
+        row = df.repartition(parts).groupBy("g").agg(
+            order_free_mean("x").alias("m"), round_half_even(order_free_mean("x"), 2).alias("r")
+        ).first()
+        results.add((row["m"], row["r"]))
+    assert len(results) == 1
+    m, _r = results.pop()
+    assert abs(Fraction(m) - sum(Fraction(x) for x in shares) / len(shares)) < Fraction(1, 10**12)
+    # Huge values or NaN fall back to the plain mean; nulls are skipped.
+    odd = spark.createDataFrame([(1, 1e15), (1, 1.0), (2, float("nan")), (2, 2.0), (3, None), (3, 4.0)], "g int, x double")
+    got = {r["g"]: r["m"] for r in odd.groupBy("g").agg(order_free_mean("x").alias("m")).collect()}
+    assert got[1] == (1e15 + 1.0) / 2 and got[2] != got[2] and got[3] == 4.0
+    empty = spark.createDataFrame([(1, None)], "g int, x double").groupBy("g").agg(order_free_mean("x").alias("m"))
+    assert empty.first()["m"] is None
