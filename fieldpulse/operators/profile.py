@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldpulse.functions.sizing import broadcast_all_if_small
+
 
 def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table and top-level column: type, null count and row count.
@@ -60,9 +62,16 @@ def relationship_name(child: str, column: str) -> str:
     return f"{child}.{column}"
 
 
-def dangling_rows(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
-    """Child rows whose non-null reference matches no parent key."""
-    keys = parent.select(F.col(key).alias("__key")).where(F.col("__key").isNotNull())
+def _parent_keys(parent: DataFrame, key: str) -> DataFrame:
+    return parent.select(F.col(key).alias("__key")).where(F.col("__key").isNotNull())
+
+
+def dangling_rows(child: DataFrame, column: str, parent: DataFrame, key: str, keys: DataFrame | None = None) -> DataFrame:
+    """Child rows whose non-null reference matches no parent key.
+
+    ``keys`` may pass the parent key set already marked for broadcast.
+    """
+    keys = _parent_keys(parent, key) if keys is None else keys
     return child.where(F.col(column).isNotNull()).join(
         keys, child[column] == keys["__key"], "left_anti"
     )
@@ -103,9 +112,13 @@ def reference_integrity(
     counted from the written table, so they are computed once.
     """
     spark = next(iter(tables.values())).sparkSession
+    # Parent key sets proven small (one job for all) are broadcast, so a hot
+    # reference (the crew-pool resource, the busiest job code) is checked
+    # where the child rows are, not gathered into one shuffle partition.
+    key_sets = broadcast_all_if_small(*[_parent_keys(tables[p], k) for _c, _col, p, k in references])
     dangling_counts = []
-    for child, column, parent, key in references:
-        rows = dangling_rows(tables[child], column, tables[parent], key)
+    for (child, column, parent, key), keys in zip(references, key_sets):
+        rows = dangling_rows(tables[child], column, tables[parent], key, keys)
         name = relationship_name(child, column)
         if quarantine_folder is not None:
             path = f"{quarantine_folder.rstrip('/')}/{name}"
