@@ -116,8 +116,12 @@ def _apply(spark: SparkSession, tables, states: DataFrame, target: str, dates: l
     )
 
 
+MERGED_COLUMNS = ("order_state_id", *[c for c in FACT_COLUMNS if c != "order_state_id"])
+
+
 def read_merged_fact(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(f"{target}/table").select(*FACT_COLUMNS)
+    """The merged fact table, its key ``order_state_id`` first."""
+    return spark.read.parquet(f"{target}/table").select(*MERGED_COLUMNS)
 
 
 def fact_incremental_merge(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

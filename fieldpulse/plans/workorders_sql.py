@@ -65,7 +65,7 @@ WORK_ORDER_FACT_SQL = f"WITH fact AS ({FACT}) SELECT * FROM fact"
 
 WORK_ORDER_FACT_LEFT_SQL = f"WITH fact AS ({FACT_LEFT}) SELECT * FROM fact"
 
-FACT_INCREMENTAL_MERGE_SQL = f"WITH fact AS ({FACT}) SELECT DISTINCT * FROM fact"
+FACT_INCREMENTAL_MERGE_SQL = f"WITH fact AS ({FACT}) SELECT DISTINCT order_state_id, * EXCLUDE (order_state_id) FROM fact"
 
 WORK_DURATIONS_SQL = BASE + """
 SELECT order_state_id, order_id, logon_id, enroute_at, onsite_at, completed,

@@ -15,12 +15,13 @@ def _rows(df):
 def test_merge_equals_distinct_fact_and_reruns_change_nothing(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     target = tempfile.mkdtemp(prefix="fieldpulse-merge-")
-    expected = _rows(work_order_fact(read_work_order_tables(spark, folder)).distinct())
+    fact = work_order_fact(read_work_order_tables(spark, folder))
+    expected = _rows(fact.select(*incremental.MERGED_COLUMNS).distinct())
     applied = incremental.merge_batches(spark, folder, target, batches_per_job=200)
     assert applied == sorted(applied)
     first = _rows(incremental.read_merged_fact(spark, target))
     assert first == expected
-    assert len({r[10] for r in first}) == len(first)  # one row per order_state_id
+    assert len({r[0] for r in first}) == len(first)  # one row per order_state_id
     # Nothing pending: a second run applies nothing.
     assert incremental.merge_batches(spark, folder, target) == []
     # Re-applying committed batches rewrites identical partitions.
@@ -45,5 +46,5 @@ def test_resume_after_a_partial_run(spark, data_root):
     finally:
         inc.read_work_order_tables = original
     inc.merge_batches(spark, folder, target)
-    expected = _rows(work_order_fact(tables).distinct())
+    expected = _rows(work_order_fact(tables).select(*inc.MERGED_COLUMNS).distinct())
     assert _rows(inc.read_merged_fact(spark, target)) == expected
