@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldpulse.operators import distributions as dist
-from fieldpulse.operators import elapsed, hourly, intervals, lifecycle, overlap
+from fieldpulse.operators import durations, elapsed, hourly, intervals, lifecycle, overlap
 from fieldpulse.operators import utilization as util
 from fieldpulse.operators.fact import work_order_fact as build_fact
 from fieldpulse.operators.fact import work_order_fact_left as build_fact_left
@@ -139,6 +139,11 @@ def technician_day_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return overlap.technician_day_overlap(fact(spark, folder))
 
 
+def job_duration_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Per job code, on-site minutes of its jobs against its typical duration."""
+    return durations.job_duration_accuracy(fact(spark, folder), read_table(spark, folder, "job_code"))
+
+
 def hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
     return hourly.hourly_activity(fact(spark, folder))
 
