@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _value_range(values: DataFrame, col: str):
-    row = values.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
-    return row["lo"], row["hi"]
+def _value_range(values: DataFrame, col: str, *extra: Column):
+    """``lo, hi`` of ``col`` (and any ``extra`` aggregates) in one pass."""
+    row = values.agg(F.min(col).alias("lo"), F.max(col).alias("hi"), *extra).first()
+    return tuple(row)
 
 
 def bin_index(value: Column, lo: float, hi: float, bins: int) -> Column:
@@ -46,14 +47,15 @@ def _bin_table(spark, lo: float, hi: float, bins: int) -> DataFrame:
 
 
 def equal_width_histogram(
-    values: DataFrame, col: str, bins: int, count_name: str = "count"
+    values: DataFrame, col: str, bins: int, count_name: str = "count", value_range=None
 ) -> DataFrame:
     """Rows per bin over non-null ``col``; all ``bins`` bins appear.
 
-    No values gives no rows.
+    No values gives no rows. ``value_range`` may pass ``(lo, hi)`` when the
+    caller has already computed it.
     """
     present = values.where(F.col(col).isNotNull())
-    lo, hi = _value_range(present, col)
+    lo, hi = value_range if value_range is not None else _value_range(present, col)
     spark = values.sparkSession
     if lo is None:
         return spark.createDataFrame([], f"bin int, bin_start double, bin_end double, {count_name} bigint")
@@ -76,9 +78,13 @@ def technician_histogram(utilization: DataFrame, bins: int = 20) -> DataFrame:
 
 
 def daily_distribution(daily_elapsed: DataFrame, bins: int = 100, target: float = 1.0) -> DataFrame:
-    """Technician-days per bin of the daily rate, with the mean rate and target."""
-    hist = equal_width_histogram(daily_elapsed, "utilization_rate", bins, "days")
-    mean = daily_elapsed.agg(F.avg("utilization_rate")).first()[0]
+    """Technician-days per bin of the daily rate, with the mean rate and target.
+
+    The range and the mean come from one aggregate.
+    """
+    present = daily_elapsed.where(F.col("utilization_rate").isNotNull())
+    lo, hi, mean = _value_range(present, "utilization_rate", F.avg("utilization_rate"))
+    hist = equal_width_histogram(present, "utilization_rate", bins, "days", (lo, hi))
     return hist.select(
         "bin", "bin_start", "bin_end", "days",
         F.lit(mean).cast("double").alias("mean_rate"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fieldpulse.operators import forecast as fc
 from fieldpulse.operators import volume as vol
-from fieldpulse.session import checkpoint_root, output_folder
+from fieldpulse.session import checkpointed, output_folder
 from fieldpulse.sources import read_table
 
 STANDARD_REQUESTS = (
@@ -60,8 +60,7 @@ def _request(spark, folder, grain, start, end):
     folder), so the orders are scanned once; the default range, the top-N
     and the trend all read the small checkpointed counts.
     """
-    checkpoint_root(spark)
-    day = vol.daily_order_counts(orders_with_job_code(spark, folder)).checkpoint(eager=True)
+    day = checkpointed(vol.daily_order_counts(orders_with_job_code(spark, folder)))
     if start is None or end is None:
         first, last = day.agg(F.min("period"), F.max("period")).first()
         start = start or first
@@ -108,5 +107,7 @@ def volume_report(spark: SparkSession, folder: str, target: str | None = None, r
 
 def order_volume_forecast(spark: SparkSession, folder: str, n: int = 5, horizon: int = 8) -> DataFrame:
     """Weekly order forecast for the ``n`` busiest descriptions."""
-    weekly = vol.roll_up(vol.daily_order_counts(orders_with_job_code(spark, folder)), "week")
-    return fc.weekly_forecast(weekly, n=n, horizon=horizon)
+    # The last week is read before the forecast is built; the checkpointed
+    # day counts keep the orders from being scanned twice.
+    day = checkpointed(vol.daily_order_counts(orders_with_job_code(spark, folder)))
+    return fc.weekly_forecast(vol.roll_up(day, "week"), n=n, horizon=horizon)

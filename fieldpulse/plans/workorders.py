@@ -11,7 +11,7 @@ from fieldpulse.operators import utilization as util
 from fieldpulse.operators.fact import work_order_fact as build_fact
 from fieldpulse.operators.fact import work_order_fact_left as build_fact_left
 from fieldpulse.operators.geo import zip_utilization_geo as match_geo
-from fieldpulse.session import output_folder
+from fieldpulse.session import checkpointed, output_folder
 from fieldpulse.sources import read_table, read_work_order_tables, read_zip_boundaries
 from fieldpulse.sources.tables import table_path
 
@@ -174,15 +174,17 @@ def technician_histogram(spark: SparkSession, folder: str, measure: str = "times
         values = util.technician_utilization_reported(f)
     else:
         raise ValueError("measure must be 'timestamp' or 'reported'")
-    return dist.technician_histogram(values)
+    # The value range is read before binning; checkpointing the values
+    # keeps the fact from being built twice.
+    return dist.technician_histogram(checkpointed(values))
 
 
 def daily_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return dist.daily_distribution(daily_elapsed_utilization(spark, folder))
+    return dist.daily_distribution(checkpointed(daily_elapsed_utilization(spark, folder)))
 
 
 def sector_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return dist.sector_histogram(sector_daily_utilization(spark, folder))
+    return dist.sector_histogram(checkpointed(sector_daily_utilization(spark, folder)))
 
 
 def sector_density(spark: SparkSession, folder: str) -> DataFrame:

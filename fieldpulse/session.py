@@ -61,6 +61,15 @@ def _checkpoint_dir_unset(spark: SparkSession) -> bool:
         return False
 
 
+def checkpointed(df):
+    """``df`` computed once and stored in the shared checkpoint folder, with
+    its lineage cut: for a result that a job both inspects (a value range, a
+    last week) and then reads again, so the upstream work runs once and a
+    lost executor costs a re-read, not a recomputation."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def output_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run's output under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/fieldpulse/{label}-{uuid.uuid4().hex[:12]}"
