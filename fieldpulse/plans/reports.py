@@ -33,19 +33,20 @@ def utilization_report(spark: SparkSession, folder: str, target: str | None = No
     fact_path = f"{target}/_fact"
     work_order_fact(read_work_order_tables(spark, folder)).write.mode("overwrite").parquet(fact_path)
     fact = spark.read.parquet(fact_path)
-    zips = util.zip_utilization(fact)
-    reports = {
-        "technician_utilization": util.technician_utilization(fact),
-        "zip_utilization": zips,
-        "zip_utilization_geo": zip_utilization_geo(
-            zips, read_zip_boundaries(spark, table_path(folder, "zip_boundary"))
+    boundaries = read_zip_boundaries(spark, table_path(folder, "zip_boundary"))
+    builders = {
+        "technician_utilization": lambda: util.technician_utilization(fact),
+        "zip_utilization": lambda: util.zip_utilization(fact),
+        # The map table reads the ZIP report just written.
+        "zip_utilization_geo": lambda: zip_utilization_geo(
+            spark.read.parquet(f"{target}/zip_utilization"), boundaries
         ),
-        "dispatch_area_utilization": util.dispatch_area_utilization(fact),
-        "lifecycle_stage_means": lifecycle.lifecycle_stage_means(lifecycle.lifecycle_durations(fact)),
+        "dispatch_area_utilization": lambda: util.dispatch_area_utilization(fact),
+        "lifecycle_stage_means": lambda: lifecycle.lifecycle_stage_means(lifecycle.lifecycle_durations(fact)),
     }
     counts = []
     for name in REPORTS:
         path = f"{target}/{name}"
-        reports[name].write.mode("overwrite").parquet(path)
+        builders[name]().write.mode("overwrite").parquet(path)
         counts.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(counts, "report string, row_count bigint")
