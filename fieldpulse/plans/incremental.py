@@ -72,16 +72,22 @@ def _apply(spark: SparkSession, tables, states: DataFrame, target: str, dates: l
     # The batch dates of one run are at most a few thousand days.
     chosen = F.broadcast(spark.createDataFrame([(d,) for d in dates], "batch_date date"))
     batch_states = states.join(chosen, "batch_date", "left_semi")
-    keyed = work_order_fact(tables.replace(order_state=batch_states), carry=("batch_date",)).distinct()
-    # Last writer wins: per id, the row of its latest batch.
-    latest = keyed.groupBy("order_state_id").agg(
-        F.max_by(F.struct(*[c for c in FACT_COLUMNS if c != "order_state_id"], "batch_date"), "batch_date").alias("r")
-    ).select("order_state_id", "r.*")
-    staged = f"{target}/_staging/{dates[0]}_{dates[-1]}"
-    latest.write.mode("overwrite").parquet(staged)
-    latest = spark.read.parquet(staged)
+    keyed = work_order_fact(tables.replace(order_state=batch_states), carry=("batch_date",))
+    # Last writer wins: per id, the row of its latest batch. Exact copies of
+    # a record (replayed loads) are equal structs, so the same aggregate
+    # also removes them, in one shuffle; the struct order makes the pick
+    # deterministic.
+    values = [c for c in FACT_COLUMNS if c != "order_state_id"]
+    latest = keyed.groupBy("order_state_id").agg(F.max(F.struct("batch_date", *values)).alias("r")).select(
+        "order_state_id", "r.*"
+    )
     existing = _read_if_present(spark.read.parquet, table)
+    staged = f"{target}/_staging/{dates[0]}_{dates[-1]}"
     if existing is not None:
+        # The merged rows are read twice (to find replaced ids, then to
+        # write), so they are computed once into a staging table.
+        latest.write.mode("overwrite").parquet(staged)
+        latest = spark.read.parquet(staged)
         # Ids replaced by this run that live in partitions outside it.
         existing = existing.select("order_state_id", "batch_date")
         moved = existing.join(chosen, "batch_date", "left_anti").join(
