@@ -20,6 +20,7 @@ from fieldpulse.operators.utilization import SHIFT_SECONDS
 from fieldpulse.schemas import ORDER_STATE
 from fieldpulse.sources.tables import WorkOrderTables
 from fieldpulse.streaming.changelog import changelog_writer, current_rows
+from fieldpulse.streaming.dedupe import drop_replayed_states
 
 KEYS = ("logon_id", "date")
 
@@ -39,12 +40,7 @@ def start_daily_utilization_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     states = reader.parquet(source)
-    if dedupe_horizon:
-        states = states.withWatermark("timestamp", dedupe_horizon).dropDuplicatesWithinWatermark(
-            ["order_state_id"]
-        )
-    else:
-        states = states.dropDuplicates(["order_state_id"])
+    states = drop_replayed_states(states, dedupe_horizon)
     fact = work_order_fact(tables.replace(order_state=states))
     slices = day_slices(fact).where(F.col("logon_id").isNotNull())
     sums = slices.groupBy("logon_id", "date").agg(

@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldpulse.schemas import ORDER_STATE
+from fieldpulse.streaming.dedupe import drop_replayed_states
 
 
 def start_order_state_ingest(
@@ -30,12 +31,7 @@ def start_order_state_ingest(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     records = reader.parquet(source)
-    if dedupe_horizon:
-        unique = records.withWatermark("timestamp", dedupe_horizon).dropDuplicatesWithinWatermark(
-            ["order_state_id"]
-        )
-    else:
-        unique = records.dropDuplicates(["order_state_id"])
+    unique = drop_replayed_states(records, dedupe_horizon)
     writer = (
         unique.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
