@@ -151,8 +151,11 @@ def kernel_density(values: DataFrame, value_col: str, group_col: str, points: in
     weights = present.groupBy(group_col, F.col(value_col).alias("v")).agg(
         F.count(F.lit(1)).alias("weight")
     )
-    # One parameter row per group (sectors, a fixed handful).
-    spread = weights.join(F.broadcast(params), group_col).withColumn(
+    # One parameter row per group. The parameters are an aggregate, so
+    # adaptive execution knows their exact size once that stage has run and
+    # broadcasts them when small; an unbounded number of groups stays a
+    # shuffle join.
+    spread = weights.join(params, group_col).withColumn(
         "point", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))
     )
     x = F.col("x0") + F.col("point") * F.col("step")

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldpulse.operators import distributions as dist
-from fieldpulse.operators import durations, elapsed, hourly, intervals, lifecycle, overlap
+from fieldpulse.operators import durations, elapsed, hourly, intervals, lifecycle, overlap, response
 from fieldpulse.operators import utilization as util
 from fieldpulse.operators.fact import work_order_fact as build_fact
 from fieldpulse.operators.fact import work_order_fact_left as build_fact_left
@@ -144,6 +144,13 @@ def job_duration_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return durations.job_duration_accuracy(fact(spark, folder), read_table(spark, folder, "job_code"))
 
 
+def priority_response_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order priority and dispatch month, minutes from dispatch to arrival on site."""
+    return response.priority_response_times(
+        read_table(spark, folder, "order_state"), read_table(spark, folder, "work_order")
+    )
+
+
 def hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
     return hourly.hourly_activity(fact(spark, folder))
 
