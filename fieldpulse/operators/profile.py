@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,17 +118,24 @@ def reference_integrity(
     # reference (the crew-pool resource, the busiest job code) is checked
     # where the child rows are, not gathered into one shuffle partition.
     key_sets = broadcast_all_if_small(*[_parent_keys(tables[p], k) for _c, _col, p, k in references])
-    dangling_counts = []
+    dangling_counts, written = [], []
     for (child, column, parent, key), keys in zip(references, key_sets):
         rows = dangling_rows(tables[child], column, tables[parent], key, keys)
         name = relationship_name(child, column)
         if quarantine_folder is not None:
             path = f"{quarantine_folder.rstrip('/')}/{name}"
             rows.write.mode("overwrite").parquet(path)
-            n = spark.read.parquet(path).count()
+            written.append((name, path))
         else:
-            n = rows.count()
-        dangling_counts.append((name, n))
+            dangling_counts.append((name, rows.count()))
+    if written:
+        # All quarantine tables are counted in one job.
+        tagged = [spark.read.parquet(path).select(F.lit(name).alias("relationship")) for name, path in written]
+        counted = {
+            r["relationship"]: r["n"]
+            for r in reduce(DataFrame.unionAll, tagged).groupBy("relationship").agg(F.count(F.lit(1)).alias("n")).collect()
+        }
+        dangling_counts += [(name, counted.get(name, 0)) for name, _path in written]
     dangling = spark.createDataFrame(dangling_counts, "relationship string, dangling_refs bigint")
     return reference_counts(tables, references).join(dangling, "relationship").select(
         "relationship", "child_rows", "null_refs", "dangling_refs"
