@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldpulse.functions.sizing import broadcast_all_if_small
+from fieldpulse.sources.sinks import written_row_counts
 
 
 def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
@@ -128,14 +127,8 @@ def reference_integrity(
             written.append((name, path))
         else:
             dangling_counts.append((name, rows.count()))
-    if written:
-        # All quarantine tables are counted in one job.
-        tagged = [spark.read.parquet(path).select(F.lit(name).alias("relationship")) for name, path in written]
-        counted = {
-            r["relationship"]: r["n"]
-            for r in reduce(DataFrame.unionAll, tagged).groupBy("relationship").agg(F.count(F.lit(1)).alias("n")).collect()
-        }
-        dangling_counts += [(name, counted.get(name, 0)) for name, _path in written]
+    # All quarantine tables are counted in one job.
+    dangling_counts += list(written_row_counts(spark, dict(written)).items())
     dangling = spark.createDataFrame(dangling_counts, "relationship string, dangling_refs bigint")
     return reference_counts(tables, references).join(dangling, "relationship").select(
         "relationship", "child_rows", "null_refs", "dangling_refs"

@@ -14,7 +14,7 @@ from fieldpulse.operators import utilization as util
 from fieldpulse.operators.fact import work_order_fact
 from fieldpulse.operators.geo import zip_utilization_geo
 from fieldpulse.session import output_folder
-from fieldpulse.sources import read_work_order_tables, read_zip_boundaries
+from fieldpulse.sources import read_work_order_tables, read_zip_boundaries, written_row_counts
 from fieldpulse.sources.tables import table_path
 
 REPORTS = (
@@ -44,9 +44,8 @@ def utilization_report(spark: SparkSession, folder: str, target: str | None = No
         "dispatch_area_utilization": lambda: util.dispatch_area_utilization(fact),
         "lifecycle_stage_means": lambda: lifecycle.lifecycle_stage_means(lifecycle.lifecycle_durations(fact)),
     }
-    counts = []
+    paths = {name: f"{target}/{name}" for name in REPORTS}
     for name in REPORTS:
-        path = f"{target}/{name}"
-        builders[name]().write.mode("overwrite").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
-    return spark.createDataFrame(counts, "report string, row_count bigint")
+        builders[name]().write.mode("overwrite").parquet(paths[name])
+    counts = written_row_counts(spark, paths)
+    return spark.createDataFrame([(name, counts[name]) for name in REPORTS], "report string, row_count bigint")

@@ -17,7 +17,7 @@ from fieldpulse.sources.extracts import (
     read_zip_boundaries,
     zip_boundaries_from_features,
 )
-from fieldpulse.sources.sinks import write_schedule_csv, write_table
+from fieldpulse.sources.sinks import write_schedule_csv, write_table, written_row_counts
 
 __all__ = [
     "WorkOrderTables",
@@ -31,4 +31,5 @@ __all__ = [
     "zip_boundaries_from_features",
     "write_schedule_csv",
     "write_table",
+    "written_row_counts",
 ]

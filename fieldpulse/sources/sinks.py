@@ -6,7 +6,9 @@ folder, so a rerun gives the same table instead of adding to it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -19,6 +21,19 @@ def write_table(df: DataFrame, path: str, partition_by=None, mode: str = "overwr
     return path
 
 
+def written_row_counts(spark: SparkSession, paths: dict) -> dict:
+    """Rows of each written Parquet table (``name -> path``), counted in one
+    Spark job; a table with no rows counts 0."""
+    if not paths:
+        return {}
+    tagged = [spark.read.parquet(path).select(F.lit(name).alias("table")) for name, path in paths.items()]
+    counted = {
+        r["table"]: r["n"]
+        for r in reduce(DataFrame.unionAll, tagged).groupBy("table").agg(F.count(F.lit(1)).alias("n")).collect()
+    }
+    return {name: counted.get(name, 0) for name in paths}
+
+
 SCHEDULE_CSV_HEADER = ("CALLID", "EARLIEST STARTDATE", "DUEDATE", "SCHEDULEDDATE")
 
 
