@@ -3,8 +3,9 @@
 Jobs that write (reports, count tables, quarantines, schedules, stream
 sinks and checkpoints) put their output under the cluster's shared
 checkpoint folder, named by the session setting ``spark.checkpoint.dir``.
-A folder is only created here when that setting is absent, which is the case
-for ad-hoc local sessions.
+A folder is only created here when that setting is absent and the session
+runs in local mode (tests, trials); a cluster session without it is refused,
+because a machine-local folder is not shared between executors.
 """
 
 from __future__ import annotations
@@ -53,6 +54,13 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            # A machine-local folder is not shared: a lost executor's output
+            # could not be read back from another machine.
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a shared folder (for example on HDFS or an object store) "
+                "before running jobs that write or checkpoint"
+            )
         root = tempfile.mkdtemp(prefix="fieldpulse-checkpoints-")
         spark.sparkContext.setCheckpointDir(root)
     elif _checkpoint_dir_unset(spark):
