@@ -136,9 +136,15 @@ def reference_integrity(
 
 
 def order_state_fanout(order_state: DataFrame) -> DataFrame:
-    """Orders with more than one state record: rows, distinct ids, exact copies."""
+    """Orders with more than one state record: rows, distinct ids, exact copies.
+
+    The records are hash-partitioned by order once; finding exact copies
+    (grouping by every column, order included) and the per-order counts both
+    reuse that partitioning, so the table is shuffled once. An order has a
+    few records, so no partition is hot.
+    """
     cols = order_state.columns
-    whole = order_state.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
+    whole = order_state.repartition("for_order").groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
     per_order = whole.groupBy("for_order").agg(
         F.sum("__copies").cast("long").alias("state_rows"),
         F.count_distinct("order_state_id").alias("distinct_state_ids"),
