@@ -159,6 +159,35 @@ def technician_workload(reported: DataFrame, jobs: DataFrame) -> DataFrame:
     )
 
 
+def technician_workload_from_fact(fact: DataFrame, shift_seconds: int = SHIFT_SECONDS) -> DataFrame:
+    """``technician_workload`` of ``technician_utilization_reported`` and
+    ``jobs_per_technician`` in one pass over the fact.
+
+    Rows are summed per technician and eligible date, rows without an
+    eligible date kept as their own group: the job total adds up every
+    group, and the utilization averages the dated ones only. So the fact is
+    built and shuffled once instead of once per side.
+    """
+    rows = fact.where(F.col("logon_id").isNotNull()).select(
+        "logon_id", F.to_date("eligible").alias("date"), "travel_reported", "site_reported"
+    )
+    per_day = rows.groupBy("logon_id", "date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        (_sum_or_zero("travel_reported") + _sum_or_zero("site_reported")).alias("worked"),
+    )
+    ratio = F.when(F.col("date").isNotNull(), F.col("worked") / F.lit(float(shift_seconds)))
+    per_tech = per_day.groupBy("logon_id").agg(
+        F.avg(ratio).alias("daily_utilization_ratio"),
+        F.sum("rows").cast("long").alias("total_jobs"),
+    )
+    # As the inner join of the two sides: only technicians with a dated day.
+    return per_tech.where(F.col("daily_utilization_ratio").isNotNull()).select(
+        "logon_id",
+        (F.col("daily_utilization_ratio") * F.lit(100.0)).alias("utilization_pct"),
+        "total_jobs",
+    )
+
+
 def utilization_vs_jobs(workload: DataFrame) -> DataFrame:
     """Technicians at or under full utilization, with their job totals."""
     return workload.where(F.col("utilization_pct") <= 100.0)

@@ -82,8 +82,7 @@ def jobs_per_technician(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _workload(spark: SparkSession, folder: str) -> DataFrame:
-    f = fact(spark, folder)
-    return util.technician_workload(util.technician_utilization_reported(f), util.jobs_per_technician(f))
+    return util.technician_workload_from_fact(fact(spark, folder))
 
 
 def technician_workload(spark: SparkSession, folder: str) -> DataFrame:

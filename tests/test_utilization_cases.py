@@ -184,3 +184,13 @@ def test_order_free_mean_ignores_partitioning(spark):
     assert got[1] == (1e15 + 1.0) / 2 and got[2] != got[2] and got[3] == 4.0
     empty = spark.createDataFrame([(1, None)], "g int, x double").groupBy("g").agg(order_free_mean("x").alias("m"))
     assert empty.first()["m"] is None
+
+
+def test_one_pass_workload_equals_joining_both_sides(fact):
+    joined = util.technician_workload(util.technician_utilization_reported(fact), util.jobs_per_technician(fact))
+    one_pass = util.technician_workload_from_fact(fact)
+    assert one_pass.columns == joined.columns
+    a = sorted(joined.collect(), key=lambda r: r["logon_id"])
+    b = sorted(one_pass.collect(), key=lambda r: r["logon_id"])
+    assert [(r["logon_id"], r["total_jobs"]) for r in a] == [(r["logon_id"], r["total_jobs"]) for r in b]
+    assert [r["utilization_pct"] for r in a] == pytest.approx([r["utilization_pct"] for r in b])
