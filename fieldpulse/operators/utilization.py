@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldpulse.functions.columns import order_free_mean, round_half_even
-from fieldpulse.operators.intervals import day_slices, split_over_days
+from fieldpulse.operators.intervals import day_slices, split_over_days, with_work_durations
 
 SHIFT_HOURS = 7
 SHIFT_SECONDS = SHIFT_HOURS * 3600
@@ -218,28 +218,48 @@ def busiest_technicians(workload: DataFrame, n: int = 10) -> DataFrame:
 def utilization_definitions_compare(fact: DataFrame, shift_seconds: int = SHIFT_SECONDS) -> DataFrame:
     """Per technician, utilization percent under each of the four definitions.
 
-    The fact is split over dates once; three of the measures are daily
-    aggregates of those slices, the fourth books reported seconds to the
-    eligible date. A measure with no days for a technician is null.
+    One pass over the fact: every row is exploded into its day slices (each
+    measure divided by the dates touched) plus one booking of its reported
+    seconds whole on the eligible date, tagged by kind. One aggregate per
+    technician, kind and date, then one per technician, gives all four
+    measures, so the fact is built and shuffled once. A measure with no days
+    for a technician is null; a technician with neither kind of day is left
+    out.
     """
-    slices = day_slices(fact).where(F.col("logon_id").isNotNull())
-    per_day = slices.groupBy("logon_id", "date").agg(
-        _sum_or_zero("travel_seconds").alias("t_ts"),
-        _sum_or_zero("site_seconds").alias("s_ts"),
-        _sum_or_zero("travel_reported").alias("t_rep"),
-        _sum_or_zero("site_reported").alias("s_rep"),
-        F.sum("elapsed_minutes").alias("minutes"),
-    )
-    split = per_day.groupBy("logon_id").agg(
-        F.avg((F.col("t_ts") + F.col("s_ts")) / F.lit(float(shift_seconds))).alias("ts_ratio"),
-        F.avg((F.col("t_rep") + F.col("s_rep")) / F.lit(float(shift_seconds))).alias("rep_ratio"),
-        F.avg(
-            round_half_even(F.col("minutes") / F.lit(shift_seconds / 60.0), 4) * F.lit(100.0)
-        ).alias("elapsed_split_pct"),
-    ).select(
+    rows = with_work_durations(fact).where(F.col("logon_id").isNotNull())
+    split = F.col("kind") == F.lit("split")
+    first = F.to_date("enroute_at")
+    last = F.to_date("completed")
+    dates = F.when(split, F.when(first <= last, F.sequence(first, last))).otherwise(
+        F.array(F.to_date("eligible"))
+    )
+    days = F.when(split, F.datediff(last, first) + 1).otherwise(F.lit(1)).cast("double")
+    booked = (
+        rows.withColumn("kind", F.explode(F.array(F.lit("split"), F.lit("eligible"))))
+        .withColumn("days", days)
+        .withColumn("date", F.explode(dates))
+    )
+    per_day = booked.where(F.col("date").isNotNull()).groupBy("logon_id", "kind", "date").agg(
+        _sum_or_zero(F.col("travel_seconds") / F.col("days")).alias("t_ts"),
+        _sum_or_zero(F.col("site_seconds") / F.col("days")).alias("s_ts"),
+        _sum_or_zero(F.col("travel_reported") / F.col("days")).alias("t_rep"),
+        _sum_or_zero(F.col("site_reported") / F.col("days")).alias("s_rep"),
+        F.sum(F.col("elapsed_minutes") / F.col("days")).alias("minutes"),
+    )
+    shift = F.lit(float(shift_seconds))
+    per_tech = per_day.groupBy("logon_id").agg(
+        F.avg(F.when(split, (F.col("t_ts") + F.col("s_ts")) / shift)).alias("ts_ratio"),
+        F.avg(F.when(split, (F.col("t_rep") + F.col("s_rep")) / shift)).alias("rep_ratio"),
+        F.avg(F.when(
+            split, round_half_even(F.col("minutes") / F.lit(shift_seconds / 60.0), 4) * F.lit(100.0)
+        )).alias("elapsed_split_pct"),
+        F.avg(F.when(~split, (F.col("t_rep") + F.col("s_rep")) / shift)).alias("eligible_ratio"),
+    )
+    return per_tech.where(F.col("ts_ratio").isNotNull() | F.col("eligible_ratio").isNotNull()).select(
         "logon_id",
         (F.col("ts_ratio") * F.lit(100.0)).alias("timestamp_split_pct"),
         (F.col("rep_ratio") * F.lit(100.0)).alias("reported_split_pct"),
+        (F.col("eligible_ratio") * F.lit(100.0)).alias("reported_eligible_pct"),
         "elapsed_split_pct",
     )
     eligible = technician_utilization_reported(fact, shift_seconds).select(
