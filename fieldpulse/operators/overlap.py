@@ -64,10 +64,17 @@ def _minute_of_day(ts):
     )
 
 
-def technician_day_overlap(fact: DataFrame) -> DataFrame:
-    """Technician-days with overlapping jobs and how much they overlap."""
+def sweep_events(fact: DataFrame) -> DataFrame:
+    """Net change of open jobs at each distinct time of each technician-day:
+    ``logon_id, date, t, net, opened, minute``.
+
+    Each slice gives a +1 event at its start and a -1 event at its end, summed
+    per timestamp; ends and starts at the same instant cancel, which is what
+    makes back-to-back jobs not overlap. The sweep reads this table twice,
+    so a job over large inputs stores it once (a checkpoint) rather than
+    building the fact for each read.
+    """
     slices = day_clipped_slices(fact)
-    # Each slice gives a +1 event at its start and a -1 event at its end.
     events = slices.select(
         "logon_id",
         "date",
@@ -76,9 +83,7 @@ def technician_day_overlap(fact: DataFrame) -> DataFrame:
             F.struct(F.col("slice_end").alias("t"), F.lit(-1).alias("delta")),
         )),
     )
-    # Net change of open jobs at each distinct time; ends and starts at the
-    # same instant cancel, which is what makes back-to-back jobs not overlap.
-    events = (
+    return (
         events.groupBy("logon_id", "date", "t")
         .agg(
             F.sum("delta").alias("net"),
@@ -86,6 +91,15 @@ def technician_day_overlap(fact: DataFrame) -> DataFrame:
         )
         .withColumn("minute", _minute_of_day(F.col("t")))
     )
+
+
+def technician_day_overlap(fact: DataFrame) -> DataFrame:
+    """Technician-days with overlapping jobs and how much they overlap."""
+    return overlap_from_events(sweep_events(fact))
+
+
+def overlap_from_events(events: DataFrame) -> DataFrame:
+    """The sweep over ``sweep_events`` rows: technician-days with overlap."""
     day = ["logon_id", "date"]
     minutes = events.groupBy(*day, "minute").agg(F.sum("net").alias("minute_net"), F.min("t").alias("minute_first"))
     by_minute = Window.partitionBy(*day).orderBy("minute")

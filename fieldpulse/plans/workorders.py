@@ -134,8 +134,12 @@ def lifecycle_stage_means(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def technician_day_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """Technician-days whose jobs overlap in time, with the overlap measured."""
-    return overlap.technician_day_overlap(fact(spark, folder))
+    """Technician-days whose jobs overlap in time, with the overlap measured.
+
+    The sweep reads its event table twice; the table is checkpointed once so
+    the six-table fact is built a single time.
+    """
+    return overlap.overlap_from_events(checkpointed(overlap.sweep_events(fact(spark, folder))))
 
 
 def job_duration_accuracy(spark: SparkSession, folder: str) -> DataFrame:
