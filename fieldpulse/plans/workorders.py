@@ -198,7 +198,9 @@ def sector_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sector_density(spark: SparkSession, folder: str) -> DataFrame:
-    return dist.sector_density(sector_daily_utilization(spark, folder))
+    # The density reads the daily rates twice (bandwidth, then weights); the
+    # checkpoint keeps the left-joined fact from being built twice.
+    return dist.sector_density(checkpointed(sector_daily_utilization(spark, folder)))
 
 
 def read_zip_boundaries_table(spark: SparkSession, folder: str) -> DataFrame:
