@@ -114,9 +114,11 @@ def sector_histogram(sector_daily: DataFrame, bins: int = 50) -> DataFrame:
     filled = grid.join(counts, ["sector", "bin"], "left").withColumn(
         "days", F.coalesce("days", F.lit(0)).cast("long")
     )
+    # One total per sector; adaptive execution broadcasts it from its
+    # measured size.
     totals = counts.groupBy("sector").agg(F.sum("days").alias("_total"))
     return (
-        filled.join(F.broadcast(totals), "sector")
+        filled.join(totals, "sector")
         .select(
             "sector", "bin", "bin_start", "bin_end", "days",
             (F.col("days") / F.col("_total") * F.lit(100.0)).alias("percent"),
