@@ -114,3 +114,13 @@ def test_response_times_share_one_shuffle_of_the_state_side(spark, folder):
     by_order = [e for e in exchanges if e.startswith("for_order#")]
     assert len(by_order) == 1
     assert not any("order_state_id#" in e for e in exchanges)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["technician_workload", "busiest_technicians", "utilization_vs_jobs", "utilization_definitions_compare"],
+)
+def test_fact_is_built_once(spark, folder, name):
+    text = plan_text(getattr(workorders, name)(spark, folder))
+    # One scan of the state records means one six-table join.
+    assert len(re.findall(r"Location: \S+ \[file:[^\]]*/order_state\.parquet\]", text)) == 1
