@@ -89,12 +89,16 @@ def reference_counts(tables: dict[str, DataFrame], references=WORK_ORDER_REFEREN
             F.count(F.lit(1)).alias("child_rows"),
             *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in columns],
         )
-        for c in columns:
-            parts.append(counts.select(
+        # All of a child's relationship rows come from its one aggregate row,
+        # so the aggregate is not split (and recomputed) per relationship.
+        parts.append(counts.select(F.inline(F.array(*[
+            F.struct(
                 F.lit(relationship_name(child, c)).alias("relationship"),
                 F.col("child_rows").cast("long").alias("child_rows"),
                 F.col(f"null_{c}").cast("long").alias("null_refs"),
-            ))
+            )
+            for c in columns
+        ]))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
