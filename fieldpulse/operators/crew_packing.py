@@ -104,13 +104,13 @@ def pack_jobs(jobs, n_days: int, crews: int, capacity: int):
 def assign_district(
     pdf: pd.DataFrame, n_days: int, crews: int, capacity: int, carry=()
 ) -> pd.DataFrame:
-    """Grouped-map body: one district's jobs in, one row per placed job out.
+    """Grouped-map body: one district's jobs in, one row per job out.
 
     Input columns ``callid, release_idx, due_idx, duration`` plus ``carry``;
     output the ``carry`` columns with ``day_index`` and ``crew``. Ties in the
     packing order are broken by ``callid`` so that a district gets the same
     schedule whatever order its rows arrive in. An unsolved district
-    returns no rows.
+    returns its jobs with null ``day_index`` and ``crew``.
     """
     pdf = pdf.sort_values(["callid", "release_idx", "due_idx", "duration"], kind="mergesort")
     pdf = pdf.reset_index(drop=True)
@@ -123,9 +123,8 @@ def assign_district(
     placed = pack_jobs(jobs, n_days, crews, capacity)
     out = pdf[list(carry)].copy()
     if placed is None:
-        out = out.iloc[0:0]
-        out["day_index"] = pd.Series(dtype="int64")
-        out["crew"] = pd.Series(dtype="int64")
+        out["day_index"] = pd.array([None] * len(pdf), dtype="Int64")
+        out["crew"] = pd.array([None] * len(pdf), dtype="Int64")
         return out
     out["day_index"] = [placed[i][0] for i in range(len(pdf))]
     out["crew"] = [placed[i][1] for i in range(len(pdf))]

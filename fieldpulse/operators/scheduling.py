@@ -146,7 +146,8 @@ def _pack(rows: DataFrame, group: str, carry, n_days: int, crews: int, shift_sec
 
 def _date_of(workdays, index_col: str):
     days = F.array(*[F.lit(d) for d in workdays]) if workdays else F.array().cast("array<date>")
-    return F.element_at(days, F.col(index_col).cast("int") + 1)
+    index = F.col(index_col)
+    return F.when(index.isNotNull(), F.element_at(days, index.cast("int") + 1))
 
 
 def _is_late(day, due):
@@ -172,21 +173,24 @@ def crew_schedule(
     packed = _pack(
         rows.where(F.col("status") == "not_proved"), "district", carry, n_days, crews, shift_seconds
     )
-    solved = packed.select(
+    # The packer returns every job of a district it was given, without a
+    # day when it found no schedule, so its output is read once.
+    packed_rows = packed.select(
         *carry,
         _date_of(workdays, "day_index").alias("scheduleddate"),
         F.col("crew").cast("int").alias("crew"),
-        F.lit("feasible").alias("schedule_status"),
+        F.when(F.col("day_index").isNotNull(), F.lit("feasible"))
+        .otherwise(F.lit("unsolved")).alias("schedule_status"),
     )
-    # Districts with no packed rows: proved infeasible, or the packer failed.
-    unsolved = rows.join(packed.select("district").distinct(), "district", "left_anti").select(
+    # Districts never packed: proved infeasible.
+    infeasible = rows.where(~F.coalesce(F.col("status") == "not_proved", F.lit(False))).select(
         *carry,
         F.lit(None).cast("date").alias("scheduleddate"),
         F.lit(None).cast("int").alias("crew"),
         F.when(F.col("status") == "infeasible", F.lit("infeasible"))
         .otherwise(F.lit("unsolved")).alias("schedule_status"),
     )
-    out = solved.unionByName(unsolved)
+    out = packed_rows.unionByName(infeasible)
     return out.select(
         "callid", "district", "earliest_startdate", F.col("due_day").alias("duedate"),
         "scheduleddate", "crew", "duration",

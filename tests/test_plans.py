@@ -84,7 +84,8 @@ def test_no_python_and_no_pairs(spark, folder, module, name):
 def test_python_only_in_the_crew_packer(spark, folder):
     calendar = scheduling.workday_calendar(spark, folder)
     text = plan_text(sched.crew_schedule(scheduling.jobs(spark, folder), calendar))
-    assert "FlatMapGroupsInPandas" in text
+    # The packer runs once per district: one grouped-map node in the plan.
+    assert text.count("FlatMapGroupsInPandas (") == 1
     assert not any(node in text for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas"))
     assert not any(node in text for node in PAIR_NODES)
 

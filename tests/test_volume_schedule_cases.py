@@ -172,3 +172,22 @@ def test_audit_counts_each_rule(spark):
     row = scheduling.audit_schedule(sched, jobs, calendar).first()
     assert (row["jobs"], row["late_jobs"], row["peak_crew_day_seconds"], row["over_capacity"],
             row["before_release"], row["not_workday"], row["unscheduled"]) == (4, 1, 40000, 1, 1, 1, 1)
+
+
+def test_district_the_packer_cannot_solve_keeps_its_jobs_undated(spark):
+    calendar = cal.workday_calendar(_holidays(spark, [2, 16]), 2023, 1)
+    # Made-up jobs: three 5-hour jobs released for the last two workdays fit
+    # the crew time (15 of 16 hours) but not the days, one job per day.
+    rel, due = dt.datetime(2023, 1, 30, 7), dt.datetime(2023, 1, 31, 23, 59)
+    jobs = _jobs(spark, [
+        *[(f"T{i}", "TIGHT", rel, due, 5 * 3600, "t", 1) for i in range(3)],
+        ("C4", "OK", dt.datetime(2023, 1, 1, 7), due, 3600, "t", 1),
+    ])
+    feasible = {r["district"]: r["status"] for r in scheduling.schedule_feasibility(jobs, calendar).collect()}
+    assert feasible == {"TIGHT": "not_proved", "OK": "not_proved"}
+    out = {r["callid"]: r for r in scheduling.crew_schedule(jobs, calendar, crews=1).collect()}
+    assert len(out) == 4
+    for i in range(3):
+        assert out[f"T{i}"]["schedule_status"] == "unsolved"
+        assert out[f"T{i}"]["scheduleddate"] is None and out[f"T{i}"]["crew"] is None
+    assert out["C4"]["schedule_status"] == "feasible" and out["C4"]["scheduleddate"] is not None
