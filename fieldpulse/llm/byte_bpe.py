@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from fieldpulse.llm.textarrays import CHUNK_CHARS, MARK, OTHER, SPACE, char_classes, chunks, codepoints, offsets, slice_hashes
 
 #: Pieces whose ids a worker remembers before it starts afresh.
-CACHE_PIECES = 1_000_000
+CACHE_PIECES = 300_000
 #: Bytes up to which a piece is merged without a heap.
 SHORT_PIECE = 60
 SLOT_BITS = 20
@@ -161,6 +161,12 @@ class ByteBpe:
         np.add.at(sizes, np.array(owner, dtype=np.int64), np.concatenate(counts))
         return np.concatenate(ids), offsets(sizes)
 
+    def batches(self, texts: list[str | None]):
+        """Range of texts, ids and offsets, for a few million characters at a time; null counts as empty."""
+        texts = [t or "" for t in texts]
+        for lo, hi in chunks(texts, 2 * CHUNK_CHARS):
+            yield lo, hi, *self.encode(texts[lo:hi])
+
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         codes, starts = codepoints(texts)
         if not len(codes):
@@ -222,6 +228,9 @@ def coder(rank_file: bytes) -> ByteBpe:
     return ByteBpe(rank_file)
 
 
+_ENCODED = pa.struct([("ids", pa.list_(pa.int32())), ("offsets", pa.list_(pa.int32()))])
+
+
 def encode_column(text: Column, rank_file: bytes) -> Column:
     """Token ids and byte offsets of a text column, as a struct of two arrays
     (``ids``, ``offsets``) of equal length; null counts as empty."""
@@ -229,12 +238,12 @@ def encode_column(text: Column, rank_file: bytes) -> Column:
     @F.arrow_udf("struct<ids:array<int>,offsets:array<int>>")
     def encoded(texts: pa.Array) -> pa.Array:
         bpe = coder(rank_file)
-        ids, starts = bpe.encode([t or "" for t in texts.to_pylist()])
-        places = pa.array(starts, pa.int32())
-        return pa.StructArray.from_arrays(
-            [pa.ListArray.from_arrays(places, x) for x in (pa.array(ids), pa.array(bpe.token_offsets(ids, starts)))],
-            ["ids", "offsets"],
-        )
+        out = [pa.array([], _ENCODED)]
+        for _, _, ids, starts in bpe.batches(texts.to_pylist()):
+            places = pa.array(starts, pa.int32())
+            lists = [pa.ListArray.from_arrays(places, x) for x in (pa.array(ids), pa.array(bpe.token_offsets(ids, starts)))]
+            out.append(pa.StructArray.from_arrays(lists, ["ids", "offsets"]).cast(_ENCODED))
+        return pa.concat_arrays(out)
 
     return encoded(text)
 
@@ -244,10 +253,14 @@ def decode_column(ids: Column, rank_file: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def decoded(lists: pa.Array) -> pa.Array:
-        lists = lists.fill_null([])
-        starts = lists.offsets.to_numpy().astype(np.int64)
-        data, places = coder(rank_file).decode(lists.values.to_numpy()[starts[0] : starts[-1]], starts - starts[0])
-        return pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(places), pa.py_buffer(data)]).cast(pa.binary())
+        out = [pa.array([], pa.binary())]
+        for begin in range(0, len(lists), 256):
+            some = lists.slice(begin, 256).fill_null([])
+            starts = some.offsets.to_numpy().astype(np.int64)
+            data, places = coder(rank_file).decode(some.values.to_numpy()[starts[0] : starts[-1]], starts - starts[0])
+            buffers = [None, pa.py_buffer(places.astype(np.int32)), pa.py_buffer(data)]
+            out.append(pa.Array.from_buffers(pa.binary(), len(some), buffers))
+        return pa.concat_arrays(out)
 
     return decoded(ids)
 

@@ -88,8 +88,9 @@ def add_batch(snapshot: Snapshot, batch: DataFrame, id_column: str = "doc_id", t
     pairs = stored(
         known.join(snapshot.rows.select("sha", F.col("keep_id").alias("old_id"), F.col("rows").alias("old_rows")), "sha"), "known-digests"
     )
-    old = snapshot.docs.join(pairs.select("sha", F.col("old_id").alias("id")), "id")
-    new = batch.select(F.col(id_column).alias("id"), F.col(text).alias("text")).join(pairs.select("sha", F.col("new_id").alias("id")), "id")
+    # The pairs grow with the corpus, so both sides of the text joins are always shuffled.
+    old = snapshot.docs.join(pairs.select("sha", F.col("old_id").alias("id")).hint("merge"), "id")
+    new = batch.select(F.col(id_column).alias("id"), F.col(text).alias("text")).join(pairs.select("sha", F.col("new_id").alias("id")).hint("merge"), "id")
     texts = lambda side, name: side.filter(F.unhex(text_digest("text")) == F.col("sha")).select("sha", F.coalesce("text", F.lit("")).alias(name))
     if not texts(old, "old_text").join(texts(new, "new_text"), "sha").filter("old_text != new_text").isEmpty():
         raise ValueError("two different texts have the same digest")

@@ -119,14 +119,15 @@ def pack_documents(
 
         size = 0
         for batch in batches:
-            ids, starts = bpe.encode([t or "" for t in batch.column(1).to_pylist()])
-            for i, name in enumerate(batch.column(0).to_pylist()):
-                held.append(np.append(ids[starts[i] : starts[i + 1]], np.int32(end)))
-                names.append(name)
-                size += len(held[-1])
-                if size >= BLOCK_TOKENS:
-                    yield flushed()
-                    held, names, size = [], [], 0
+            doc_ids = batch.column(0).to_pylist()
+            for lo, hi, ids, starts in bpe.batches(batch.column(1).to_pylist()):
+                for name, a, b in zip(doc_ids[lo:hi], starts, starts[1:]):
+                    held.append(np.append(ids[a:b], np.int32(end)))
+                    names.append(name)
+                    size += len(held[-1])
+                    if size >= BLOCK_TOKENS:
+                        yield flushed()
+                        held, names, size = [], [], 0
         if held:
             yield flushed()
 

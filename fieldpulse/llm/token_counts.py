@@ -44,9 +44,11 @@ def write_token_files(docs: DataFrame, folder: str, rank_file: bytes, end_id: in
 
     @F.arrow_udf("binary")
     def record(numbers: pa.Array, texts: pa.Array) -> pa.Array:
-        ids, starts = coder(rank_file).encode([t or "" for t in texts.to_pylist()])
-        ids = ids.astype("<u2")
-        return pa.array([w.tobytes() + ids[a:b].tobytes() for w, a, b in zip(_id_words(numbers.to_pylist()), starts, starts[1:])], pa.binary())
+        heads, out = _id_words(numbers.to_pylist()), []
+        for lo, _, ids, starts in coder(rank_file).batches(texts.to_pylist()):
+            ids = ids.astype("<u2")
+            out += [heads[lo + i].tobytes() + ids[a:b].tobytes() for i, (a, b) in enumerate(zip(starts, starts[1:]))]
+        return pa.array(out, pa.binary())
 
     # The text writer puts its line separator after every value, here the two bytes of the end id.
     ends = end_id.to_bytes(2, "little").decode("latin-1")
