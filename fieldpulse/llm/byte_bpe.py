@@ -6,14 +6,13 @@ point has a class, and each position a transition function on the scanner's
 state: it either keeps the state or sets it. Composing such functions is
 associative, so the state before every character is one running maximum over
 the positions that set it. The pieces are then merged pair by pair, lowest
-rank first, and the merged ids are cached per piece.
+rank first. All new pieces of a batch merge side by side, one pair each per
+round, and the merged ids are cached by two 64-bit hashes of the piece.
 """
 
 from __future__ import annotations
 
 import base64
-import heapq
-from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -23,11 +22,9 @@ from pyspark.sql import functions as F
 
 from fieldpulse.llm.textarrays import CHUNK_CHARS, MARK, OTHER, SPACE, char_classes, chunks, codepoints, offsets, slice_hashes
 
-#: Pieces whose ids a worker remembers before it starts afresh.
-CACHE_PIECES = 300_000
-#: Bytes up to which a piece is merged without a heap.
-SHORT_PIECE = 60
-SLOT_BITS = 20
+#: The cache has two to this power slots, one piece each, and starts afresh when so many ids are held.
+SLOT_BITS, CACHED_IDS = 21, 8_000_000
+_NEVER = 1 << 30
 
 
 def piece_starts(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -71,77 +68,33 @@ def piece_starts(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.flatnonzero(head)
 
 
-class _Pieces(dict):
-    """Piece to its number; a new piece is merged when first asked for."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        super().__init__()
-        self.ranks, self.ids, self.begin = ranks, array("i"), array("q", [0])
-
-    def __missing__(self, piece: str) -> int:
-        self.ids.extend(merged(piece.encode("utf-8", "surrogatepass"), self.ranks))
-        self.begin.append(len(self.ids))
-        self[piece] = number = len(self.begin) - 2
-        return number
-
-
-def merged(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of one piece: neighbours with the lowest rank merge first, the leftmost of equals."""
-    if piece in ranks:
-        return [ranks[piece]]
-    n = len(piece)
-    if n <= SHORT_PIECE:
-        return _merged_short(piece, ranks)
-    after, before, alive = list(range(1, n + 2)), list(range(-1, n)), [True] * n
-    heap = [(ranks[pair], i, i + 2) for i in range(n - 1) if (pair := piece[i : i + 2]) in ranks]
-    heapq.heapify(heap)
-    while heap:
-        _, i, end = heapq.heappop(heap)
-        right = after[i]
-        if not alive[i] or right >= n or after[right] != end:
-            continue
-        alive[right] = False
-        after[i], before[end] = end, i
-        for a, b in ((before[i], end), (i, after[end] if end < n else -1)):
-            if a >= 0 and b > 0 and (rank := ranks.get(piece[a:b])) is not None:
-                heapq.heappush(heap, (rank, a, b))
-    return [ranks[piece[i : after[i]]] for i in range(n) if alive[i]]
-
-
-def _merged_short(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """As ``merged``, looking through all pairs each time: faster than a heap while there are few."""
-    never = len(ranks) + 1
-    parts = [piece[i : i + 1] for i in range(len(piece))]
-    pairs = [ranks.get(piece[i : i + 2], never) for i in range(len(piece) - 1)]
-    while pairs and (lowest := min(pairs)) < never:
-        i = pairs.index(lowest)
-        parts[i] += parts.pop(i + 1)
-        del pairs[i]
-        if i:
-            pairs[i - 1] = ranks.get(parts[i - 1] + parts[i], never)
-        if i < len(pairs):
-            pairs[i] = ranks.get(parts[i] + parts[i + 1], never)
-    return [ranks[part] for part in parts]
-
-
 class ByteBpe:
     """An encoder and decoder for one rank file (lines of base64 bytes and rank)."""
 
     def __init__(self, rank_file: bytes):
         self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_file.splitlines()) if a}
-        self._forget()
         tokens = [b""] * (max(self.ranks.values(), default=-1) + 1)
         for token, rank in self.ranks.items():
             tokens[rank] = token
         self.lengths = np.array([len(t) for t in tokens], dtype=np.int64)
         self.begin = offsets(self.lengths)
         self.bytes = np.frombuffer(b"".join(tokens), dtype=np.uint8)
+        self.of_byte = np.array([self.ranks.get(bytes([b]), 0) for b in range(256)], dtype=np.int64)
+        # Every way to build a token from two others, sorted by the two.
+        built = sorted(
+            (self.ranks[a] << 32 | self.ranks[b], rank)
+            for token, rank in self.ranks.items()
+            for i in range(1, len(token))
+            if (a := token[:i]) in self.ranks and (b := token[i:]) in self.ranks
+        )
+        self.pairs, self.built = np.array([*built, (1 << 62, _NEVER)], dtype=np.int64).T.copy()
+        self._forget()
 
     def _forget(self) -> None:
-        self.pieces = _Pieces(self.ranks)
-        self.slot_keys = np.zeros(1 << SLOT_BITS, dtype=np.uint64)
-        self.slot_lengths = np.zeros(1 << SLOT_BITS, dtype=np.int32)
-        self.slot_numbers = np.zeros(1 << SLOT_BITS, dtype=np.int64)
+        slots = 1 << SLOT_BITS
+        self.keys, self.checks = np.zeros(slots, dtype=np.uint64), np.zeros(slots, dtype=np.uint64)
+        self.place, self.count = np.zeros(slots, dtype=np.int32), np.zeros(slots, dtype=np.int32)
+        self.ids, self.held = np.zeros(1 << 16, dtype=np.int32), 0
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets at which texts begin in it."""
@@ -155,7 +108,7 @@ class ByteBpe:
             own, n = self._encode(parts[lo:hi])
             ids.append(own)
             counts.append(n)
-            if len(self.pieces) > CACHE_PIECES:
+            if self.held > CACHED_IDS:
                 self._forget()
         sizes = np.zeros(len(texts), dtype=np.int64)
         np.add.at(sizes, np.array(owner, dtype=np.int64), np.concatenate(counts))
@@ -172,25 +125,60 @@ class ByteBpe:
         if not len(codes):
             return np.zeros(0, dtype=np.int32), np.zeros(len(texts), dtype=np.int64)
         heads = piece_starts(codes, starts)
-        numbers = self._numbers("".join(texts), codes, heads)
-        begin = np.array(self.pieces.begin, dtype=np.int64)
-        ids, ends = _gathered(np.array(self.pieces.ids, dtype=np.int32), begin[numbers], begin[numbers + 1] - begin[numbers])
-        return ids, np.diff(ends[np.searchsorted(heads, starts)])
-
-    def _numbers(self, text: str, codes: np.ndarray, heads: np.ndarray) -> np.ndarray:
-        """The number of every piece: from the slot of its hash where this
-        piece was the last to use the slot, else from the dictionary."""
         ends = np.append(heads[1:], len(codes))
-        length = ends - heads
-        keys = slice_hashes(codes, heads, ends)
+        keys, checks = slice_hashes(codes, heads, ends), slice_hashes(codes.astype(np.uint64) ** np.uint64(2), heads, ends)
         slots = (keys >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-        numbers = self.slot_numbers[slots]
-        # The length is part of the comparison; long pieces are always looked up.
-        miss = np.flatnonzero((self.slot_keys[slots] != keys) | (self.slot_lengths[slots] != length) | (length > SHORT_PIECE))
-        slices = map(text.__getitem__, map(slice, heads[miss].tolist(), ends[miss].tolist()))
-        numbers[miss] = np.fromiter(map(self.pieces.__getitem__, slices), dtype=np.int64, count=len(miss))
-        self.slot_keys[slots[miss]], self.slot_lengths[slots[miss]], self.slot_numbers[slots[miss]] = keys[miss], length[miss], numbers[miss]
-        return numbers
+        place, count = self.place[slots], self.count[slots]
+        miss = np.flatnonzero((self.keys[slots] != keys) | (self.checks[slots] != checks) | (count == 0))
+        if len(miss):
+            _, first, same = np.unique(keys[miss], return_index=True, return_inverse=True)
+            new = miss[first]
+            data = np.frombuffer("".join(texts).encode("utf-8", "surrogatepass"), dtype=np.uint8)
+            width = offsets(1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF).astype(np.int64))
+            ids, counts = self._merged(*_gathered(data, width[heads[new]], width[ends[new]] - width[heads[new]]))
+            places = self.held + offsets(counts)[:-1]
+            if self.held + len(ids) > len(self.ids):
+                self.ids = np.concatenate([self.ids, np.zeros(len(self.ids) + len(ids), dtype=np.int32)])
+            self.ids[self.held : self.held + len(ids)] = ids
+            self.held += len(ids)
+            self.keys[slots[new]], self.checks[slots[new]], self.place[slots[new]], self.count[slots[new]] = keys[new], checks[new], places, counts
+            place[miss], count[miss] = places[same], counts[same]
+        ids, total = _gathered(self.ids, place, count)
+        return ids, np.diff(total[np.searchsorted(heads, starts)])
+
+    def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The token that each pair merges into, which is also its rank."""
+        pair = left << 32 | right
+        found = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[found] == pair, self.built[found], _NEVER)
+
+    def _merged(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of pieces given as bytes, and their number per piece. In
+        every round each piece merges its pair of lowest rank, the leftmost of equals."""
+        tokens, owner = self.of_byte[data], np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        rank = np.full(len(tokens), _NEVER, dtype=np.int64)
+        inner = np.flatnonzero(owner[1:] == owner[:-1])
+        rank[inner] = self._ranks_of(tokens[inner], tokens[inner + 1])
+        done = []
+        while len(tokens):
+            heads = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+            lowest = np.minimum.reduceat(rank << 32 | np.arange(len(rank)), heads)
+            going = lowest >> 32 < _NEVER
+            at = lowest[going] & 0xFFFFFFFF
+            tokens[at] = rank[at]
+            stay = np.repeat(going, np.diff(np.append(heads, len(tokens))))
+            done.append((owner[~stay], tokens[~stay]))
+            stay[at + 1] = False
+            at = (np.cumsum(stay) - 1)[at]
+            tokens, owner, rank = tokens[stay], owner[stay], rank[stay]
+            for left in (at, at[at > 0] - 1):
+                inner = left + 1 < len(tokens)
+                inner[inner] = owner[left[inner]] == owner[left[inner] + 1]
+                near = left[inner]
+                rank[left[~inner]] = _NEVER
+                rank[near] = self._ranks_of(tokens[near], tokens[near + 1])
+        owner, tokens = (np.concatenate(x) for x in zip(*done))
+        return tokens[np.argsort(owner, kind="stable")].astype(np.int32), np.bincount(owner, minlength=len(bounds) - 1)
 
     def token_offsets(self, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The byte of its text at which every token begins."""
@@ -231,9 +219,22 @@ def coder(rank_file: bytes) -> ByteBpe:
 _ENCODED = pa.struct([("ids", pa.list_(pa.int32())), ("offsets", pa.list_(pa.int32()))])
 
 
+def ids_column(text: Column, rank_file: bytes) -> Column:
+    """The token ids of a text column; null counts as empty."""
+
+    @F.arrow_udf("array<int>")
+    def encoded(texts: pa.Array) -> pa.Array:
+        out = [pa.array([], pa.list_(pa.int32()))]
+        for _, _, ids, starts in coder(rank_file).batches(texts.to_pylist()):
+            out.append(pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids)))
+        return pa.concat_arrays(out)
+
+    return encoded(text)
+
+
 def encode_column(text: Column, rank_file: bytes) -> Column:
-    """Token ids and byte offsets of a text column, as a struct of two arrays
-    (``ids``, ``offsets``) of equal length; null counts as empty."""
+    """As ``ids_column``, with the byte at which every token begins: a struct
+    of two arrays (``ids``, ``offsets``) of equal length."""
 
     @F.arrow_udf("struct<ids:array<int>,offsets:array<int>>")
     def encoded(texts: pa.Array) -> pa.Array:

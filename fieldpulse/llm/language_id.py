@@ -53,7 +53,7 @@ def codewords(languages: int) -> np.ndarray:
     to five languages, else the best separated of several random codes."""
     if languages <= 5:
         splits = range(1, 1 << max(0, languages - 1))
-        return np.array([[1 if s >> i & 1 else -1 for s in splits] for i in range(languages)]).reshape(languages, -1)
+        return np.array([[1 if s >> i & 1 else -1 for s in splits] for i in range(languages)], dtype=int).reshape(languages, len(splits))
     random = np.random.default_rng(0)
     bits = int(10 * np.log2(languages)) + 1
     best = lambda code: -((code @ code.T) - 2 * bits * np.eye(languages)).max()

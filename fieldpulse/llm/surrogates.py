@@ -23,7 +23,7 @@ from fieldpulse.llm.storage import stored
 MALE_TITLES = ("Mr", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "Signor", "Господин")
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Signora", "Госпожа")
 
-_TITLED = rf"(?<=\b(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.?\s)\p{{Lu}}[\p{{Ll}}'-]+(?:\s\p{{Lu}}[\p{{Ll}}'-]+)?"
+_TITLED = rf"(?=\p{{Lu}})(?<=\b(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.?\s)\p{{Lu}}[\p{{Ll}}'-]+(?:\s\p{{Lu}}[\p{{Ll}}'-]+)?"
 
 #: Kinds of entities with their patterns, in order of precedence.
 KINDS = {
@@ -36,7 +36,8 @@ KINDS = {
     "social": r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b",
     "name": _TITLED,
 }
-PATTERN = "|".join(f"(?:{p})" for p in KINDS.values())
+#: Entities begin where a word does, so most positions are passed over after one look behind.
+PATTERN = r"(?<![\p{L}\p{N}])(?=[\p{L}\p{N}._%+-])(?:" + "|".join(f"(?:{p})" for p in KINDS.values()) + ")"
 
 #: Alphabets from which a character's substitute is taken, by the characters that they replace.
 ALPHABETS = (
@@ -119,9 +120,9 @@ def surrogate(entity: Column, title: Column, attempt: Column, key: str) -> Colum
     )
 
 
-def _found(text: Column) -> tuple[Column, Column]:
-    """The entities of a text, and the pieces of text around them."""
-    return F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0)), F.split(text, PATTERN, -1)
+def _found(text: Column) -> Column:
+    """The entities of a text."""
+    return F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0))
 
 
 def _title(before: Column) -> Column:
@@ -134,7 +135,7 @@ def conflicts(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     distinct from all others and from all real entities: ``entity`` (in lower
     case) and ``attempt``."""
     entities = (
-        docs.select(F.explode(_found(F.col(text))[0]).alias("entity")).filter(kind_of(F.col("entity")) != "name")
+        docs.select(F.explode(_found(F.col(text))).alias("entity")).filter(kind_of(F.col("entity")) != "name")
         .groupBy(F.lower("entity").alias("entity")).agg(F.lit(0).alias("attempt"))
     )
     entities = stored(entities, "entities")
@@ -159,13 +160,13 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     later = stored(conflicts(docs, key, text), "later-attempts")
     digest = F.sha2(F.col(text).cast("binary"), 256)
     affected = (
-        docs.select(digest.alias("_text"), F.explode(F.transform(_found(F.col(text))[0], F.lower)).alias("entity")).join(later, "entity")
+        docs.select(digest.alias("_text"), F.explode(F.transform(_found(F.col(text)), F.lower)).alias("entity")).join(later, "entity")
         .groupBy("_text").agg(F.map_from_entries(F.collect_set(F.struct("entity", "attempt"))).alias("_later"))
     )
     affected = stored(affected, "texts-with-later-attempts")
-    found, around = _found(F.col(text))
     rows = docs.withColumn("_digest", digest).join(affected, F.col("_digest") == F.col("_text"), "left")
-    rows = rows.withColumn("_found", found).withColumn("_around", around)
+    rows = rows.withColumn("_found", _found(F.col(text)))
+    rows = rows.withColumn("_around", F.when(F.size("_found") > 0, F.split(F.col(text), PATTERN, -1)))
     attempt = lambda entity: F.coalesce(F.try_element_at("_later", F.lower(entity)), F.lit(0))
     replaced = F.transform("_found", lambda entity, i: F.concat(surrogate(entity, _title(F.get("_around", i)), attempt(entity), key), F.get("_around", i + 1)))
     return rows.withColumn(text, F.when(F.size("_found") > 0, F.concat(F.get("_around", F.lit(0)), F.array_join(replaced, ""))).otherwise(F.col(text))).withColumn(
