@@ -25,9 +25,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def stripped(c) -> Column:
+    """Text without white space (blanks, tabs, line ends) around it."""
+    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+
+
 def lenient_number(c) -> Column:
     """Text to double: surrounding blanks ignored, anything else null."""
-    text = F.trim(_col(c).cast("string"))
+    text = stripped(_col(c).cast("string"))
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
@@ -41,7 +46,7 @@ def parse_text_timestamp(c, strict: bool = False) -> Column:
     ``try_make_timestamp_ntz``, so the wall-clock value never passes through
     the session time zone and impossible dates (30 February) become null.
     """
-    text = F.trim(_col(c).cast("string"))
+    text = stripped(_col(c).cast("string"))
 
     def part(pattern, i):
         return F.regexp_extract(text, pattern, i).try_cast("int")

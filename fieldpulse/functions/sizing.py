@@ -1,16 +1,13 @@
 """Size-checked broadcast.
 
 A broadcast join copies one side to every executor, which is only safe when
-that side is known to be small. ``broadcast_if_small`` proves the bound by
-counting at most ``max_rows + 1`` rows of the (already projected) side, which
-stops reading as soon as the bound is exceeded, and otherwise leaves the join
-to the planner's shuffle join, which scales without limit.
+that side is known to be small. ``broadcast_if_small`` counts the rows of the
+(already projected) side and otherwise leaves the join to the planner's
+shuffle join, which scales without limit. The count reads no columns and is
+summed where the rows are; it is taken anew for every query, so a table that
+was rewritten is judged by its present rows.
 
-``broadcast_all_if_small`` checks several sides in one Spark job, so a query
-with three dimension tables pays for one job, not three. A side read from
-files is checked once per session for the same plan over the same files:
-written table files are never changed in place, so the same file list holds
-the same rows. A side with no files (local data) is always counted.
+``broadcast_all_if_small`` counts several sides in one Spark job.
 """
 
 from __future__ import annotations
@@ -27,42 +24,13 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def small_sides(*sides: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> list[bool]:
-    """For each side, whether it has at most ``max_rows`` rows (one job).
-
-    Each side is cut to ``max_rows + 1`` rows before counting, so a large
-    side is read only until the bound is exceeded.
-    """
+    """For each side, whether it has at most ``max_rows`` rows (one job)."""
     if not sides:
         return []
-    keys = [_proof_key(side, max_rows) for side in sides]
-    known = {i: _PROVEN[k] for i, k in enumerate(keys) if k is not None and k in _PROVEN}
-    todo = [i for i in range(len(sides)) if i not in known]
-    if todo:
-        tagged = [sides[i].limit(max_rows + 1).select(F.lit(i).alias("side")) for i in todo]
-        counts = {
-            r["side"]: r["n"]
-            for r in reduce(DataFrame.unionAll, tagged).groupBy("side").agg(F.count(F.lit(1)).alias("n")).collect()
-        }
-        for i in todo:
-            known[i] = counts.get(i, 0) <= max_rows
-            if keys[i] is not None:
-                _PROVEN[keys[i]] = known[i]
-    return [known[i] for i in range(len(sides))]
-
-
-# Size proofs already made in this process: (plan hash, input files, bound) -> small.
-_PROVEN: dict = {}
-
-
-def _proof_key(side: DataFrame, max_rows: int):
-    """Identity of a file-backed side's rows, or None if it reads no files."""
-    try:
-        files = tuple(sorted(side.inputFiles()))
-    except Exception:
-        return None
-    if not files:
-        return None
-    return (side.semanticHash(), files, max_rows)
+    tagged = [side.select(F.lit(i).alias("side")) for i, side in enumerate(sides)]
+    rows = reduce(DataFrame.unionAll, tagged).groupBy("side").agg(F.count(F.lit(1)).alias("n")).collect()
+    counts = {r["side"]: r["n"] for r in rows}
+    return [counts.get(i, 0) <= max_rows for i in range(len(sides))]
 
 
 def broadcast_all_if_small(*sides: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> list[DataFrame]:

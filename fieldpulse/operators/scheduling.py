@@ -38,8 +38,8 @@ def planned_jobs(planning: DataFrame) -> DataFrame:
 
 def district_due_jobs(planning: DataFrame, district: str, due) -> DataFrame:
     """Planning rows of one district with one exact due timestamp (to the second)."""
-    if isinstance(due, str):
-        due = _dt.datetime.fromisoformat(due)
+    # Passed as text, so the wall-clock time does not depend on the driver's time zone.
+    due = due if isinstance(due, str) else due.isoformat(sep=" ")
     return planning.where(
         (F.col("district") == F.lit(district)) & (F.col("duedate") == F.lit(due).cast("timestamp_ntz"))
     )

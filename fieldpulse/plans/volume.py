@@ -110,4 +110,7 @@ def order_volume_forecast(spark: SparkSession, folder: str, n: int = 5, horizon:
     # The last week is read before the forecast is built; the checkpointed
     # day counts keep the orders from being scanned twice.
     day = checkpointed(vol.daily_order_counts(orders_with_job_code(spark, folder)))
-    return fc.weekly_forecast(vol.roll_up(day, "week"), n=n, horizon=horizon)
+    # A week whose Sunday the orders do not reach is unfinished and is forecast too.
+    last_day = day.agg(F.max("period")).first()[0]
+    weeks = vol.roll_up(day, "week").filter(F.date_add("period", 6) <= F.lit(last_day))
+    return fc.weekly_forecast(weeks, n=n, horizon=horizon)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldpulse.functions.columns import parse_text_timestamp
+from fieldpulse.functions.columns import parse_text_timestamp, stripped
 from fieldpulse.schemas import ACTUALS_RAW, HOLIDAY, PLANNING_RAW, ZIP_BOUNDARY
 
 
@@ -39,7 +39,7 @@ def _read_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataF
             if isinstance(field.dataType, T.StringType):
                 cols.append(value.cast("string").alias(field.name))
             else:
-                cols.append(F.trim(value.cast("string")).try_cast(field.dataType).alias(field.name))
+                cols.append(stripped(value.cast("string")).try_cast(field.dataType).alias(field.name))
         return raw.select(*cols)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
@@ -83,7 +83,7 @@ def read_holidays(spark: SparkSession, path: str) -> DataFrame:
     if path.lower().endswith(".csv"):
         raw = spark.read.option("header", True).csv(path)
         return raw.select(
-            F.to_date(F.trim("holiday_date")).alias("holiday_date"),
+            F.to_date(stripped("holiday_date")).alias("holiday_date"),
             F.col("holiday_name").cast("string"),
         )
     return spark.read.schema(HOLIDAY).parquet(path)

@@ -32,7 +32,6 @@ def start_daily_utilization_stream(
     target: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    dedupe_horizon: str | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """``tables`` supplies the five static tables; its ``order_state`` is ignored."""
@@ -40,7 +39,7 @@ def start_daily_utilization_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     states = reader.parquet(source)
-    states = drop_replayed_states(states, dedupe_horizon)
+    states = drop_replayed_states(states)
     fact = work_order_fact(tables.replace(order_state=states))
     slices = day_slices(fact).where(F.col("logon_id").isNotNull())
     sums = slices.groupBy("logon_id", "date").agg(

@@ -1,29 +1,15 @@
 """Dropping replayed copies of order-state records in a stream.
 
 Replays are exact copies of a record, so deduplication is by
-``order_state_id``. Without a horizon every id seen is remembered, which is
-exact whatever the arrival order. With a horizon (for example ``"7 days"``)
-only ids within that distance of the load-time watermark are remembered, so
-the state stays bounded for streams that arrive in load order.
+``order_state_id``. Every id seen is remembered, which is exact whatever the
+arrival order.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-_EVENT_TIME = "_load_time"
 
-
-def drop_replayed_states(records: DataFrame, horizon: str | None = None) -> DataFrame:
+def drop_replayed_states(records: DataFrame) -> DataFrame:
     """``records`` with each ``order_state_id`` once."""
-    if not horizon:
-        return records.dropDuplicates(["order_state_id"])
-    # A watermark needs a zoned timestamp; the wall-clock load time is read
-    # in the session time zone for it.
-    return (
-        records.withColumn(_EVENT_TIME, F.col("timestamp").cast("timestamp"))
-        .withWatermark(_EVENT_TIME, horizon)
-        .dropDuplicatesWithinWatermark(["order_state_id"])
-        .drop(_EVENT_TIME)
-    )
+    return records.dropDuplicates(["order_state_id"])

@@ -1,11 +1,8 @@
 """Append arriving order-state records to a table, dropping replayed copies.
 
 Replays are exact copies of a record, so deduplication is by
-``order_state_id``. By default the job remembers every id it has seen
-(exact whatever the arrival order; the state store holds one key per
-record). With ``dedupe_horizon`` (for example ``"7 days"``) it only
-remembers ids within that distance of the load-time watermark, which bounds
-the state for streams that arrive in load order.
+``order_state_id``. The job remembers every id it has seen, exact whatever
+the arrival order; the state store holds one key per record.
 """
 
 from __future__ import annotations
@@ -23,7 +20,6 @@ def start_order_state_ingest(
     target: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    dedupe_horizon: str | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingest stream from Parquet files arriving in ``source``."""
@@ -31,7 +27,7 @@ def start_order_state_ingest(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     records = reader.parquet(source)
-    unique = drop_replayed_states(records, dedupe_horizon)
+    unique = drop_replayed_states(records)
     writer = (
         unique.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)

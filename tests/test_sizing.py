@@ -1,5 +1,4 @@
-"""Size-checked broadcast: bounds are proven by counting, reused only for
-the same plan over the same files, and re-proven when a table is rewritten.
+"""Size-checked broadcast: sides are counted anew for every query.
 Also the shared checkpoint folder: local sessions get one, cluster sessions
 must name one."""
 
@@ -16,17 +15,12 @@ def test_bound_is_proven_and_reproven_after_a_rewrite(spark):
     spark.range(3).write.parquet(path)
     side = spark.read.parquet(path)
     assert sizing.small_sides(side, max_rows=5) == [True]
-    # Same plan, same files: the proof is reused.
-    assert sizing._proof_key(spark.read.parquet(path), 5) in sizing._PROVEN
-    assert sizing.small_sides(spark.read.parquet(path), max_rows=5) == [True]
-    # The table is rewritten with more rows: new files, so a new count.
     spark.range(10).write.mode("overwrite").parquet(path)
     assert sizing.small_sides(spark.read.parquet(path), max_rows=5) == [False]
 
 
 def test_local_data_is_always_counted(spark):
     small = spark.range(2)
-    assert sizing._proof_key(small, 5) is None
     assert sizing.small_sides(small, spark.range(50), max_rows=5) == [True, False]
     marked = sizing.broadcast_all_if_small(small, spark.range(50), max_rows=5)
     assert len(marked) == 2

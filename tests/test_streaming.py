@@ -60,17 +60,6 @@ def test_ingest_keeps_each_record_once_across_a_restart(spark):
     assert _rows(got) == _rows(states)
 
 
-def test_ingest_with_a_dedupe_horizon_drops_copies_within_it(spark):
-    states, first, second = _replayed_states(spark)
-    # The copies arrive within seven days of their originals' load time.
-    target = _run_in_two_steps(
-        lambda src, tgt, ck: start_order_state_ingest(spark, src, tgt, ck, dedupe_horizon="7 days"),
-        first, second,
-    )
-    got = spark.read.schema(ORDER_STATE).parquet(target)
-    assert _rows(got) == _rows(states)
-
-
 def test_daily_utilization_stream_equals_the_batch_answer(spark):
     tables = seven_order_tables(spark)
     states, first, second = _replayed_states(spark)
