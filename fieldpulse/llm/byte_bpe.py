@@ -13,17 +13,21 @@ round, and the merged ids are cached by two 64-bit hashes of the piece.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from fieldpulse.llm.textarrays import CHUNK_CHARS, MARK, OTHER, SPACE, char_classes, chunks, codepoints, offsets, slice_hashes
+from fieldpulse.llm.textarrays import MARK, OTHER, SPACE, char_classes, chunks, codepoints, offsets, slice_hashes
 
 #: The cache has two to this power slots, one piece each, and starts afresh when so many ids are held.
 SLOT_BITS, CACHED_IDS = 21, 8_000_000
+#: Characters that are encoded together; the working arrays take about a hundred bytes for each.
+PART_CHARS = 1 << 18
 _NEVER = 1 << 30
 
 
@@ -104,7 +108,7 @@ class ByteBpe:
                 parts.append(part)
                 owner.append(i)
         ids, counts = [np.zeros(0, dtype=np.int32)], [np.zeros(0, dtype=np.int64)]
-        for lo, hi in chunks(parts):
+        for lo, hi in chunks(parts, PART_CHARS):
             own, n = self._encode(parts[lo:hi])
             ids.append(own)
             counts.append(n)
@@ -115,9 +119,9 @@ class ByteBpe:
         return np.concatenate(ids), offsets(sizes)
 
     def batches(self, texts: list[str | None]):
-        """Range of texts, ids and offsets, for a few million characters at a time; null counts as empty."""
+        """Range of texts, ids and offsets, for a part of the texts at a time; null counts as empty."""
         texts = [t or "" for t in texts]
-        for lo, hi in chunks(texts, 2 * CHUNK_CHARS):
+        for lo, hi in chunks(texts, 2 * PART_CHARS):
             yield lo, hi, *self.encode(texts[lo:hi])
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -197,14 +201,18 @@ def _gathered(values: np.ndarray, begin: np.ndarray, length: np.ndarray) -> tupl
     return values[np.repeat(begin - ends[:-1], length) + np.arange(ends[-1])], ends
 
 
+def _binary(data: np.ndarray, begins: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(), len(begins) - 1, [None, pa.py_buffer(begins.astype(np.int32)), pa.py_buffer(data)])
+
+
 def _cut(text: str):
     """A very long text in parts, cut before a single blank between a letter
     and a further character, where a piece begins whatever surrounds it."""
-    begin, at = 0, CHUNK_CHARS
+    begin, at = 0, PART_CHARS
     while (at := text.find(" ", at)) > 0:
         if text[at - 1].isalpha() and at + 1 < len(text) and not text[at + 1].isspace():
             yield text[begin:at]
-            begin, at = at, at + CHUNK_CHARS
+            begin, at = at, at + PART_CHARS
         else:
             at += 1
     yield text[begin:]
@@ -216,39 +224,6 @@ def coder(rank_file: bytes) -> ByteBpe:
     return ByteBpe(rank_file)
 
 
-_ENCODED = pa.struct([("ids", pa.list_(pa.int32())), ("offsets", pa.list_(pa.int32()))])
-
-
-def ids_column(text: Column, rank_file: bytes) -> Column:
-    """The token ids of a text column; null counts as empty."""
-
-    @F.arrow_udf("array<int>")
-    def encoded(texts: pa.Array) -> pa.Array:
-        out = [pa.array([], pa.list_(pa.int32()))]
-        for _, _, ids, starts in coder(rank_file).batches(texts.to_pylist()):
-            out.append(pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids)))
-        return pa.concat_arrays(out)
-
-    return encoded(text)
-
-
-def encode_column(text: Column, rank_file: bytes) -> Column:
-    """As ``ids_column``, with the byte at which every token begins: a struct
-    of two arrays (``ids``, ``offsets``) of equal length."""
-
-    @F.arrow_udf("struct<ids:array<int>,offsets:array<int>>")
-    def encoded(texts: pa.Array) -> pa.Array:
-        bpe = coder(rank_file)
-        out = [pa.array([], _ENCODED)]
-        for _, _, ids, starts in bpe.batches(texts.to_pylist()):
-            places = pa.array(starts, pa.int32())
-            lists = [pa.ListArray.from_arrays(places, x) for x in (pa.array(ids), pa.array(bpe.token_offsets(ids, starts)))]
-            out.append(pa.StructArray.from_arrays(lists, ["ids", "offsets"]).cast(_ENCODED))
-        return pa.concat_arrays(out)
-
-    return encoded(text)
-
-
 def decode_column(ids: Column, rank_file: bytes) -> Column:
     """The bytes that an array of token ids stands for; null counts as empty."""
 
@@ -259,8 +234,7 @@ def decode_column(ids: Column, rank_file: bytes) -> Column:
             some = lists.slice(begin, 256).fill_null([])
             starts = some.offsets.to_numpy().astype(np.int64)
             data, places = coder(rank_file).decode(some.values.to_numpy()[starts[0] : starts[-1]], starts - starts[0])
-            buffers = [None, pa.py_buffer(places.astype(np.int32)), pa.py_buffer(data)]
-            out.append(pa.Array.from_buffers(pa.binary(), len(some), buffers))
+            out.append(_binary(data, places))
         return pa.concat_arrays(out)
 
     return decoded(ids)
@@ -272,10 +246,26 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
-def encode_documents(docs: DataFrame, rank_file: bytes, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` with ``ids`` and ``offsets`` in place of columns of these names."""
-    return (
-        docs.withColumn("ids", encode_column(F.col(text), rank_file))
-        .withColumn("offsets", F.col("ids.offsets"))
-        .withColumn("ids", F.col("ids.ids"))
-    )
+def encode_documents(docs: DataFrame, rank_file: bytes, text: str = "text", decoded: bool = False) -> DataFrame:
+    """The rows of ``docs`` with their token ids (``ids``) and the byte of the
+    text at which each token begins (``offsets``), in place of columns of
+    these names. With ``decoded``, also the bytes that the ids decode to.
+
+    Null texts count as empty. Rows leave in small batches, so memory does not
+    grow with the number of rows that arrive together.
+    """
+    added = [("ids", "array<int>"), ("offsets", "array<int>"), ("decoded", "binary")][: 3 if decoded else 2]
+    kept = docs.select(*(c for c in docs.columns if c == text or c not in dict(added)))
+    place = kept.columns.index(text)
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = coder(rank_file)
+        for batch in batches:
+            for lo, hi, ids, starts in bpe.batches(batch.column(place).to_pylist()):
+                begins = pa.array(starts, pa.int32())
+                new = [pa.ListArray.from_arrays(begins, pa.array(x, pa.int32())) for x in (ids, bpe.token_offsets(ids, starts))]
+                if decoded:
+                    new.append(_binary(*bpe.decode(ids, starts)))
+                yield pa.RecordBatch.from_arrays([*batch.slice(lo, hi - lo).columns, *new], [*batch.schema.names, *dict(added)])
+
+    return kept.mapInArrow(encoded, T.StructType([*kept.schema.fields, *(T.StructField(name, T.DataType.fromDDL(kind)) for name, kind in added)]))

@@ -37,9 +37,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     """Per row the number of tokens and digests of the ids and of the decoded bytes."""
-    ids = docs.select("doc_id", byte_bpe.ids_column(F.col("text"), vocabulary).alias("ids"))
-    decoded = ids.withColumn("decoded", byte_bpe.decode_column(F.col("ids"), vocabulary))
-    return decoded.select(
+    return byte_bpe.encode_documents(docs.select("doc_id", "text"), vocabulary, decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),

@@ -54,6 +54,9 @@ def test_encoded_columns(docs, ranks, library):
         assert bytes(row["back"]).decode() == (row["text"] or "")
         assert [bytes(row["back"])[a:b] for a, b in zip(row["offsets"], row["offsets"][1:])] == [library.decode_single_token_bytes(i) for i in row["ids"][:-1]]
     assert byte_bpe.encode_documents(docs.limit(0), ranks).count() == 0
+    both = byte_bpe.encode_documents(docs, ranks, decoded=True)
+    assert both.columns == ["doc_id", "text", "ids", "offsets", "decoded"]
+    assert all(bytes(row["decoded"]).decode() == (row["text"] or "") for row in both.collect())
 
 
 def test_best_fit_takes_the_fullest_row_that_has_room():
