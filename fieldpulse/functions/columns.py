@@ -88,9 +88,8 @@ def round_half_even(c, digits: int) -> Column:
     return F.rint(_col(c) * F.lit(scale)) / F.lit(scale)
 
 
-# Values below this magnitude are summed as exact decimals by
-# ``order_free_mean``; with 26 integer digits the decimal sum cannot
-# overflow below a trillion values.
+# Magnitude below which a value fits ``decimal(38, 12)`` so well that sums of
+# up to a trillion of them cannot overflow.
 _EXACT_SUM_LIMIT = 1e14
 
 
@@ -99,15 +98,16 @@ def order_free_mean(c) -> Column:
 
     A double sum depends on the order in which rows and partial sums arrive,
     which changes with partitioning; at a rounding tie that moves a rounded
-    mean by one unit in the last place. Here the values are summed as exact
-    ``decimal(38, 12)`` numbers, the sum is turned back into a double and
-    divided by the count. A group holding a value of magnitude 1e14 or more
-    (or NaN) uses the plain double mean instead.
+    mean by one unit in the last place. Here values are summed as exact
+    ``decimal(38, 12)`` numbers. Values too large for that (or NaN) have a
+    double sum of their own, which is added to it, so they never change how
+    the others are summed.
     """
     x = _col(c)
     fits = F.abs(x) < F.lit(_EXACT_SUM_LIMIT)
-    exact = F.try_divide(F.sum(F.when(fits, x).cast("decimal(38,12)")).cast("double"), F.count(x))
-    return F.when(F.count_if(x.isNotNull() & ~fits) == 0, exact).otherwise(F.avg(x))
+    exact = F.sum(F.when(fits, x).cast("decimal(38,12)")).cast("double")
+    large = F.sum(F.when(~fits, x))
+    return F.try_divide(F.coalesce(exact, F.lit(0.0)) + F.coalesce(large, F.lit(0.0)), F.count(x))
 
 
 def ratio_or_zero(numerator, denominator) -> Column:

@@ -44,14 +44,14 @@ def daily_elapsed_utilization(fact: DataFrame, shift_minutes: int = SHIFT_MINUTE
     ).withColumn("utilization_rate_pct", F.col("utilization_rate") * F.lit(100.0))
 
 
-def sector_daily_utilization(fact_left: DataFrame, shift_minutes: int = SHIFT_MINUTES) -> DataFrame:
+def sector_daily_utilization(fact: DataFrame, shift_minutes: int = SHIFT_MINUTES) -> DataFrame:
     """Per technician, date and sector (E or G): clamped elapsed minutes,
     job slices and rate.
 
     The sector is the upper-cased first character of the job code name as
     stored, so a name with a leading blank belongs to no sector.
     """
-    rows = fact_left.where(F.col("logon_id").isNotNull()).withColumn(
+    rows = fact.where(F.col("logon_id").isNotNull()).withColumn(
         "sector", F.upper(first_chars("name", 1))
     ).where(F.col("sector").isin(*SECTORS))
     slices = day_slices(rows, clamp_negative_elapsed=True)

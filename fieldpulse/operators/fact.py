@@ -111,11 +111,15 @@ def work_order_fact_left(tables: WorkOrderTables) -> DataFrame:
         tables.resource.select("resource_id", "for_user"),
         tables.tech_user.select("user_id", "logon_id"),
     )
-    fact = (
-        orders.join(codes, orders.job_code == codes.job_code_id, "left")
-        .join(states, orders.order_id == states.for_order, "left")
-        .join(assignments, F.col("latest_assignment") == assignments.assignment_id, "left")
+    # States meet their technicians first, so the orders without a state never
+    # share one null assignment key in a shuffle.
+    staffed = (
+        states.join(assignments, states.latest_assignment == assignments.assignment_id, "left")
         .join(resources, F.col("for_resource") == resources.resource_id, "left")
         .join(users, F.col("for_user") == users.user_id, "left")
     )
+    fact = (
+        orders.join(codes, orders.job_code == codes.job_code_id, "left")
+        .join(staffed, orders.order_id == F.col("for_order"), "left")
+    )
     return fact.select(*FACT_COLUMNS)

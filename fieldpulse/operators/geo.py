@@ -4,17 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from fieldpulse.functions.sizing import broadcast_if_small
-
 
 def zip_utilization_geo(zip_util: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Inner equi-join on ``zip5``; a ZIP in two features gives two rows.
 
-    The boundary table is a fixed reference set; it is broadcast only when
-    its row count is proven small (the geometry text can be large, so the
-    bound is kept low), and shuffle-joined otherwise.
+    Geometry texts can be large whatever their number, so no side is forced:
+    the planner broadcasts one only below its threshold in bytes.
     """
-    shapes = broadcast_if_small(boundaries.select("zip5", "feature_id", "geometry_type", "geometry"), 50_000)
+    shapes = boundaries.select("zip5", "feature_id", "geometry_type", "geometry")
     return zip_util.join(shapes, "zip5", "inner").select(
         "zip5", "feature_id", "daily_util_pct", "total_worked", "total_jobs", "geometry_type", "geometry",
     )

@@ -277,7 +277,8 @@ def single_district_schedule(
             [], "callid string, earliest_startdate date, duedate date, scheduleddate date"
         )
     packed = _pack(rows, "__group", carry, n_days, crews, shift_seconds)
-    return packed.select(
+    # An unsolved set comes back whole, without days.
+    return packed.where(F.col("day_index").isNotNull()).select(
         "callid", "earliest_startdate", F.col("due_day").alias("duedate"),
         _date_of(workdays, "day_index").alias("scheduleddate"),
     )

@@ -1,138 +1,137 @@
 """Keep the work-order fact current batch by batch.
 
 Order-state records arrive in daily batches (the calendar date of their
-load ``timestamp``). Each batch is joined to the other five tables exactly
-as the fact is, and merged into the target by ``order_state_id``: a new id
-is inserted and a known id replaces its row.
+load ``timestamp``; records without one form a batch of their own, the
+oldest). Each batch is joined to the other five tables exactly as the fact
+is, and merged by ``order_state_id``: a new id is inserted and a known id
+replaces its row.
 
 Layout under ``target``:
 
-* ``table/batch_date=<d>/`` -- the fact rows whose latest batch is ``d``;
-* ``_committed/`` -- a JSON log of committed batch dates.
-
-A run applies every batch not yet in the log, oldest first. Applying a run
-of batches at once is equivalent to applying them one by one, because the
-merge is last-writer-wins in batch order, so one Spark job handles them all:
-it keeps, per id, the row of the latest batch, overwrites exactly the
-partitions of the applied batches (dynamic partition overwrite), removes
-replaced ids from older partitions, and only then records the batches as
-committed. A run that stops half-way leaves its batches uncommitted, and the
-next run rewrites the same partitions, so nothing is lost or doubled;
-re-applying a committed batch rewrites an identical partition.
+* ``rows/<run>/`` -- the fact rows of one run's batches, written once;
+* ``_committed/`` -- a JSON log: per committed batch its run and folder.
+
+Nothing that was written is changed later. A run writes its rows to a new
+folder and then adds its batches to the log, in one file. Readers see only
+folders in the log, so a run that stops half-way leaves no trace in the
+table and its batches stay pending. A committed batch is never applied again.
+The table is the row of the latest batch per id. When many runs have gathered,
+``compact`` writes that table as a new run; the folders that it replaces are no
+longer read and may be deleted.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from fieldpulse.operators.fact import FACT_COLUMNS, work_order_fact
 from fieldpulse.session import output_folder
 from fieldpulse.sources import read_work_order_tables
+from fieldpulse.sources.tables import WorkOrderTables
+
+MERGED_COLUMNS = ("order_state_id", *[c for c in FACT_COLUMNS if c != "order_state_id"])
 
+#: The batch of records without a load time.
+UNDATED = _dt.date(1900, 1, 1)
+#: Daily batches that one run applies; a first load of several years commits year by year.
+BATCHES_PER_RUN = 366
+#: Runs that are read together before they are compacted.
+MOST_RUNS = 30
 
-def _read_if_present(reader, path: str):
+
+def committed_batches(spark: SparkSession, target: str) -> dict[_dt.date, tuple[int, str]]:
+    """Per committed batch date, the run and folder that hold its rows now (one entry per calendar date)."""
     try:
-        return reader(path)
+        log = spark.read.schema("batch_date date, run bigint, folder string").json(f"{target}/_committed")
     except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-            return None
+        if "PATH_NOT_FOUND" in str(e):
+            return {}
         raise
+    latest = log.groupBy("batch_date").agg(F.max(F.struct("run", "folder")).alias("now"))
+    return {r["batch_date"]: (r["now"]["run"], r["now"]["folder"]) for r in latest.collect()}
 
 
-def committed_batches(spark: SparkSession, target: str) -> set:
-    log = _read_if_present(spark.read.schema("batch_date date").json, f"{target}/_committed")
-    if log is None:
-        return set()
-    return {r["batch_date"] for r in log.distinct().collect()}
+def _latest(rows: DataFrame) -> DataFrame:
+    """Per id the row of its latest batch. Exact copies of a record are equal
+    structs, so the same aggregate removes them."""
+    values = [c for c in MERGED_COLUMNS if c != "order_state_id"]
+    return rows.groupBy("order_state_id").agg(F.max(F.struct("batch_date", *values)).alias("r")).select("order_state_id", "r.*")
 
 
-def merge_batches(
-    spark: SparkSession, folder: str, target: str, reapply=(), batches_per_job: int | None = None
-) -> list:
-    """Apply all uncommitted batches (and any dates in ``reapply``); returns
-    the batch dates applied, in order."""
-    tables = read_work_order_tables(spark, folder)
-    states = tables.order_state.withColumn("batch_date", F.to_date("timestamp"))
-    all_dates = sorted(r["batch_date"] for r in states.select("batch_date").distinct().collect())
-    done = committed_batches(spark, target)
-    pending = [d for d in all_dates if d not in done or d in set(reapply)]
-    applied = []
-    step = batches_per_job or len(pending) or 1
-    for i in range(0, len(pending), step):
-        chunk = pending[i:i + step]
-        _apply(spark, tables, states, target, chunk)
-        applied.extend(chunk)
-    return applied
-
-
-def _apply(spark: SparkSession, tables, states: DataFrame, target: str, dates: list) -> None:
-    table = f"{target}/table"
-    # The batch dates of one run are at most a few thousand days.
+def _write(rows: DataFrame, target: str, run: int) -> str:
+    folder = f"{run}-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(f"{target}/rows/{folder}")
+    return folder
+
+
+def _commit(spark: SparkSession, target: str, dates: list, run: int, folder: str) -> None:
+    entries = spark.createDataFrame([(d, run, folder) for d in dates], "batch_date date, run bigint, folder string")
+    entries.coalesce(1).write.mode("append").json(f"{target}/_committed")
+
+
+def _batch_rows(spark: SparkSession, tables: WorkOrderTables, dates: list) -> DataFrame:
+    """The fact rows of some batches; ``dates`` are in order."""
+    loaded = F.col("timestamp")
+    day = lambda d: F.lit(d.isoformat()).cast("timestamp_ntz")
+    # The range reaches the scan; the exact dates are then chosen by join.
+    near = (loaded >= day(dates[0])) & (loaded < day(dates[-1] + _dt.timedelta(days=1)))
+    if dates[0] == UNDATED:
+        near |= loaded.isNull()
     chosen = F.broadcast(spark.createDataFrame([(d,) for d in dates], "batch_date date"))
-    batch_states = states.join(chosen, "batch_date", "left_semi")
-    keyed = work_order_fact(tables.replace(order_state=batch_states), carry=("batch_date",))
-    # Last writer wins: per id, the row of its latest batch. Exact copies of
-    # a record (replayed loads) are equal structs, so the same aggregate
-    # also removes them, in one shuffle; the struct order makes the pick
-    # deterministic.
-    values = [c for c in FACT_COLUMNS if c != "order_state_id"]
-    latest = keyed.groupBy("order_state_id").agg(F.max(F.struct("batch_date", *values)).alias("r")).select(
-        "order_state_id", "r.*"
-    )
-    existing = _read_if_present(spark.read.parquet, table)
-    staged = f"{target}/_staging/{dates[0]}_{dates[-1]}"
-    if existing is not None:
-        # The merged rows are read twice (to find replaced ids, then to
-        # write), so they are computed once into a staging table.
-        latest.write.mode("overwrite").parquet(staged)
-        latest = spark.read.parquet(staged)
-        # Ids replaced by this run that live in partitions outside it.
-        existing = existing.select("order_state_id", "batch_date")
-        moved = existing.join(chosen, "batch_date", "left_anti").join(
-            latest.select("order_state_id"), "order_state_id", "left_semi"
-        )
-        older = [r["batch_date"] for r in moved.select("batch_date").distinct().collect()]
-    else:
-        older = []
-    # Rebalancing by batch date gives about one file per day partition
-    # instead of one per task and day, while adaptive execution still splits
-    # a day that holds far more rows than the others across several tasks.
-    (
-        latest.select(*FACT_COLUMNS, "batch_date").hint("rebalance", "batch_date")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_date").parquet(table)
-    )
-    if older:
-        keep_dates = F.broadcast(spark.createDataFrame([(d,) for d in older], "batch_date date"))
-        rest = (
-            spark.read.parquet(table).join(keep_dates, "batch_date", "left_semi")
-            .join(latest.select("order_state_id"), "order_state_id", "left_anti")
-        )
-        cleaned = f"{staged}_older"
-        rest.write.mode("overwrite").parquet(cleaned)
-        (
-            spark.read.parquet(cleaned).select(*FACT_COLUMNS, "batch_date").hint("rebalance", "batch_date")
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_date").parquet(table)
-        )
-    spark.createDataFrame([(d,) for d in dates], "batch_date date").coalesce(1).write.mode("append").json(
-        f"{target}/_committed"
-    )
+    states = tables.order_state.where(near).withColumn("batch_date", _batch_date()).join(chosen, "batch_date", "left_semi")
+    return _latest(work_order_fact(tables.replace(order_state=states), carry=("batch_date",)))
 
 
-MERGED_COLUMNS = ("order_state_id", *[c for c in FACT_COLUMNS if c != "order_state_id"])
+def _batch_date():
+    return F.coalesce(F.to_date("timestamp"), F.lit(UNDATED))
+
+
+def merge_batches(spark: SparkSession, tables: WorkOrderTables, target: str, batches_per_run: int = BATCHES_PER_RUN) -> list:
+    """Apply all batches that are not committed, oldest first; returns their dates."""
+    done = committed_batches(spark, target)
+    found = tables.order_state.select(_batch_date().alias("batch_date")).distinct().collect()
+    pending = sorted({r["batch_date"] for r in found} - set(done))
+    run = max((r for r, _folder in done.values()), default=0)
+    for first in range(0, len(pending), batches_per_run):
+        dates = pending[first:first + batches_per_run]
+        run += 1
+        _commit(spark, target, dates, run, _write(_batch_rows(spark, tables, dates), target, run))
+    return pending
+
+
+def _current(spark: SparkSession, target: str, done: dict) -> DataFrame:
+    folders = sorted({folder for _run, folder in done.values()})
+    rows = spark.read.parquet(*(f"{target}/rows/{folder}" for folder in folders))
+    # One run holds every id once.
+    return _latest(rows) if len(folders) > 1 else rows
 
 
 def read_merged_fact(spark: SparkSession, target: str) -> DataFrame:
     """The merged fact table, its key ``order_state_id`` first."""
-    return spark.read.parquet(f"{target}/table").select(*MERGED_COLUMNS)
+    return _current(spark, target, committed_batches(spark, target)).select(*MERGED_COLUMNS)
+
+
+def compact(spark: SparkSession, target: str) -> None:
+    """Write the merged table as one run that takes the place of all earlier ones."""
+    done = committed_batches(spark, target)
+    run = max(r for r, _folder in done.values()) + 1
+    _commit(spark, target, sorted(done), run, _write(_current(spark, target, done), target, run))
 
 
 def fact_incremental_merge(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Merge every uncommitted order-state batch into the fact table at
     ``target`` and return the merged table."""
     target = (target or output_folder(spark, "fact_incremental_merge")).rstrip("/")
-    merge_batches(spark, folder, target)
+    tables = read_work_order_tables(spark, folder)
+    merge_batches(spark, tables, target)
+    done = committed_batches(spark, target)
+    if not done:  # without a state record there is no fact row
+        return work_order_fact(tables).select(*MERGED_COLUMNS)
+    if len({f for _run, f in done.values()}) > MOST_RUNS:
+        compact(spark, target)
     return read_merged_fact(spark, target)

@@ -43,8 +43,9 @@ def district_due_jobs(
     return sched.district_due_jobs(read_planning_csv(spark, folder), district, due)
 
 
-def jobs(spark: SparkSession, folder: str) -> DataFrame:
-    return sched.planned_jobs(read_planning_csv(spark, folder))
+def jobs(spark: SparkSession, folder: str, planning: str | None = None) -> DataFrame:
+    """The planned jobs of ``folder``, or of the extract (CSV or Parquet) at ``planning``."""
+    return sched.planned_jobs(read_planning(spark, planning or table_path(folder, "planning")))
 
 
 def schedule_feasibility(spark: SparkSession, folder: str, year: int = YEAR, month: int = MONTH) -> DataFrame:
@@ -52,11 +53,13 @@ def schedule_feasibility(spark: SparkSession, folder: str, year: int = YEAR, mon
 
 
 def crew_schedule(
-    spark: SparkSession, folder: str, year: int = YEAR, month: int = MONTH, target: str | None = None
+    spark: SparkSession, folder: str, year: int = YEAR, month: int = MONTH, target: str | None = None,
+    planning: str | None = None, crews: int = sched.CREWS, shift_seconds: int = sched.SHIFT_SECONDS,
 ) -> DataFrame:
-    """Schedule every district, write the schedule CSV, return the schedule."""
+    """Schedule every district, write the schedule CSV, return the schedule.
+    ``planning`` may name an extract of its own, CSV or Parquet."""
     calendar = workday_calendar(spark, folder, year, month)
-    schedule = sched.crew_schedule(jobs(spark, folder), calendar)
+    schedule = sched.crew_schedule(jobs(spark, folder, planning), calendar, crews, shift_seconds)
     # Materialise once: the CSV and the returned rows come from the same run
     # of the packer, and the written copy cuts the lineage.
     stored = output_folder(spark, "crew_schedule")
@@ -72,12 +75,14 @@ def schedule_unplaceable_jobs(spark: SparkSession, folder: str, year: int = YEAR
 
 
 def crew_schedule_placeable(
-    spark: SparkSession, folder: str, year: int = YEAR, month: int = MONTH, target: str | None = None
+    spark: SparkSession, folder: str, year: int = YEAR, month: int = MONTH, target: str | None = None,
+    planning: str | None = None, crews: int = sched.CREWS, shift_seconds: int = sched.SHIFT_SECONDS,
 ) -> DataFrame:
     """Schedule every district's placeable jobs, write the schedule CSV and
-    return the schedule with the unplaceable jobs listed as such."""
+    return the schedule with the unplaceable jobs listed as such.
+    ``planning`` may name an extract of its own, CSV or Parquet."""
     calendar = workday_calendar(spark, folder, year, month)
-    schedule = sched.crew_schedule_placeable(jobs(spark, folder), calendar)
+    schedule = sched.crew_schedule_placeable(jobs(spark, folder, planning), calendar, crews, shift_seconds)
     stored = output_folder(spark, "crew_schedule_placeable")
     schedule.write.mode("overwrite").parquet(stored)
     schedule = spark.read.parquet(stored)

@@ -110,7 +110,8 @@ def daily_elapsed_utilization(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sector_daily_utilization(spark: SparkSession, folder: str) -> DataFrame:
-    return elapsed.sector_daily_utilization(left_fact(spark, folder))
+    # A slice needs a technician and a job code name, so the inner fact has all its rows.
+    return elapsed.sector_daily_utilization(fact(spark, folder))
 
 
 def utilization_by_job_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,7 +200,7 @@ def sector_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def sector_density(spark: SparkSession, folder: str) -> DataFrame:
     # The density reads the daily rates twice (bandwidth, then weights); the
-    # checkpoint keeps the left-joined fact from being built twice.
+    # checkpoint keeps the fact from being built twice.
     return dist.sector_density(checkpointed(sector_daily_utilization(spark, folder)))
 
 

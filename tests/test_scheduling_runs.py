@@ -81,3 +81,15 @@ def test_run_audit_and_single_district(spark, data_root):
     assert len(single) in (0, due_jobs.count())
     for r in single:
         assert r["scheduleddate"] >= r["earliest_startdate"]
+
+
+def test_schedule_from_a_csv_file_with_own_crews(spark, tmp_path):
+    # Jobs made up for the test: four hours each, all released on the first workday.
+    (tmp_path / "planning.csv").write_text(
+        "callid,district,earlystart,duedate,duration,job_type,priority\n"
+        + "".join(f"C{i},HILL,1/3/2023 7:00,2023-01-31 17:00:00,14400,METER,1\n" for i in range(6))
+    )
+    spark.createDataFrame([], "holiday_date date, holiday_name string").write.parquet(f"{tmp_path}/holiday.parquet")
+    got = scheduling.crew_schedule(spark, str(tmp_path), planning=f"{tmp_path}/planning.csv", crews=1, shift_seconds=4 * 3600).collect()
+    assert {r["schedule_status"] for r in got} == {"feasible"} and {r["crew"] for r in got} == {got[0]["crew"]}
+    assert len({r["scheduleddate"] for r in got}) == 6  # one job fills a shift of four hours

@@ -178,7 +178,7 @@ def test_order_free_mean_ignores_partitioning(spark):
     assert len(results) == 1
     m, _r = results.pop()
     assert abs(Fraction(m) - sum(Fraction(x) for x in shares) / len(shares)) < Fraction(1, 10**12)
-    # Huge values or NaN fall back to the plain mean; nulls are skipped.
+    # Huge values and NaN count like the others; nulls are skipped.
     odd = spark.createDataFrame([(1, 1e15), (1, 1.0), (2, float("nan")), (2, 2.0), (3, None), (3, 4.0)], "g int, x double")
     got = {r["g"]: r["m"] for r in odd.groupBy("g").agg(order_free_mean("x").alias("m")).collect()}
     assert got[1] == (1e15 + 1.0) / 2 and got[2] != got[2] and got[3] == 4.0
