@@ -1,8 +1,8 @@
 """Texts as flat numpy arrays, so that per-character work runs vectorised.
 
 A batch of texts is joined into one array of code points with the offset of
-every text. Batches are cut at about a million characters, so working arrays
-stay small whatever the number of rows in an Arrow batch.
+every text. Batches are cut at about a quarter of a million characters, so
+working arrays stay small whatever the number of rows in an Arrow batch.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ import numpy as np
 import regex
 
 OTHER, LETTER, NUMBER, SPACE, MARK = range(5)
-CHUNK_CHARS = 1 << 20
+#: Characters that are worked on together; the working arrays take about a hundred bytes for each.
+CHUNK_CHARS = 1 << 18
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _PRIME_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
