@@ -103,10 +103,13 @@ def surrogate(entity: Column, title: Column, attempt: Column, key: str) -> Colum
     canonical = F.lower(entity)
     digest = _digest(key, canonical, attempt.cast("string"))
     last = F.regexp_extract(entity, r"(\S+)$", 1)
-    own = _substituted(last, _digest(key, F.lower(last), attempt.cast("string")))
+    # Short names run out of surrogates, and so do short mailboxes; later attempts are longer.
+    longer = F.floor(attempt / 4).cast("int")
+    letter = F.regexp_extract(F.concat(last, F.lit("a")), r"\p{Ll}", 0)
+    own = _substituted(F.concat(last, F.repeat(letter, longer)), _digest(key, F.lower(last), attempt.cast("string")))
     domain = F.regexp_extract(entity, r"@(.*)\.[^.]+$", 1)
     email = F.concat(
-        _substituted(F.substring_index(entity, "@", 1), digest), F.lit("@"),
+        _substituted(F.concat(F.substring_index(entity, "@", 1), F.repeat(F.lit("0"), longer)), digest), F.lit("@"),
         _substituted(domain, _digest(key, F.lower(domain))), F.regexp_extract(entity, r"\.[^.]+$", 0),
     )
     octets = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: _draw(digest, i, 254) + 1), ".")
@@ -130,44 +133,49 @@ def _title(before: Column) -> Column:
     return F.regexp_extract(F.substr(before, F.greatest(F.length(before) - 12, F.lit(1))), r"(\p{L}+)\.?\s$", 1)
 
 
+def _checked(entity: Column) -> Column:
+    """What must stay distinct: of a name the last word, else the whole entity."""
+    return F.when(kind_of(entity) == "name", F.regexp_extract(entity, r"(\S+)$", 1)).otherwise(entity)
+
+
 def conflicts(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """The entities that need a later attempt for their surrogate to be
     distinct from all others and from all real entities: ``entity`` (in lower
-    case) and ``attempt``."""
+    case; of a name its last word) and ``attempt``."""
     entities = (
-        docs.select(F.explode(_found(F.col(text))).alias("entity")).filter(kind_of(F.col("entity")) != "name")
-        .groupBy(F.lower("entity").alias("entity")).agg(F.lit(0).alias("attempt"))
+        docs.select(F.explode(_found(F.col(text))).alias("found")).select(_checked(F.col("found")).alias("spelled"))
+        .groupBy(F.lower("spelled").alias("entity")).agg(F.min("spelled").alias("spelled"), F.lit(0).alias("attempt"))
     )
     entities = stored(entities, "entities")
     while True:
-        given = entities.withColumn("surrogate", surrogate(F.col("entity"), F.lit(""), F.col("attempt"), key))
+        given = entities.withColumn("surrogate", F.lower(surrogate(F.col("spelled"), F.lit(""), F.col("attempt"), key)))
         twice = given.groupBy("surrogate").agg(F.count("entity").alias("n"), F.min("entity").alias("first")).filter("n > 1")
         real = entities.select(F.col("entity").alias("surrogate"), F.lit(True).alias("real"))
         clash = given.join(twice, "surrogate", "left").join(real, "surrogate", "left").filter("real or entity != first").select("entity", F.lit(1).alias("again"))
         clash = stored(clash, "entity-conflicts")
         if clash.isEmpty():
-            return entities.filter("attempt > 0")
-        entities = stored(entities.join(clash, "entity", "left").select("entity", (F.col("attempt") + F.coalesce("again", F.lit(0))).alias("attempt")), "entities")
+            return entities.filter("attempt > 0").select("entity", "attempt")
+        entities = stored(entities.join(clash, "entity", "left").select("entity", "spelled", (F.col("attempt") + F.coalesce("again", F.lit(0))).alias("attempt")), "entities")
 
 
 def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with surrogates in ``text`` and a column ``n_entities``.
 
     A null text stays null, with 0 entities. Repeated rows and the same entity
-    in several rows get the same surrogates. Names keep their own surrogates
-    even if two of them meet, since people do share names.
+    in several rows get the same surrogates. Different last names get different
+    ones; first names are drawn from a short list, so two may meet.
     """
     later = stored(conflicts(docs, key, text), "later-attempts")
     digest = F.sha2(F.col(text).cast("binary"), 256)
     affected = (
-        docs.select(digest.alias("_text"), F.explode(F.transform(_found(F.col(text)), F.lower)).alias("entity")).join(later, "entity")
+        docs.select(digest.alias("_text"), F.explode(F.transform(_found(F.col(text)), lambda e: F.lower(_checked(e)))).alias("entity")).join(later, "entity")
         .groupBy("_text").agg(F.map_from_entries(F.collect_set(F.struct("entity", "attempt"))).alias("_later"))
     )
     affected = stored(affected, "texts-with-later-attempts")
     rows = docs.withColumn("_digest", digest).join(affected, F.col("_digest") == F.col("_text"), "left")
     rows = rows.withColumn("_found", _found(F.col(text)))
     rows = rows.withColumn("_around", F.when(F.size("_found") > 0, F.split(F.col(text), PATTERN, -1)))
-    attempt = lambda entity: F.coalesce(F.try_element_at("_later", F.lower(entity)), F.lit(0))
+    attempt = lambda entity: F.coalesce(F.try_element_at("_later", F.lower(_checked(entity))), F.lit(0))
     replaced = F.transform("_found", lambda entity, i: F.concat(surrogate(entity, _title(F.get("_around", i)), attempt(entity), key), F.get("_around", i + 1)))
     return rows.withColumn(text, F.when(F.size("_found") > 0, F.concat(F.get("_around", F.lit(0)), F.array_join(replaced, ""))).otherwise(F.col(text))).withColumn(
         "n_entities", F.greatest(F.size("_found"), F.lit(0))
