@@ -33,11 +33,14 @@ UNDETERMINED = "und"
 def ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The cells of all 2- and 3-grams that begin with a letter or end with one, and the text of each.
 
-    Anything but letters and marks counts as a blank.
+    Anything but letters and marks counts as a blank; marks without a letter
+    before them do too.
     """
     codes, starts = codepoints([f" {t.lower()}  " for t in texts])
     kind = char_classes()[codes]
-    letter = (kind == LETTER) | (kind == MARK)
+    # A mark belongs to what stands before its run of marks.
+    base = np.maximum.accumulate(np.where(kind == MARK, 0, np.arange(len(kind))))
+    letter = kind[base] == LETTER
     codes = np.where(letter, codes, 32).astype(np.uint32)
     a, b, c = codes[:-2], codes[1:-1], codes[2:]
     pairs = a * np.uint32(0x01000193) ^ b
