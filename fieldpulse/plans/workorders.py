@@ -73,8 +73,11 @@ def zip_boundaries(spark: SparkSession, folder: str) -> DataFrame:
     return read_zip_boundaries(spark, table_path(folder, "zip_boundary"))
 
 
-def zip_utilization_geo(spark: SparkSession, folder: str) -> DataFrame:
-    return match_geo(zip_utilization(spark, folder), zip_boundaries(spark, folder))
+def zip_utilization_geo(spark: SparkSession, folder: str, boundaries: str | None = None) -> DataFrame:
+    """Utilization per ZIP with its boundary, from the folder's boundary table
+    or from the Parquet or GeoJSON file at ``boundaries``."""
+    shapes = read_zip_boundaries(spark, boundaries) if boundaries else zip_boundaries(spark, folder)
+    return match_geo(zip_utilization(spark, folder), shapes)
 
 
 def jobs_per_technician(spark: SparkSession, folder: str) -> DataFrame:

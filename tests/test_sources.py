@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldpulse.functions.columns import lenient_number, parse_text_timestamp, round_half_even
+from fieldpulse.plans import workorders
 from fieldpulse.sources import read_actuals, read_planning, read_zip_boundaries, write_schedule_csv
 
 
@@ -112,3 +113,16 @@ def test_drop_incomplete_and_preview(spark):
     assert drop_incomplete(df, ["x", "y"]).count() == 2
     assert [r["x"] for r in ordered_preview(df, ["x"], 3).collect()] == [1, 2, 3]
     assert [r["x"] for r in ordered_preview(df, ["x"], 2, descending=True).collect()] == [3, 2]
+
+
+def test_map_job_takes_geojson_boundaries(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.001"
+    zip5 = workorders.zip_utilization(spark, folder).filter("zip5 is not null").first()["zip5"]
+    # A square made up for the test, not the area's real boundary.
+    square = {"type": "Polygon", "coordinates": [[[0, 0], [0, 1], [1, 1], [0, 0]]]}
+    feature = {"type": "Feature", "properties": {"ZCTA5CE10": zip5, "GEOID10": zip5}, "geometry": square}
+    path = tmp_path / "zips.geojson"
+    path.write_text(json.dumps({"type": "FeatureCollection", "features": [feature]}))
+    rows = workorders.zip_utilization_geo(spark, folder, str(path)).filter("geometry is not null").collect()
+    assert [r["zip5"] for r in rows] == [zip5]
+    assert json.loads(rows[0]["geometry"]) == square
