@@ -71,10 +71,12 @@ class Model:
     weights: np.ndarray
     trust: np.ndarray
 
-    def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
+    def predict(self, texts: list[str]) -> tuple[list[str | None], np.ndarray]:
         """Language and share of the best against the second, per text."""
         cells, owner = ngrams(texts)
         counts = np.bincount(owner, minlength=len(texts))
+        if not self.languages:
+            return [None if n else UNDETERMINED for n in counts], np.zeros(len(texts))
         margins = np.stack([np.bincount(owner, w[cells], minlength=len(texts)) for w in self.weights], axis=1) if len(self.weights) else np.zeros((len(texts), 0))
         margins = np.clip(margins / np.maximum(counts, 1)[:, None], -20, 20)
         loss = np.stack([(t * np.exp(-c * margins)).sum(axis=1) for c, t in zip(self.code, self.trust)], axis=1)
@@ -118,20 +120,18 @@ def fit(docs: DataFrame, text: str = "text", language: str = "lang") -> Model:
 def identify(docs: DataFrame, model: Model, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row of ``docs``: id, ``lang_pred``, ``score`` and ``ambiguous``.
 
-    A null text or one without letters is ``und`` with score 0, as is every
-    text when the model knows no language.
+    A null text or one without letters is ``und`` with score 0. When the model
+    knows no language, all other texts have a null ``lang_pred`` and score 0.
     """
 
     @F.arrow_udf("struct<lang_pred:string,score:double>")
     def predicted(column: pa.Array) -> pa.Array:
         texts = [t or "" for t in column.to_pylist()]
         names, scores = [], [np.zeros(0)]
-        for lo, hi in chunks(texts) if model.languages else ():
+        for lo, hi in chunks(texts):
             own, score = model.predict(texts[lo:hi])
             names += own
             scores.append(score)
-        if not model.languages:
-            names, scores = [UNDETERMINED] * len(texts), [np.zeros(len(texts))]
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.concatenate(scores))], ["lang_pred", "score"])
 
     return docs.select(F.col(id_column), predicted(F.col(text)).alias("found")).select(
