@@ -25,19 +25,21 @@ FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra",
 
 _TITLED = rf"(?=\p{{Lu}})(?<=\b(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.?\s)\p{{Lu}}[\p{{Ll}}'-]+(?:\s\p{{Lu}}[\p{{Ll}}'-]+)?"
 
-#: Kinds of entities with their patterns, in order of precedence.
+_MAILBOX = r"[\p{L}\p{N}._%+-]"
+#: Kinds of entities with their patterns, in order of precedence. Text without spaces puts letters right before
+#: and after an entity, so numbers end only at digits, and only codes that hold letters themselves need a word's start.
 KINDS = {
-    "email": r"[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
-    "token": r"\b(?=[A-Fa-f]*+[0-9])[0-9A-Fa-f]{32,128}\b",
-    "account": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
-    "phone": r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}\b",
-    "ip": r"\b(?:[0-9]{1,3}\.){3}[0-9]{1,3}\b",
-    "card": r"\b[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}\b",
-    "social": r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b",
+    # A mailbox begins where its run of characters does, after another entity, or at the 64th character before the sign.
+    "email": rf"(?={_MAILBOX})(?:(?<!{_MAILBOX})|\G|(?={_MAILBOX}{{64}}@)){_MAILBOX}{{1,64}}+@[\p{{L}}\p{{N}}-]+(?:\.[\p{{L}}\p{{N}}-]+)+",
+    "token": r"(?=[0-9A-Fa-f])(?<![0-9A-Za-z])(?=[A-Fa-f]*+[0-9])[0-9A-Fa-f]{32,128}(?![0-9A-Za-z])",
+    "account": r"(?=[A-Z])(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![0-9A-Za-z])",
+    "phone": r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])",
+    "ip": r"(?=[0-9])(?<![0-9])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9])",
+    "card": r"(?=[0-9])(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9])",
+    "social": r"(?=[0-9])(?<![0-9])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])",
     "name": _TITLED,
 }
-#: Entities begin where a word does, so most positions are passed over after one look behind.
-PATTERN = r"(?<![\p{L}\p{N}])(?=[\p{L}\p{N}._%+-])(?:" + "|".join(f"(?:{p})" for p in KINDS.values()) + ")"
+PATTERN = "|".join(f"(?:{p})" for p in KINDS.values())
 
 #: Alphabets from which a character's substitute is taken, by the characters that they replace.
 ALPHABETS = (
