@@ -23,7 +23,13 @@ from fieldpulse.llm.storage import stored
 MALE_TITLES = ("Mr", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "Signor", "Господин")
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Signora", "Госпожа")
 
-_TITLED = rf"(?=\p{{Lu}})(?<=\b(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.?\s)\p{{Lu}}[\p{{Ll}}'-]+(?:\s\p{{Lu}}[\p{{Ll}}'-]+)?"
+_ANY_TITLE = "|".join(MALE_TITLES + FEMALE_TITLES)
+#: Parts of a name that are kept: they tell nobody apart.
+_KEPT = r"(?:van|von|der|den|de|del|della|di|da|dos|du|la|bin|ibn|al|ten|ter|zu|(?:Dr|Prof|Jr)\b\.?)"
+#: Initials, or a word with inner capitals, hyphens and apostrophes, but without a genitive's ending.
+_NAME_WORD = rf"(?!(?:{_ANY_TITLE})\b)(?:(?:\p{{Lu}}\.-?)+|\p{{Lu}}[\p{{L}}\p{{M}}]*+(?:['’-](?!s(?!\p{{L}}))[\p{{L}}\p{{M}}]++)*+)"
+_NAME = rf"(?:{_KEPT}\s){{0,3}}{_NAME_WORD}(?:\s(?:{_KEPT}\s){{0,3}}{_NAME_WORD})*+(?:\sJr\b\.?)?"
+_TITLED = rf"(?=\p{{L}})(?<=\s)(?<=\b(?:{_ANY_TITLE})\.?\s){_NAME}"
 
 _MAILBOX = r"[\p{L}\p{N}._%+-]"
 #: Kinds of entities with their patterns, in order of precedence. Text without spaces puts letters right before
@@ -90,25 +96,25 @@ def kind_of(entity: Column) -> Column:
     return F.coalesce(*whole, F.lit("name"))
 
 
-def _name(entity: Column, title: Column, digest: Column, key: str) -> Column:
-    """A first name of the title's gender if there are two words; the last word is drawn by itself, so it is the same with and without a first name."""
-    last = F.element_at(F.split(entity, r"\s"), -1)
-    gender = F.when(title.isin(*FEMALE_TITLES), "f").otherwise("m")
-    choose = lambda names: F.element_at(F.split(F.lit(names), ","), _draw(digest, F.lit(0), names.count(",") + 1) + 1)
-    first = lambda script: F.when(gender == "f", choose(FIRST_NAMES[script]["f"])).otherwise(choose(FIRST_NAMES[script]["m"]))
-    names = F.when(entity.rlike(r"\p{IsCyrillic}"), first("cyrillic")).otherwise(first("latin"))
-    return F.concat(F.when(entity.rlike(r"\s"), F.concat(names, F.lit(" "))).otherwise(F.lit("")), last)
+def _given(word: Column, role: Column, attempt: Column, digest: Column) -> Column:
+    """A first name of the role's gender."""
+    def one(script: str, letter: str) -> Column:
+        choose = lambda names: F.element_at(F.split(F.lit(names), ","), _draw(digest, F.lit(0), names.count(",") + 1) + 1)
+        listed = F.when(role == "f", choose(FIRST_NAMES[script]["f"])).otherwise(choose(FIRST_NAMES[script]["m"]))
+        return listed
 
+    return F.when(word.rlike(r"\p{IsCyrillic}"), one("cyrillic", "а")).otherwise(one("latin", "a"))
 
-def surrogate(entity: Column, title: Column, attempt: Column, key: str) -> Column:
-    """The replacement of ``entity``, which follows ``title`` if it is a name."""
-    canonical = F.lower(entity)
-    digest = _digest(key, canonical, attempt.cast("string"))
-    last = F.regexp_extract(entity, r"(\S+)$", 1)
+
+def surrogate(entity: Column, role: Column, attempt: Column, key: str) -> Column:
+    """The replacement of ``entity``: of a word of a name if it has a ``role``
+    (``m`` or ``f`` for a first name, ``last`` for others), else of the whole."""
+    digest = _digest(key, F.lower(entity), attempt.cast("string"))
     # Short names run out of surrogates, and so do short mailboxes; later attempts are longer.
     longer = F.floor(attempt / 4).cast("int")
-    letter = F.regexp_extract(F.concat(last, F.lit("a")), r"\p{Ll}", 0)
-    own = _substituted(F.concat(last, F.repeat(letter, longer)), _digest(key, F.lower(last), attempt.cast("string")))
+    letter = F.regexp_extract(F.concat(entity, F.lit("a")), r"\p{Ll}", 0)
+    stem, dot = F.regexp_replace(entity, r"\.$", ""), F.regexp_extract(entity, r"\.$", 0)
+    own = F.concat(_substituted(F.concat(stem, F.repeat(letter, longer)), digest), dot)
     domain = F.regexp_extract(entity, r"@(.*)\.[^.]+$", 1)
     email = F.concat(
         _substituted(F.concat(F.substring_index(entity, "@", 1), F.repeat(F.lit("0"), longer)), digest), F.lit("@"),
@@ -117,10 +123,9 @@ def surrogate(entity: Column, title: Column, attempt: Column, key: str) -> Colum
     octets = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: _draw(digest, i, 254) + 1), ".")
     hexadecimal = F.when(F.upper(entity) == entity, F.upper(F.substr(digest, F.lit(1), F.length(entity)))).otherwise(F.substr(digest, F.lit(1), F.length(entity)))
     kind = kind_of(entity)
-    name = _name(entity, title, digest, key)
     return (
-        F.when(kind == "email", email).when(kind == "ip", octets).when(kind == "token", hexadecimal)
-        .when(kind == "name", F.concat(F.regexp_extract(name, r"^(.*\s)?", 0), own))
+        F.when(role == "last", own).when(role != "", _given(entity, role, attempt, digest))
+        .when(kind == "email", email).when(kind == "ip", octets).when(kind == "token", hexadecimal)
         .otherwise(_substituted(entity, digest))
     )
 
@@ -135,29 +140,59 @@ def _title(before: Column) -> Column:
     return F.regexp_extract(F.substr(before, F.greatest(F.length(before) - 12, F.lit(1))), r"(\p{L}+)\.?\s$", 1)
 
 
-def _checked(entity: Column) -> Column:
-    """What must stay distinct: of a name the last word, else the whole entity."""
-    return F.when(kind_of(entity) == "name", F.regexp_extract(entity, r"(\S+)$", 1)).otherwise(entity)
+def _words(name: Column) -> Column:
+    """The words of a name, each with the white space after it."""
+    return F.split(name, r"(?<=\s)")
+
+
+def _roles(name: Column, gender: Column) -> Column:
+    """``word`` and ``role`` of every word of a titled name that is replaced: the last one is the last name, as are initials."""
+    words = F.filter(F.transform(_words(name), lambda w: F.regexp_replace(w, r"\s", "")), lambda w: ~w.rlike(f"^{_KEPT}$"))
+    return F.transform(words, lambda w, i: F.struct(w.alias("word"), F.when((i == F.size(words) - 1) | w.endswith("."), "last").otherwise(gender).alias("role")))
+
+
+def _units(entity: Column) -> Column:
+    """What must stay distinct, as ``word`` and ``role``: the words of a name without first names, else the whole entity."""
+    last = F.filter(_roles(entity, F.lit("m")), lambda w: w["role"] == "last")
+    return F.when(kind_of(entity) == "name", last).otherwise(F.array(F.struct(entity.alias("word"), F.lit("").alias("role"))))
+
+
+def _unit(word: Column, role: Column) -> Column:
+    return F.concat(role, F.lit(" "), F.lower(word))
 
 
 def conflicts(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """The entities that need a later attempt for their surrogate to be
-    distinct from all others and from all real entities: ``entity`` (in lower
-    case; of a name its last word) and ``attempt``."""
-    entities = (
-        docs.select(F.explode(_found(F.col(text))).alias("found")).select(_checked(F.col("found")).alias("spelled"))
-        .groupBy(F.lower("spelled").alias("entity")).agg(F.min("spelled").alias("spelled"), F.lit(0).alias("attempt"))
-    )
+    distinct from all others and from all real entities: ``entity`` (role and
+    text in lower case; names word by word) and ``attempt``."""
+    found = docs.select(F.explode(_found(F.col(text))).alias("found")).select(F.explode(_units(F.col("found"))).alias("unit")).select("unit.*")
+    entities = found.groupBy(_unit(F.col("word"), F.col("role")).alias("entity")).agg(F.min("word").alias("spelled"), F.first("role").alias("role"), F.lit(0).alias("attempt"))
     entities = stored(entities, "entities")
     while True:
-        given = entities.withColumn("surrogate", F.lower(surrogate(F.col("spelled"), F.lit(""), F.col("attempt"), key)))
+        given = entities.withColumn("surrogate", F.lower(surrogate(F.col("spelled"), F.col("role"), F.col("attempt"), key)))
         twice = given.groupBy("surrogate").agg(F.count("entity").alias("n"), F.min("entity").alias("first")).filter("n > 1")
-        real = entities.select(F.col("entity").alias("surrogate"), F.lit(True).alias("real"))
+        real = entities.select(F.lower("spelled").alias("surrogate"), F.lit(True).alias("real")).distinct()
         clash = given.join(twice, "surrogate", "left").join(real, "surrogate", "left").filter("real or entity != first").select("entity", F.lit(1).alias("again"))
         clash = stored(clash, "entity-conflicts")
         if clash.isEmpty():
             return entities.filter("attempt > 0").select("entity", "attempt")
-        entities = stored(entities.join(clash, "entity", "left").select("entity", "spelled", (F.col("attempt") + F.coalesce("again", F.lit(0))).alias("attempt")), "entities")
+        entities = stored(entities.join(clash, "entity", "left").select("entity", "spelled", "role", (F.col("attempt") + F.coalesce("again", F.lit(0))).alias("attempt")), "entities")
+
+
+def _named(text: Column) -> Column:
+    """``word`` and ``role`` of the words of all titled names in a text."""
+    titled = F.regexp_extract_all(text, F.lit(rf"\b(?:{_ANY_TITLE})\.?\s{_NAME}"), F.lit(0))
+    gender = lambda t: F.when(t.rlike(rf"^(?:{'|'.join(FEMALE_TITLES)})\b"), "f").otherwise("m")
+    return F.array_distinct(F.flatten(F.transform(titled, lambda t: _roles(F.regexp_replace(t, r"^\p{L}+\.?\s", ""), gender(t)))))
+
+
+def _pattern(named: Column) -> Column:
+    """The pattern of a text's entities, among them untitled mentions of its titled names."""
+    words = F.filter(F.transform(named, lambda n: n["word"]), lambda w: w.rlike(r"^[^.]{2,}$"))
+    # In falling order a longer name comes before its own beginning.
+    one = F.concat(F.lit("(?:"), F.array_join(F.sort_array(F.array_distinct(words), asc=False), "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    mention = F.concat(F.lit(PATTERN + r"|(?<![\p{L}\p{N}])"), one, F.lit(r"(?:\s"), one, F.lit(")*"))
+    return F.when(F.size(words) > 0, mention).otherwise(F.lit(PATTERN))
 
 
 def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
@@ -165,20 +200,44 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
 
     A null text stays null, with 0 entities. Repeated rows and the same entity
     in several rows get the same surrogates. Different last names get different
-    ones; first names are drawn from a short list, so two may meet.
+    ones; first names are drawn from a short list, so two may meet. Names are replaced word by word, also where a document repeats
+    a titled name, or a part of it, without the title.
     """
     later = stored(conflicts(docs, key, text), "later-attempts")
     digest = F.sha2(F.col(text).cast("binary"), 256)
+    units = F.flatten(F.transform(_found(F.col(text)), _units))
     affected = (
-        docs.select(digest.alias("_text"), F.explode(F.transform(_found(F.col(text)), lambda e: F.lower(_checked(e)))).alias("entity")).join(later, "entity")
+        docs.select(digest.alias("_text"), F.explode(F.transform(units, lambda u: _unit(u["word"], u["role"]))).alias("entity")).join(later, "entity")
         .groupBy("_text").agg(F.map_from_entries(F.collect_set(F.struct("entity", "attempt"))).alias("_later"))
     )
     affected = stored(affected, "texts-with-later-attempts")
     rows = docs.withColumn("_digest", digest).join(affected, F.col("_digest") == F.col("_text"), "left")
     rows = rows.withColumn("_found", _found(F.col(text)))
-    rows = rows.withColumn("_around", F.when(F.size("_found") > 0, F.split(F.col(text), PATTERN, -1)))
-    attempt = lambda entity: F.coalesce(F.try_element_at("_later", F.lower(_checked(entity))), F.lit(0))
-    replaced = F.transform("_found", lambda entity, i: F.concat(surrogate(entity, _title(F.get("_around", i)), attempt(entity), key), F.get("_around", i + 1)))
+    rows = rows.withColumn("_named", F.when(F.exists("_found", lambda e: kind_of(e) == "name"), _named(F.col(text))))
+    rows = rows.withColumn("_pattern", F.when(F.size("_named") > 0, _pattern(F.col("_named"))).otherwise(F.lit(PATTERN)))
+    rows = rows.withColumn("_found", F.when(F.size("_named") > 0, F.regexp_extract_all(F.col(text), F.col("_pattern"), F.lit(0))).otherwise(F.col("_found")))
+    rows = rows.withColumn("_around", F.when(F.size("_found") > 0, F.split(F.col(text), F.col("_pattern"), -1)))
+
+    def one(word: Column, role: Column) -> Column:
+        return surrogate(word, role, F.coalesce(F.try_element_at("_later", _unit(word, role)), F.lit(0)), key)
+
+    def name(entity: Column, title: Column) -> Column:
+        gender = F.when(title.isin(*FEMALE_TITLES), "f").when(title.isin(*MALE_TITLES), "m")
+        # Without a title, a word has the role that it has in a titled name.
+        roles = F.when(gender.isNotNull(), _roles(entity, gender)).otherwise(F.col("_named"))
+
+        def replaced(piece: Column) -> Column:
+            word, space = F.regexp_replace(piece, r"\s", ""), F.regexp_extract(piece, r"\s$", 0)
+            role = F.get(F.filter(roles, lambda r: r["word"] == word), F.lit(0))["role"]
+            return F.when(role.isNull(), piece).otherwise(F.concat(one(word, role), space))
+
+        return F.array_join(F.transform(_words(entity), replaced), "")
+
+    def substitute(entity: Column, i: Column) -> Column:
+        new = F.when(kind_of(entity) == "name", name(entity, _title(F.get("_around", i)))).otherwise(one(entity, F.lit("")))
+        return F.concat(new, F.get("_around", i + 1))
+
+    replaced = F.transform("_found", substitute)
     return rows.withColumn(text, F.when(F.size("_found") > 0, F.concat(F.get("_around", F.lit(0)), F.array_join(replaced, ""))).otherwise(F.col(text))).withColumn(
         "n_entities", F.greatest(F.size("_found"), F.lit(0))
-    ).drop("_digest", "_text", "_later", "_found", "_around")
+    ).drop("_digest", "_text", "_later", "_found", "_around", "_named", "_pattern")
