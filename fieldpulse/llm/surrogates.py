@@ -97,11 +97,12 @@ def kind_of(entity: Column) -> Column:
 
 
 def _given(word: Column, role: Column, attempt: Column, digest: Column) -> Column:
-    """A first name of the role's gender."""
+    """A first name of the role's gender; later attempts add letters, since the lists are short."""
     def one(script: str, letter: str) -> Column:
         choose = lambda names: F.element_at(F.split(F.lit(names), ","), _draw(digest, F.lit(0), names.count(",") + 1) + 1)
         listed = F.when(role == "f", choose(FIRST_NAMES[script]["f"])).otherwise(choose(FIRST_NAMES[script]["m"]))
-        return listed
+        more = F.repeat(F.lit(letter), F.greatest(attempt - 1, F.lit(0)) * 2)
+        return F.concat(listed, F.when(attempt > 1, _substituted(more, digest)).otherwise(F.lit("")))
 
     return F.when(word.rlike(r"\p{IsCyrillic}"), one("cyrillic", "а")).otherwise(one("latin", "a"))
 
@@ -152,9 +153,9 @@ def _roles(name: Column, gender: Column) -> Column:
 
 
 def _units(entity: Column) -> Column:
-    """What must stay distinct, as ``word`` and ``role``: the words of a name without first names, else the whole entity."""
-    last = F.filter(_roles(entity, F.lit("m")), lambda w: w["role"] == "last")
-    return F.when(kind_of(entity) == "name", last).otherwise(F.array(F.struct(entity.alias("word"), F.lit("").alias("role"))))
+    """What must stay distinct, as ``word`` and ``role``: the words of a name, first names for either gender, else the whole entity."""
+    both = F.array_union(_roles(entity, F.lit("m")), _roles(entity, F.lit("f")))
+    return F.when(kind_of(entity) == "name", both).otherwise(F.array(F.struct(entity.alias("word"), F.lit("").alias("role"))))
 
 
 def _unit(word: Column, role: Column) -> Column:
@@ -199,8 +200,8 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with surrogates in ``text`` and a column ``n_entities``.
 
     A null text stays null, with 0 entities. Repeated rows and the same entity
-    in several rows get the same surrogates. Different last names get different
-    ones; first names are drawn from a short list, so two may meet. Names are replaced word by word, also where a document repeats
+    in several rows get the same surrogates, and different ones get different
+    surrogates. Names are replaced word by word, also where a document repeats
     a titled name, or a part of it, without the title.
     """
     later = stored(conflicts(docs, key, text), "later-attempts")
