@@ -10,7 +10,8 @@ word-level edit distance verifies every candidate.
 
 Windows are about as long as the items, in four size classes. Documents are walked
 from every fourth word, items from at least four neighbouring words, so one of
-these starts always meets the other.
+these starts always meets the other. Items too short for that are looked up
+unchanged, at every word.
 
 The benchmark is a query set: it is read in blocks of bounded size, and each
 block passes over all documents. Documents are neither shuffled nor cut.
@@ -33,8 +34,8 @@ EDITS = 0.2
 #: Windows in words; walks take two steps a word.
 SIZES = (5, 8, 16, 32)
 GRID = 4
-#: Items of fewer words are no evidence.
-LEAST_WORDS = SIZES[0] + GRID - 1
+#: Items of fewer words have no window that always meets a walk of the document.
+WALKED_WORDS = SIZES[0] + GRID - 1
 #: Steps per sample, and samples per window.
 SAMPLED, REPEATS = 6, 10
 #: Items that are shipped to the tasks at once.
@@ -84,15 +85,37 @@ def edits_within(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
     return int(row.min()), int(row.argmin())
 
 
+def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` words from each place that has so many."""
+    out = np.zeros(max(0, len(words) - size + 1), dtype=np.uint64)
+    for i in range(size):
+        out = out * np.uint64(0x9E3779B97F4A7C15) + words[i : i + len(out)]
+    return mixed(out)
+
+
+def matches(keys: np.ndarray, sought: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of places in ``sought`` and in the sorted ``keys`` with the same value."""
+    lo, hi = np.searchsorted(keys, sought, "left"), np.searchsorted(keys, sought, "right")
+    found = np.repeat(np.arange(len(sought)), hi - lo)
+    return found, np.arange(len(found)) - np.repeat(np.cumsum(hi - lo) - (hi - lo), hi - lo) + lo[found]
+
+
 class ItemIndex:
-    """The sampled keys of a block of benchmark items."""
+    """The sampled keys of a block of benchmark items, and the hashes of short ones by their number of words."""
 
-    def __init__(self, texts: list[str]):
+    def __init__(self, texts: list[str], least_words: int = 1):
         words, bounds = word_hashes(texts)
         self.items = [words[a:b] for a, b in zip(bounds, bounds[1:])]
         keys, items, places = [], [], []
+        self.short = {}
+        for size in range(max(1, least_words), WALKED_WORDS):
+            owner = np.flatnonzero(np.diff(bounds) == size)
+            if len(owner):
+                hashes = np.concatenate([run_hashes(self.items[i], size) for i in owner])
+                order = np.argsort(hashes, kind="stable")
+                self.short[size] = hashes[order], owner[order]
         for number, item in enumerate(self.items):
-            if len(item) < LEAST_WORDS:
+            if len(item) < max(WALKED_WORDS, least_words):
                 continue
             size = window_size(len(item))
             starts = np.arange(len(item) - 2)  # late starts serve the samples that end before the item does
@@ -106,11 +129,12 @@ class ItemIndex:
         self.keys, self.owner, self.place = flat(keys, np.uint64)[order], flat(items, np.int64)[order], flat(places, np.int64)[order]
         self.maybe = np.zeros(1 << _FILTER_BITS, dtype=bool)
         self.maybe[(self.keys >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)] = True
-        self.sizes = sorted({window_size(len(i)) for i in self.items if len(i) >= LEAST_WORDS})
+        self.sizes = sorted({window_size(len(i)) for i in self.items if len(i) >= max(WALKED_WORDS, least_words)})
 
     def find(self, texts: list[str]) -> Iterator[tuple[int, int, int, int]]:
         """Text, item, edits and last word of every item found, at its best place."""
         words, bounds = word_hashes(texts)
+        yield from self._unchanged(words, bounds)
         counts = np.diff(bounds)
         windows = -(-counts // GRID)
         text = np.repeat(np.arange(len(texts)), windows)
@@ -120,9 +144,7 @@ class ItemIndex:
         for size in self.sizes:
             for key in sample_keys(walked, size):
                 near = np.flatnonzero(self.maybe[(key >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)])
-                lo, hi = np.searchsorted(self.keys, key[near], "left"), np.searchsorted(self.keys, key[near], "right")
-                found = np.repeat(np.arange(len(near)), hi - lo)
-                entry = np.arange(len(found)) - np.repeat(np.cumsum(hi - lo) - (hi - lo), hi - lo) + lo[found]
+                found, entry = matches(self.keys, key[near])
                 window = near[found]
                 candidates.append(np.stack([text[window], self.owner[entry], inside[window] - self.place[entry]], axis=1))
         best: dict[tuple[int, int], tuple[int, int]] = {}
@@ -141,17 +163,29 @@ class ItemIndex:
         for (number, owner), (edits, end) in best.items():
             yield number, owner, edits, end
 
+    def _unchanged(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Short items at their first place in each text."""
+        for size, (hashes, owner) in self.short.items():
+            begin, entry = matches(hashes, run_hashes(words, size))
+            text = np.searchsorted(bounds, begin, "right") - 1
+            whole = begin + size <= bounds[text + 1]
+            text, begin, item = text[whole], begin[whole], owner[entry[whole]]
+            _, first = np.unique(np.stack([text, item]), axis=1, return_index=True)
+            for i in first:
+                yield int(text[i]), int(item[i]), 0, int(begin[i] - bounds[text[i]] + size)
+
 
 def find_items(
-    docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text"
+    docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text", least_words: int = 1
 ) -> DataFrame:
     """A row for every document and item that it contains: the two ids,
     ``edits`` (words changed, missing or added) and ``last_word``, the number
     of words up to the item's end.
 
     At most a fifth of an item's words may differ; items of fewer than eight
-    words are no evidence and are never found, as are null texts. Repeated
-    rows give repeated results.
+    words are found unchanged only. As very short ones also occur by chance,
+    ``least_words`` can leave out items of fewer words. Null texts contain and
+    are nothing. Repeated rows give repeated results.
 
     The search is probabilistic. Of items with the most edits allowed, over
     nine in ten are found from twelve words on and about four in five below;
@@ -164,14 +198,14 @@ def find_items(
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).toPandas()
         shared = spark.sparkContext.broadcast((rows["id"].astype(object).where(rows["id"].notna(), None).tolist(), rows["text"].tolist()))
-        found.append(docs.select(F.col(id_column).cast("long"), F.col(text)).mapInArrow(_finder(shared), "doc long, item long, edits int, last_word long"))
+        found.append(docs.select(F.col(id_column).cast("long"), F.col(text)).mapInArrow(_finder(shared, least_words), "doc long, item long, edits int, last_word long"))
     return reduce(DataFrame.union, found).toDF(id_column, item_id, "edits", "last_word")
 
 
-def _finder(shared):
+def _finder(shared, least_words: int):
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, texts = shared.value
-        index = ItemIndex(texts)
+        index = ItemIndex(texts, least_words)
         for batch in batches:
             names, own = batch.column(0), [t or "" for t in batch.column(1).to_pylist()]
             rows = [
