@@ -84,7 +84,7 @@ def add_batch(snapshot: Snapshot, batch: DataFrame, id_column: str = "doc_id", t
     so the byte check fails the job if it ever finds them.
     """
     groups = stored(_groups(batch, id_column, text), "batch-groups")
-    known = screen(groups, snapshot, groups.count()).select("sha", F.col("keep_id").alias("new_id"))
+    known = screen(groups, snapshot, groups.count()).select("sha", F.col("keep_id").alias("new_id"), F.col("rows").alias("new_rows"))
     pairs = stored(
         known.join(snapshot.rows.select("sha", F.col("keep_id").alias("old_id"), F.col("rows").alias("old_rows")), "sha"), "known-digests"
     )
@@ -94,8 +94,10 @@ def add_batch(snapshot: Snapshot, batch: DataFrame, id_column: str = "doc_id", t
     texts = lambda side, name: side.filter(F.unhex(text_digest("text")) == F.col("sha")).select("sha", F.coalesce("text", F.lit("")).alias(name))
     if not texts(old, "old_text").join(texts(new, "new_text"), "sha").filter("old_text != new_text").isEmpty():
         raise ValueError("two different texts have the same digest")
-    both = snapshot.rows.select("sha", "keep_id", "rows").unionByName(groups.select("sha", "keep_id", "rows"))
-    return both.groupBy("sha").agg(F.max("keep_id").alias("keep_id"), F.sum("rows").alias("rows"))
+    # Known texts take both sides from their checked pair; what the filters ruled out is new and stays as it is.
+    both = pairs.select("sha", F.greatest("old_id", "new_id").alias("keep_id"), (F.col("old_rows") + F.col("new_rows")).alias("rows"))
+    alone = [side.select("sha", "keep_id", "rows").join(pairs.select("sha"), "sha", "left_anti") for side in (snapshot.rows, groups)]
+    return both.unionByName(alone[0]).unionByName(alone[1])
 
 
 def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
