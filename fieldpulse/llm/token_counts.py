@@ -63,6 +63,8 @@ def count_tokens(spark: SparkSession, folder: str, end_id: int, id_words: int =
 
     With ``id_words=0`` files have no headers and ``doc_id`` is null. A last
     document without an end id ends with its file. Empty files have no documents.
+    Files may have any name that does not begin with a dot or an underscore. A
+    file of more than two gigabytes fails the job, since it is read as one row.
     """
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +93,7 @@ def count_tokens(spark: SparkSession, folder: str, end_id: int, id_words: int =
             types = (pa.string(), pa.int64(), pa.list_(pa.struct([*place, ("n_tokens", pa.int64())])), pa.int64(), pa.struct(place))
             yield pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x, t) for x, t in zip(out.values(), types)], list(out))
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).filter("length > 1")
+    files = spark.read.format("binaryFile").load(folder).filter("length > 1")
     size = F.lit(2 * BLOCK_TOKENS)
     blocks = files.select("path", "content", (F.col("length") / 2).cast("long").alias("total")).select(
         "path", "total", "content", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("total") - 1) / BLOCK_TOKENS))).alias("block")

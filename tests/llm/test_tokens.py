@@ -100,6 +100,6 @@ def test_counts_across_blocks(spark, docs, ranks, library, tmp_path, monkeypatch
 
 
 def test_token_file_without_headers_or_last_end(spark, tmp_path):
-    (tmp_path / "part-0").write_bytes(np.array([5, 6, END, END, 7], "<u2").tobytes())
+    (tmp_path / "train.bin").write_bytes(np.array([5, 6, END, END, 7], "<u2").tobytes())
     rows = token_counts.count_tokens(spark, str(tmp_path), END, id_words=0).orderBy("start").collect()
     assert [(r["start"], r["doc_id"], r["n_tokens"]) for r in rows] == [(0, None, 2), (3, None, 0), (4, None, 1)]
