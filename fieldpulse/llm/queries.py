@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldpulse.llm import byte_bpe, decontamination, exact_dedup, language_id, license_scan, near_duplicates, packing, surrogates, token_counts, url_filter
+from fieldpulse.llm import byte_bpe, collocations, decontamination, exact_dedup, language_id, license_scan, line_dedup, near_duplicates, packing, surrogates, token_counts, url_filter
 from fieldpulse.session import output_folder
 from fieldpulse.sources.tables import table_path
 
@@ -100,3 +100,14 @@ def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as packed rows of 2,048 tokens."""
     return packing.pack_documents(_table(spark, folder, "documents"), _vocabulary(), end_id=END_OF_TEXT)
+
+
+def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document its lines, those dropped because others share them, and a digest of the text that stays."""
+    kept = line_dedup.drop_shared_lines(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The best 2,000 fixed phrases of every language."""
+    return collocations.phrases(_table(spark, folder, "documents"))
