@@ -32,8 +32,8 @@ SCORE_SCALE = 2_000_000
 TABLE_BITS = 26
 #: Ranks along one side of a tile, and the pairs per counter from which a tile is worth its counters.
 TILE, FILLED = 1024, 1 / 16
-#: Bytes of text that are worked on together.
-SLICE_BYTES = 1 << 23
+#: Rows whose texts are joined, and bytes of text that are worked on together.
+ROWS, SLICE_BYTES = 1000, 1 << 21
 UNKNOWN = "und"
 
 _COUNTS = "lang string, phrase string, words int, count long"
@@ -155,7 +155,7 @@ def _counted(texts: DataFrame, longest: int, tables: list) -> DataFrame:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [t.value for t in tables]
-        for batch in batches:
+        for batch in (whole.slice(at, ROWS) for whole in batches for at in range(0, whole.num_rows, ROWS)):
             by_lang = {}
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 by_lang.setdefault(lang, []).append(text)
