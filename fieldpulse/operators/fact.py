@@ -70,6 +70,12 @@ def _technicians(resources: DataFrame, users: DataFrame, resources_small: bool,
     return F.broadcast(technicians) if resources_small and users_small else technicians
 
 
+def technician_logons(resource: DataFrame, tech_user: DataFrame) -> DataFrame:
+    """``resource_id, user_id, logon_id`` of every resource with a known technician."""
+    resources, users = resource.select("resource_id", "for_user"), tech_user.select("user_id", "logon_id")
+    return _technicians(resources, users, *small_sides(resources, users))
+
+
 def work_order_fact(tables: WorkOrderTables, carry=()) -> DataFrame:
     """Inner-join the six tables into the work-order fact (``FACT_COLUMNS``).
 

@@ -7,9 +7,8 @@ is on or after the job's release date; a crew-day holds at most
 and the aim is few late jobs (the minimum is not promised).
 
 Scale: jobs are grouped by district. A district is only handed to the Python
-packer after ``schedule_feasibility`` has shown that its demand fits the
-month's capacity, so a group can never be larger than the capacity allows;
-districts proved infeasible are answered without leaving the JVM.
+packer when its demand fits the month's capacity, so a group's work can never be
+larger than that; districts proved infeasible are answered without leaving the JVM.
 """
 
 from __future__ import annotations
@@ -67,6 +66,40 @@ def _day_indices(jobs: DataFrame, workdays: list[_dt.date]) -> DataFrame:
     })
 
 
+UNPLACEABLE_REASONS = (
+    "missing_release", "missing_duration", "negative_duration", "longer_than_shift", "released_after_last_workday",
+)
+
+
+def _judged_jobs(jobs: DataFrame, workdays: list[_dt.date], shift_seconds: int) -> DataFrame:
+    """Jobs with their day indices and ``reason``: the first reason why no
+    schedule of the month can place them, null for placeable ones."""
+    duration = F.col("duration")
+    found = (
+        F.col("earlystart").isNull(), duration.isNull(), duration < 0, duration > shift_seconds,
+        F.col("release_idx") >= len(workdays),
+    )
+    reasons = F.array(*(F.when(f, F.lit(name)) for f, name in zip(found, UNPLACEABLE_REASONS)))
+    return _day_indices(jobs, workdays).withColumn("reason", F.get(F.array_compact(reasons), F.lit(0)))
+
+
+def _demand_from_day(rows: DataFrame) -> DataFrame:
+    """Per district and first possible workday, ``after``: the seconds of all
+    jobs that can't start before it (at most one row per workday)."""
+    suffix = Window.partitionBy("district").orderBy(F.desc("release_idx")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    by_day = rows.groupBy("district", "release_idx").agg(F.sum("duration").alias("demand"))
+    return by_day.withColumn("after", F.sum("demand").over(suffix))
+
+
+def _overloaded_districts(rows: DataFrame, n_days: int, day_capacity: int) -> DataFrame:
+    """Per district 1 in ``overloaded`` if the jobs that can't start before some
+    workday need more than the crew time left from it, else 0."""
+    room = (F.lit(n_days) - F.col("release_idx")) * F.lit(day_capacity)
+    return _demand_from_day(rows).groupBy("district").agg(F.max((F.col("after") > room).cast("int")).alias("overloaded"))
+
+
 def schedule_feasibility(
     jobs: DataFrame, calendar: DataFrame, crews: int = CREWS, shift_seconds: int = SHIFT_SECONDS
 ) -> DataFrame:
@@ -89,21 +122,8 @@ def schedule_feasibility(
         (F.col("duration") > shift_seconds).alias("too_long"),
         (F.col("release_idx") >= n_days).alias("late_release"),
     )
-    # Demand per district and first allowed day, then suffix sums over at
-    # most ``n_days`` rows per district.
-    by_day = (
-        per_job.where(~F.col("missing") & (F.col("release_idx") < n_days))
-        .groupBy("district", "release_idx")
-        .agg(F.sum("duration").alias("demand"))
-    )
-    suffix = Window.partitionBy("district").orderBy(F.desc("release_idx")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    overload = (
-        by_day.withColumn("after", F.sum("demand").over(suffix))
-        .withColumn("room", (F.lit(n_days) - F.col("release_idx")) * F.lit(day_capacity))
-        .groupBy("district")
-        .agg(F.max((F.col("after") > F.col("room")).cast("int")).alias("overloaded"))
+    overload = _overloaded_districts(
+        per_job.where(~F.col("missing") & (F.col("release_idx") < n_days)), n_days, day_capacity
     )
     summary = per_job.groupBy("district").agg(
         F.count(F.lit(1)).alias("jobs"),
@@ -159,39 +179,35 @@ def _is_late(day, due):
 def crew_schedule(
     jobs: DataFrame, calendar: DataFrame, crews: int = CREWS, shift_seconds: int = SHIFT_SECONDS
 ) -> DataFrame:
-    """One row per job with its workday and crew, or nulls when its district
-    has no schedule (``schedule_status`` ``infeasible`` when proved
-    impossible, ``unsolved`` when the packer found none, else ``feasible``).
+    """One row per job with its workday and crew.
 
-    ``jobs`` are parsed planning rows with one row per callid.
+    Jobs that no schedule of the month can place are ``unplaceable``. A
+    district's other jobs are placed all or none: ``feasible``, ``infeasible``
+    when their demand provably exceeds the crew time, or ``unsolved`` when the
+    packer found no schedule. Only feasible rows have a date and a crew.
+
+    ``jobs`` are parsed planning rows with one row per callid; they are read
+    several times.
     """
     workdays = _workdays(calendar)
     n_days = len(workdays)
-    feasibility = schedule_feasibility(jobs, calendar, crews, shift_seconds).select("district", "status")
-    rows = _day_indices(jobs, workdays).join(feasibility, "district", "left")
+    judged = _judged_jobs(jobs, workdays, shift_seconds)
+    overloaded = _overloaded_districts(judged.where(F.col("reason").isNull()), n_days, crews * shift_seconds)
+    status = F.when(F.col("reason").isNotNull(), F.lit("unplaceable")).when(F.col("overloaded") == 1, F.lit("infeasible"))
+    rows = judged.join(overloaded, "district", "left").withColumn("schedule_status", status)
     carry = ["callid", "district", "earliest_startdate", "due_day", "duration"]
-    packed = _pack(
-        rows.where(F.col("status") == "not_proved"), "district", carry, n_days, crews, shift_seconds
-    )
-    # The packer returns every job of a district it was given, without a
-    # day when it found no schedule, so its output is read once.
-    packed_rows = packed.select(
+    # The packer returns every job of a district it was given, without a day
+    # when it found no schedule.
+    packed = _pack(rows.where(F.col("schedule_status").isNull()), "district", carry, n_days, crews, shift_seconds).select(
         *carry,
         _date_of(workdays, "day_index").alias("scheduleddate"),
         F.col("crew").cast("int").alias("crew"),
-        F.when(F.col("day_index").isNotNull(), F.lit("feasible"))
-        .otherwise(F.lit("unsolved")).alias("schedule_status"),
+        F.when(F.col("day_index").isNotNull(), F.lit("feasible")).otherwise(F.lit("unsolved")).alias("schedule_status"),
     )
-    # Districts never packed: proved infeasible.
-    infeasible = rows.where(~F.coalesce(F.col("status") == "not_proved", F.lit(False))).select(
-        *carry,
-        F.lit(None).cast("date").alias("scheduleddate"),
-        F.lit(None).cast("int").alias("crew"),
-        F.when(F.col("status") == "infeasible", F.lit("infeasible"))
-        .otherwise(F.lit("unsolved")).alias("schedule_status"),
+    decided = rows.where(F.col("schedule_status").isNotNull()).select(
+        *carry, F.lit(None).cast("date").alias("scheduleddate"), F.lit(None).cast("int").alias("crew"), "schedule_status"
     )
-    out = packed_rows.unionByName(infeasible)
-    return out.select(
+    return packed.unionByName(decided).select(
         "callid", "district", "earliest_startdate", F.col("due_day").alias("duedate"),
         "scheduleddate", "crew", "duration",
         _is_late(F.col("scheduleddate"), F.col("due_day")).alias("is_late"),
@@ -204,79 +220,59 @@ UNPLACEABLE_COLUMNS = ("callid", "district", "earliest_startdate", "duedate", "d
 
 def unplaceable_jobs(jobs: DataFrame, calendar: DataFrame, shift_seconds: int = SHIFT_SECONDS) -> DataFrame:
     """Jobs that no schedule of the month can place, whatever else is planned,
-    with the first reason that applies: ``missing_release``,
-    ``missing_duration``, ``longer_than_shift`` or
-    ``released_after_last_workday``.
+    with the first of ``UNPLACEABLE_REASONS`` that applies."""
+    judged = _judged_jobs(jobs, _workdays(calendar), shift_seconds).where(F.col("reason").isNotNull())
+    return judged.withColumn("duedate", F.col("due_day")).select(*UNPLACEABLE_COLUMNS)
 
-    Any one of them makes its whole district infeasible under the rules;
-    listing them per job lets the rest of the district be scheduled.
-    """
-    workdays = _workdays(calendar)
-    rows = _day_indices(jobs, workdays)
-    reason = (
-        F.when(F.col("earlystart").isNull(), F.lit("missing_release"))
-        .when(F.col("duration").isNull(), F.lit("missing_duration"))
-        .when(F.col("duration") > shift_seconds, F.lit("longer_than_shift"))
-        .when(F.col("release_idx") >= len(workdays), F.lit("released_after_last_workday"))
-    )
-    return rows.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
-        "callid", "district", "earliest_startdate", F.col("due_day").alias("duedate"), "duration", "reason",
-    )
 
+def crew_requirement(jobs: DataFrame, calendar: DataFrame, shift_seconds: int = SHIFT_SECONDS) -> DataFrame:
+    """Per district the fewest crews whose hours cover its placeable jobs.
 
-def crew_schedule_placeable(
-    jobs: DataFrame, calendar: DataFrame, crews: int = CREWS, shift_seconds: int = SHIFT_SECONDS
-) -> DataFrame:
-    """``crew_schedule`` over the jobs that can be placed; the others keep
-    one row each with ``schedule_status`` ``unplaceable`` and no date.
-
-    A district can still be proved infeasible, when its placeable demand
-    exceeds the crew time of the month.
+    For each workday, the jobs that can't start before it are divided by one
+    crew's time from that day on; ``crew_load`` is the greatest such quotient and
+    ``tightest_from`` the earliest day with it. Whether the jobs also pack into
+    whole shifts isn't tested. ``jobs`` are read twice.
     """
-    excluded = unplaceable_jobs(jobs, calendar, shift_seconds)
-    placeable = jobs.join(excluded.select("callid"), "callid", "left_anti")
-    scheduled = crew_schedule(placeable, calendar, crews, shift_seconds)
-    left_out = excluded.select(
-        "callid", "district", "earliest_startdate", "duedate",
-        F.lit(None).cast("date").alias("scheduleddate"),
-        F.lit(None).cast("int").alias("crew"),
-        "duration",
-        F.lit(None).cast("boolean").alias("is_late"),
-        F.lit("unplaceable").alias("schedule_status"),
+    workdays = _workdays(calendar)
+    judged = _judged_jobs(jobs, workdays, shift_seconds)
+    counted = judged.groupBy("district").agg(F.count_if(F.col("reason").isNull()).alias("jobs"))
+    # The quotient is greatest on a day that some job waits for; the first
+    # workday stands in where no job takes any time.
+    capacity = (F.lit(len(workdays)) - F.col("release_idx")) * F.lit(shift_seconds)
+    day = F.when(F.col("after") > 0, F.col("release_idx")).otherwise(F.lit(0))
+    need = F.struct(
+        (F.col("after") / capacity).alias("crew_load"),
+        (-day).alias("earliest"),
+        F.expr("after div capacity + if(after % capacity > 0, 1, 0)").alias("crews"),
+    )
+    tightest = _demand_from_day(judged.where(F.col("reason").isNull())).withColumn("capacity", capacity).groupBy("district").agg(
+        F.max(need).alias("need")
+    ).withColumn("index", -F.col("need.earliest"))
+    return counted.join(tightest, "district", "left").select(
+        "district",
+        "jobs",
+        F.coalesce("need.crew_load", F.lit(0.0)).alias("crew_load"),
+        F.coalesce("need.crews", F.lit(0)).cast("long").alias("crews_needed"),
+        _date_of(workdays, "index").alias("tightest_from"),
     )
-    return scheduled.unionByName(left_out)
 
 
 def single_district_schedule(
     jobs: DataFrame, calendar: DataFrame, crews: int = CREWS, shift_seconds: int = SHIFT_SECONDS
 ) -> DataFrame:
-    """Schedule one set of jobs (every row a job, repeats included).
+    """Schedule one set of jobs (every row a job, repeats included) without those
+    that the month can't hold (``unplaceable_jobs`` lists them).
 
-    Returns ``callid, earliest_startdate, duedate, scheduleddate``; no rows
-    when a job lacks a release, due date or duration, or no assignment is found.
+    Returns ``callid, earliest_startdate, duedate, scheduleddate``; no rows when
+    no schedule is found.
     """
     workdays = _workdays(calendar)
     n_days = len(workdays)
-    incomplete = (
-        F.col("earlystart").isNull() | F.col("duedate").isNull() | F.col("duration").isNull()
-        | (F.col("release_idx") >= n_days)
-    )
-    rows = _day_indices(jobs, workdays).withColumn("__group", F.lit(0))
-    carry = ["callid", "earliest_startdate", "due_day"]
-    # Any incomplete job, a job released after the month or longer than a
-    # shift, or demand beyond the month's capacity voids the set. The last
-    # check also bounds what the single packing task receives.
-    check = rows.agg(
-        F.count_if(incomplete).alias("bad"),
-        F.count_if(F.col("duration") > shift_seconds).alias("too_long"),
-        F.coalesce(F.sum("duration"), F.lit(0)).alias("demand"),
-    ).first()
-    capacity = n_days * crews * shift_seconds
-    if check["bad"] > 0 or check["too_long"] > 0 or check["demand"] > capacity:
-        return rows.sparkSession.createDataFrame(
-            [], "callid string, earliest_startdate date, duedate date, scheduleddate date"
-        )
-    packed = _pack(rows, "__group", carry, n_days, crews, shift_seconds)
+    placeable = _judged_jobs(jobs, workdays, shift_seconds).where(F.col("reason").isNull())
+    # Demand within the month's crew time also bounds what the one packing task receives.
+    demand = placeable.agg(F.coalesce(F.sum("duration"), F.lit(0))).first()[0]
+    rows = placeable.where(F.lit(demand <= n_days * crews * shift_seconds)).withColumn("_set", F.lit(0))
+    packed = _pack(rows, "_set", ["callid", "earliest_startdate", "due_day"], n_days, crews, shift_seconds)
     # An unsolved set comes back whole, without days.
     return packed.where(F.col("day_index").isNotNull()).select(
         "callid", "earliest_startdate", F.col("due_day").alias("duedate"),
@@ -329,31 +325,41 @@ def audit_schedule(
     )
 
 
-def schedule_rule_check(schedule: DataFrame, calendar: DataFrame, shift_seconds: int = SHIFT_SECONDS) -> DataFrame:
-    """Per district of a ``crew_schedule`` result: jobs, status, late jobs and
-    rule violations (assigned other than once + before release or off a
-    workday + crew-days over capacity). Late jobs and violations are null
-    unless the district is ``feasible``."""
-    workdays = calendar.select(F.col("workday").alias("scheduleddate"), F.lit(True).alias("__workday"))
-    rows = schedule.join(F.broadcast(workdays), "scheduleddate", "left")
-    per_call = rows.groupBy("district", "callid").agg(
-        F.count("scheduleddate").alias("times"),
-        F.count_if(
-            F.col("scheduleddate").isNotNull()
-            & ((F.col("scheduleddate") < F.col("earliest_startdate")) | F.col("__workday").isNull())
-        ).alias("misplaced"),
-        F.max(F.col("is_late").cast("int")).alias("late"),
-        F.first("schedule_status").alias("schedule_status"),
+def schedule_rule_check(
+    schedule: DataFrame, jobs: DataFrame, calendar: DataFrame, shift_seconds: int = SHIFT_SECONDS
+) -> DataFrame:
+    """A ``crew_schedule`` result checked against the planned ``jobs``, per district.
+
+    ``rule_violations`` counts placeable jobs assigned other than once, jobs
+    before their release or off a workday, and crew-days over capacity. It and
+    ``late_jobs`` are null unless the district's placeable jobs are ``feasible``.
+    """
+    workdays = calendar.select(F.col("workday").alias("scheduleddate"), F.lit(True).alias("on_workday"))
+    assigned = (
+        schedule.join(F.broadcast(workdays), "scheduleddate", "left")
+        .groupBy("callid")
+        .agg(
+            F.count("scheduleddate").alias("times"),
+            F.min("scheduleddate").alias("first_day"),
+            F.count_if(F.col("scheduleddate").isNotNull() & F.col("on_workday").isNull()).alias("off"),
+            F.max(F.col("is_late").cast("int")).alias("late"),
+            F.max("schedule_status").alias("status"),
+        )
     )
-    per_district = per_call.groupBy("district").agg(
+    release = F.to_date("earlystart")
+    placeable = F.coalesce(F.col("status") != "unplaceable", F.lit(True))
+    per_district = jobs.select("callid", "district", "earlystart").join(assigned, "callid", "left").groupBy("district").agg(
         F.count(F.lit(1)).alias("jobs"),
-        F.first("schedule_status").alias("schedule_status"),
+        F.count_if(~placeable).alias("unplaceable_jobs"),
+        F.max(F.when(placeable, F.col("status"))).alias("schedule_status"),
         F.coalesce(F.sum("late"), F.lit(0)).alias("late_jobs"),
-        F.count_if(F.col("times") != 1).alias("not_once"),
-        F.sum("misplaced").alias("misplaced"),
+        F.count_if(placeable & (F.coalesce("times", F.lit(0)) != 1)).alias("not_once"),
+        F.count_if((F.col("first_day") < release) | (F.col("off") > 0)).alias("misplaced"),
     )
+    # Crew-days are weighed with the planned durations.
     loads = (
-        schedule.where(F.col("scheduleddate").isNotNull())
+        schedule.where(F.col("scheduleddate").isNotNull()).select("callid", "scheduleddate", "crew")
+        .join(jobs.select("callid", "district", "duration"), "callid")
         .groupBy("district", "scheduleddate", "crew").agg(F.sum("duration").alias("load"))
         .groupBy("district").agg(F.count_if(F.col("load") > shift_seconds).alias("over"))
     )
@@ -361,7 +367,8 @@ def schedule_rule_check(schedule: DataFrame, calendar: DataFrame, shift_seconds:
     violations = F.col("not_once") + F.col("misplaced") + F.coalesce(F.col("over"), F.lit(0))
     return per_district.join(loads, "district", "left").select(
         "district",
-        F.col("jobs").cast("long"),
+        "jobs",
+        "unplaceable_jobs",
         "schedule_status",
         F.when(feasible, F.col("late_jobs")).cast("long").alias("late_jobs"),
         F.when(feasible, violations).cast("long").alias("rule_violations"),

@@ -262,10 +262,3 @@ def utilization_definitions_compare(fact: DataFrame, shift_seconds: int = SHIFT_
         (F.col("eligible_ratio") * F.lit(100.0)).alias("reported_eligible_pct"),
         "elapsed_split_pct",
     )
-    eligible = technician_utilization_reported(fact, shift_seconds).select(
-        "logon_id", F.col("utilization_pct").alias("reported_eligible_pct")
-    )
-    return split.join(eligible, "logon_id", "full").select(
-        "logon_id", "timestamp_split_pct", "reported_split_pct", "reported_eligible_pct",
-        "elapsed_split_pct",
-    )

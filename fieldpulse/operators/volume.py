@@ -36,16 +36,16 @@ def orders_with_job_code(work_order: DataFrame, job_code: DataFrame) -> DataFram
     return joined.select(*ORDER_JOB_CODE_COLUMNS)
 
 
-def volume_orders(orders: DataFrame) -> DataFrame:
+def volume_orders(orders: DataFrame, *carry: str) -> DataFrame:
     """Orders with an eligible time, a known job code and a description,
-    with their calendar ``date``."""
+    with their calendar ``date`` and the columns in ``carry``."""
     return (
         orders.where(
             F.col("eligible").isNotNull()
             & F.col("job_code_id").isNotNull()
             & F.col("core_description").isNotNull()
         )
-        .select("job_code_id", "core_description", F.to_date("eligible").alias("date"))
+        .select("job_code_id", "core_description", F.to_date("eligible").alias("date"), *carry)
     )
 
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldpulse.operators import profile
+from fieldpulse.operators import profile, record_checks
 from fieldpulse.schemas import WORK_ORDER_TABLES
-from fieldpulse.session import output_folder
-from fieldpulse.sources import read_table, read_tables
+from fieldpulse.session import checkpointed, output_folder
+from fieldpulse.sources import read_table, read_tables, write_table
 
 PROFILED_TABLES = (*WORK_ORDER_TABLES, "planning", "actuals", "zip_boundary", "holiday")
 
@@ -26,3 +26,14 @@ def reference_integrity(spark: SparkSession, folder: str, quarantine: str | None
 
 def order_state_fanout(spark: SparkSession, folder: str) -> DataFrame:
     return profile.order_state_fanout(read_table(spark, folder, "order_state"))
+
+
+def state_record_quarantine(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Check every order-state record; write those without faults to the table
+    ``clean`` and the others to ``quarantine`` under ``target``, and return the
+    faults, one row each."""
+    target = target or output_folder(spark, "state-records")
+    checked = checkpointed(record_checks.checked_records(read_table(spark, folder, "order_state")))
+    write_table(checked.where("size(faults) = 0").drop("faults"), f"{target}/clean")
+    write_table(checked.where("size(faults) > 0").drop("faults"), f"{target}/quarantine")
+    return record_checks.named_faults(checked)

@@ -44,3 +44,25 @@ SELECT for_order, CAST(sum(copies) AS BIGINT) AS state_rows,
 FROM whole GROUP BY for_order HAVING sum(copies) > 1"""
 
 ORDER_STATE_STREAM_INGEST_SQL = "SELECT DISTINCT * FROM order_state"
+
+
+def _state_faults() -> str:
+    stamps = ("dispatch_at", "received_at", "acknowledged_at", "enroute_at", "onsite_at", "completed", "closed")
+    parts = [
+        f"SELECT order_state_id, '{stamp}' AS column_name, 'out_of_order' AS fault FROM order_state "
+        f"WHERE {' OR '.join(f'{stamp} < {earlier}' for earlier in stamps[:i])}"
+        for i, stamp in enumerate(stamps) if i
+    ]
+    for time in ("total_time_en_route", "total_time_on_site"):
+        text = f"trim({time}, ' ' || chr(9) || chr(10) || chr(13))"
+        number = f"regexp_full_match({text}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')"
+        parts.append(f"SELECT order_state_id, '{time}', 'not_a_number' FROM order_state WHERE NOT {number}")
+        parts.append(f"SELECT order_state_id, '{time}', 'negative' FROM order_state WHERE CASE WHEN {number} THEN CAST({text} AS DOUBLE) < 0 END")
+    parts.append(
+        "SELECT order_state_id, 'completed', 'missing' FROM order_state "
+        "WHERE completed IS NULL AND order_state IN ('COMPLETED', 'CLOSED')"
+    )
+    return "\nUNION\n".join(parts)
+
+
+STATE_RECORD_QUARANTINE_SQL = _state_faults()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldpulse.operators import calendar as cal
 from fieldpulse.operators import reconcile
 from fieldpulse.operators import scheduling as sched
-from fieldpulse.session import output_folder
+from fieldpulse.session import checkpointed, output_folder
 from fieldpulse.sources import read_actuals, read_holidays, read_planning, write_schedule_csv
 from fieldpulse.sources.tables import table_path
 
@@ -56,10 +56,19 @@ def crew_schedule(
     spark: SparkSession, folder: str, year: int = YEAR, month: int = MONTH, target: str | None = None,
     planning: str | None = None, crews: int = sched.CREWS, shift_seconds: int = sched.SHIFT_SECONDS,
 ) -> DataFrame:
-    """Schedule every district, write the schedule CSV, return the schedule.
+    """Schedule every district's placeable jobs, write the schedule CSV and
+    return one row per job, those that the month can't hold marked as such.
     ``planning`` may name an extract of its own, CSV or Parquet."""
     calendar = workday_calendar(spark, folder, year, month)
-    schedule = sched.crew_schedule(jobs(spark, folder, planning), calendar, crews, shift_seconds)
+    planned = checkpointed(jobs(spark, folder, planning))
+    return _written_schedule(spark, planned, calendar, target, crews, shift_seconds)
+
+
+def _written_schedule(
+    spark: SparkSession, planned: DataFrame, calendar: DataFrame, target: str | None = None,
+    crews: int = sched.CREWS, shift_seconds: int = sched.SHIFT_SECONDS,
+) -> DataFrame:
+    schedule = sched.crew_schedule(planned, calendar, crews, shift_seconds)
     # Materialise once: the CSV and the returned rows come from the same run
     # of the packer, and the written copy cuts the lineage.
     stored = output_folder(spark, "crew_schedule")
@@ -69,52 +78,35 @@ def crew_schedule(
     return schedule
 
 
-def schedule_unplaceable_jobs(spark: SparkSession, folder: str, year: int = YEAR, month: int = MONTH) -> DataFrame:
-    """Per planned job that no schedule of the month can place, the reason."""
-    return sched.unplaceable_jobs(jobs(spark, folder), workday_calendar(spark, folder, year, month))
-
-
-def crew_schedule_placeable(
-    spark: SparkSession, folder: str, year: int = YEAR, month: int = MONTH, target: str | None = None,
-    planning: str | None = None, crews: int = sched.CREWS, shift_seconds: int = sched.SHIFT_SECONDS,
+def crew_requirement(
+    spark: SparkSession, folder: str, year: int = YEAR, month: int = MONTH, shift_seconds: int = sched.SHIFT_SECONDS
 ) -> DataFrame:
-    """Schedule every district's placeable jobs, write the schedule CSV and
-    return the schedule with the unplaceable jobs listed as such.
-    ``planning`` may name an extract of its own, CSV or Parquet."""
-    calendar = workday_calendar(spark, folder, year, month)
-    schedule = sched.crew_schedule_placeable(jobs(spark, folder, planning), calendar, crews, shift_seconds)
-    stored = output_folder(spark, "crew_schedule_placeable")
-    schedule.write.mode("overwrite").parquet(stored)
-    schedule = spark.read.parquet(stored)
-    write_schedule_csv(schedule, target or output_folder(spark, "placeable_schedule_csv"))
-    return schedule
+    """Per district the fewest crews that its planned jobs need in the month."""
+    return sched.crew_requirement(jobs(spark, folder), workday_calendar(spark, folder, year, month), shift_seconds)
 
 
-def placeable_schedule_audit(spark: SparkSession, folder: str, year: int = YEAR, month: int = MONTH) -> DataFrame:
-    """Schedule the placeable jobs and check every rule per district; fails
-    when a district reported feasible breaks a rule."""
-    calendar = workday_calendar(spark, folder, year, month)
-    schedule = crew_schedule_placeable(spark, folder, year, month)
-    checked = sched.schedule_rule_check(schedule.where("schedule_status != 'unplaceable'"), calendar)
-    return _raise_on_broken(spark, checked, "placeable_schedule_audit")
+def schedule_unplaceable_jobs(spark: SparkSession, folder: str, year: int = YEAR, month: int = MONTH) -> DataFrame:
+    """Per planned job that no schedule of the month can place, the reason."""
+    return sched.unplaceable_jobs(jobs(spark, folder), workday_calendar(spark, folder, year, month))
 
 
 def placeable_schedule_variance(spark: SparkSession, folder: str, year: int = YEAR, month: int = MONTH) -> DataFrame:
-    """Planned against actual work per date for the schedule of the
-    placeable jobs: scheduled calls per date next to outcome rows per actual
-    start date, with the difference and its label."""
-    schedule = crew_schedule_placeable(spark, folder, year, month)
+    """Planned against actual work per date for the crew schedule: scheduled
+    calls per date next to outcome rows per actual start date, with the
+    difference and its label."""
+    schedule = crew_schedule(spark, folder, year, month)
     merged = reconcile.merge_actuals(schedule.where("scheduleddate IS NOT NULL"), read_actuals_csv(spark, folder))
     return reconcile.schedule_variance(merged)
 
 
 def schedule_run_audit(spark: SparkSession, folder: str, year: int = YEAR, month: int = MONTH) -> DataFrame:
     """Schedule every district, write the CSV, and check every rule per
-    district; fails when a district reported feasible breaks a rule."""
+    district against the planned jobs; fails when a district reported feasible
+    breaks a rule."""
     calendar = workday_calendar(spark, folder, year, month)
-    schedule = crew_schedule(spark, folder, year, month)
-    checked = sched.schedule_rule_check(schedule, calendar)
-    return _raise_on_broken(spark, checked, "schedule_run_audit")
+    planned = checkpointed(jobs(spark, folder))
+    schedule = _written_schedule(spark, planned, calendar)
+    return _raise_on_broken(spark, sched.schedule_rule_check(schedule, planned, calendar), "schedule_run_audit")
 
 
 def _raise_on_broken(spark: SparkSession, checked: DataFrame, label: str) -> DataFrame:
@@ -139,9 +131,12 @@ def single_district_schedule(
     target: str | None = None,
 ) -> DataFrame:
     """Schedule one district's jobs of one due timestamp and write the CSV
-    (only when a schedule is found)."""
+    (only when a schedule is found). Jobs that the month can't hold are left
+    out and written, with the reason, beside it."""
     calendar = workday_calendar(spark, folder, year, month)
-    result = sched.single_district_schedule(district_due_jobs(spark, folder, district, due), calendar)
+    due_jobs = district_due_jobs(spark, folder, district, due)
+    sched.unplaceable_jobs(due_jobs, calendar).write.parquet(output_folder(spark, "single_schedule_left_out"))
+    result = sched.single_district_schedule(due_jobs, calendar)
     stored = output_folder(spark, "single_district_schedule")
     result.write.mode("overwrite").parquet(stored)
     result = spark.read.parquet(stored)

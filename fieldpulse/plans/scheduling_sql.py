@@ -81,8 +81,27 @@ reasoned AS (
          duration,
          CASE WHEN earlystart IS NULL THEN 'missing_release'
               WHEN duration IS NULL THEN 'missing_duration'
+              WHEN duration < 0 THEN 'negative_duration'
               WHEN duration > 28800 THEN 'longer_than_shift'
               WHEN CAST(earlystart AS DATE) > (SELECT max(workday) FROM cal) THEN 'released_after_last_workday'
          END AS reason
   FROM jobs)
 SELECT * FROM reasoned WHERE reason IS NOT NULL"""
+
+CREW_REQUIREMENT_SQL = f"""
+WITH cal AS ({WORKDAY_CALENDAR_SQL}),
+jobs AS (SELECT DISTINCT * FROM ({READ_PLANNING_CSV_SQL})),
+counted AS (
+  SELECT * FROM jobs
+  WHERE duration BETWEEN 0 AND 28800 AND CAST(earlystart AS DATE) <= (SELECT max(workday) FROM cal)),
+needs AS (
+  SELECT district, workday, (SELECT count(*) FROM cal c WHERE c.workday >= d.workday) * 28800 AS capacity,
+         (SELECT coalesce(sum(duration), 0) FROM counted j WHERE j.district = s.district
+          AND CAST(earlystart AS DATE) > coalesce((SELECT max(workday) FROM cal c WHERE c.workday < d.workday), DATE '0001-01-01')) AS seconds
+  FROM (SELECT DISTINCT district FROM counted) s, cal d),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY district ORDER BY seconds / capacity DESC, workday) AS n FROM needs)
+SELECT p.district, (SELECT count(*) FROM counted c WHERE c.district = p.district) AS jobs,
+       coalesce(seconds / capacity, 0) AS crew_load,
+       CAST(coalesce(ceil(seconds / capacity), 0) AS BIGINT) AS crews_needed, workday AS tightest_from
+FROM (SELECT DISTINCT district FROM jobs) p LEFT JOIN ranked r ON p.district = r.district AND r.n = 1"""

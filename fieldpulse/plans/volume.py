@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldpulse.operators import demand
 from fieldpulse.operators import forecast as fc
 from fieldpulse.operators import volume as vol
 from fieldpulse.session import checkpointed, output_folder
@@ -114,3 +115,8 @@ def order_volume_forecast(spark: SparkSession, folder: str, n: int = 5, horizon:
     last_day = day.agg(F.max("period")).first()[0]
     weeks = vol.roll_up(day, "week").filter(F.date_add("period", 6) <= F.lit(last_day))
     return fc.weekly_forecast(weeks, n=n, horizon=horizon)
+
+
+def regional_demand_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dispatch area and job type, each month's orders against a year earlier."""
+    return demand.regional_demand_change(checkpointed(demand.monthly_area_counts(orders_with_job_code(spark, folder))))

@@ -82,3 +82,18 @@ SELECT 'day' AS grain, * FROM trend_day
 UNION ALL SELECT 'week', * FROM trend_week
 UNION ALL SELECT 'month', * FROM trend_month"""
 )
+
+REGIONAL_DEMAND_CHANGE_SQL = f"""
+WITH counts AS (
+  SELECT dispatch_area, core_description, CAST(date_trunc('month', eligible) AS DATE) AS month, count(*) AS orders
+  FROM ({ORDERS_WITH_JOB_CODE_SQL})
+  WHERE eligible IS NOT NULL AND job_code_id IS NOT NULL AND core_description IS NOT NULL AND dispatch_area IS NOT NULL
+  GROUP BY ALL),
+earlier AS (SELECT * REPLACE (CAST(month + INTERVAL 1 YEAR AS DATE) AS month) FROM counts),
+both_years AS (
+  SELECT dispatch_area, core_description, month, coalesce(c.orders, 0) AS orders, coalesce(e.orders, 0) AS orders_year_before
+  FROM counts c FULL JOIN earlier e USING (dispatch_area, core_description, month))
+SELECT *, orders - orders_year_before AS change,
+       CASE WHEN orders_year_before > 0 THEN (orders - orders_year_before) / orders_year_before * 100 END AS change_pct
+FROM both_years
+WHERE month BETWEEN (SELECT min(month) FROM earlier) AND (SELECT max(month) FROM counts)"""

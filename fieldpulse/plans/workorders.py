@@ -6,13 +6,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldpulse.operators import distributions as dist
-from fieldpulse.operators import durations, elapsed, hourly, intervals, lifecycle, overlap, response
+from fieldpulse.operators import backlog, durations, elapsed, hourly, idle, intervals, lifecycle, overlap, reassignment
+from fieldpulse.operators import response, restatement
 from fieldpulse.operators import utilization as util
 from fieldpulse.operators.fact import work_order_fact as build_fact
 from fieldpulse.operators.fact import work_order_fact_left as build_fact_left
+from fieldpulse.operators.geo import zip_map_layer as add_to_features
 from fieldpulse.operators.geo import zip_utilization_geo as match_geo
 from fieldpulse.session import checkpointed, output_folder
-from fieldpulse.sources import read_table, read_work_order_tables, read_zip_boundaries
+from fieldpulse.sources import read_map_features, read_table, read_work_order_tables, read_zip_boundaries, write_map_features
 from fieldpulse.sources.tables import table_path
 
 
@@ -80,6 +82,15 @@ def zip_utilization_geo(spark: SparkSession, folder: str, boundaries: str | None
     return match_geo(zip_utilization(spark, folder), shapes)
 
 
+def zip_map_layer(spark: SparkSession, folder: str, boundaries: str, target: str | None = None) -> DataFrame:
+    """Utilization per ZIP added to the GeoJSON Features at ``boundaries`` and
+    written as a map layer, one Feature per line."""
+    # The layer is written and returned, so its figures are computed once.
+    layer = checkpointed(add_to_features(zip_utilization(spark, folder), read_map_features(spark, boundaries)))
+    write_map_features(layer, target or output_folder(spark, "zip-map-layer") + ".geojsonl")
+    return layer
+
+
 def jobs_per_technician(spark: SparkSession, folder: str) -> DataFrame:
     return util.jobs_per_technician(fact(spark, folder))
 
@@ -213,3 +224,24 @@ def read_zip_boundaries_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def holidays(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "holiday")
+
+
+def technician_idle_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches between two jobs of a technician's day with no work open."""
+    return idle.idle_gaps(checkpointed(idle.work_starts(fact(spark, folder))))
+
+
+def utilization_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per technician and month, utilization at the month's close and now."""
+    return restatement.utilization_restatement(build_fact(read_work_order_tables(spark, folder), carry=("timestamp",)))
+
+
+def order_backlog_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dispatch area and day, orders opened, finished, open and overdue."""
+    changes = backlog.backlog_changes(read_table(spark, folder, "work_order"), read_table(spark, folder, "order_state"))
+    return backlog.order_backlog_daily(checkpointed(changes))
+
+
+def reassignment_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dispatch area and job code, how often orders change technicians."""
+    return reassignment.reassignment_rate(read_work_order_tables(spark, folder))

@@ -13,14 +13,14 @@ def _lenient(col: str) -> str:
     return f"CASE WHEN regexp_full_match(trim({col}), '{_NUMBER}') THEN CAST(trim({col}) AS DOUBLE) END"
 
 
-def _fact(join: str) -> str:
+def _fact(join: str, extra: str = "") -> str:
     return f"""
 SELECT o.order_id, o.order_num, s.order_num AS state_order_num, o.job_code, j.name, j.core_description,
        o.eligible, o.dispatch_area, o.slr_zip, o.slr_city, s.order_state_id, s.latest_assignment,
        {_lenient('s.total_time_en_route')} AS travel_reported,
        {_lenient('s.total_time_on_site')} AS site_reported,
        s.dispatch_at, s.received_at, s.acknowledged_at, s.enroute_at, s.onsite_at, s.completed, s.closed,
-       u.user_id, u.logon_id
+       u.user_id, u.logon_id{extra}
 FROM work_order o
 {join} job_code j ON o.job_code = j.job_code_id
 {join} order_state s ON o.order_id = s.for_order
@@ -416,3 +416,82 @@ SELECT logon_id, date, hour, slices, work_minutes, order_count,
        CASE WHEN 60.0 - work_minutes < 0 THEN 0.0 ELSE 60.0 - work_minutes END AS idle_minutes,
        CASE WHEN work_minutes - 60.0 < 0 THEN 0.0 ELSE work_minutes - 60.0 END AS overbooked_minutes
 FROM summed"""
+
+TECHNICIAN_IDLE_GAPS_SQL = f"""
+WITH fact AS ({FACT}),
+jobs AS (
+  SELECT DISTINCT logon_id, enroute_at, completed FROM fact
+  WHERE logon_id IS NOT NULL AND enroute_at < completed AND coalesce(closed >= completed, true)),
+swept AS (
+  SELECT *, max(completed) OVER (PARTITION BY logon_id ORDER BY enroute_at, completed
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS last_end
+  FROM jobs)
+SELECT logon_id, last_end AS gap_start, enroute_at AS gap_end,
+       (epoch_us(enroute_at) - epoch_us(last_end)) / 6e7 AS idle_minutes
+FROM swept WHERE last_end < enroute_at AND CAST(last_end AS DATE) = CAST(enroute_at AS DATE)"""
+
+
+def _monthly(source: str) -> str:
+    return f"""
+SELECT logon_id, month, count(*) AS days, avg(pct) AS pct
+FROM (SELECT logon_id, CAST(date_trunc('month', date) AS DATE) AS month, date,
+             (coalesce(sum(travel_seconds), 0) + coalesce(sum(site_seconds), 0)) / 252.0 AS pct
+      FROM {source} WHERE logon_id IS NOT NULL GROUP BY logon_id, date)
+GROUP BY logon_id, month"""
+
+
+UTILIZATION_RESTATEMENT_SQL = f"""
+WITH fact AS ({_fact("JOIN", ", s.timestamp AS loaded")}),
+durations AS ({_DURATIONS.format(src='fact')}),
+slices AS ({_SPLIT.format(src='durations')}),
+in_time AS (SELECT * FROM slices WHERE loaded < date_trunc('month', date) + INTERVAL 1 MONTH),
+now AS ({_monthly('slices')}),
+close AS ({_monthly('in_time')})
+SELECT n.logon_id, n.month, coalesce(c.days, 0) AS days_at_close, c.pct AS pct_at_close, n.days AS days_now, n.pct AS pct_now
+FROM now n LEFT JOIN close c ON n.logon_id = c.logon_id AND n.month = c.month"""
+
+ORDER_BACKLOG_DAILY_SQL = """
+WITH last AS (
+  SELECT *, row_number() OVER (PARTITION BY for_order ORDER BY dispatch_at DESC NULLS LAST, order_state_id DESC) AS n
+  FROM order_state),
+orders AS (
+  SELECT dispatch_area, CAST(eligible AS DATE) AS open, CAST(expires AS DATE) AS expires,
+         greatest(CAST(eligible AS DATE), CAST(
+           CASE WHEN order_state IN ('COMPLETED', 'CLOSED') THEN coalesce(completed, l.timestamp)
+                WHEN order_state = 'CANCELLED' THEN l.timestamp END AS DATE)) AS latest,
+         order_state IN ('COMPLETED', 'CLOSED', 'CANCELLED') AS ended
+  FROM work_order o LEFT JOIN last l ON o.order_id = l.for_order AND l.n = 1
+  WHERE eligible IS NOT NULL AND dispatch_area IS NOT NULL),
+dated AS (SELECT * EXCLUDE (latest, ended), CASE WHEN ended THEN latest END AS finish FROM orders),
+grid AS (
+  SELECT dispatch_area, CAST(d AS DATE) AS date
+  FROM (SELECT DISTINCT dispatch_area FROM dated),
+       (SELECT unnest(generate_series(min(open)::TIMESTAMP, max(open)::TIMESTAMP, INTERVAL 1 DAY)) AS d FROM dated))
+SELECT g.dispatch_area, g.date, count(*) FILTER (WHERE open = date) AS opened,
+       count(*) FILTER (WHERE finish = date) AS finished,
+       count(*) FILTER (WHERE coalesce(finish > date, true)) AS open_orders,
+       count(*) FILTER (WHERE coalesce(finish > date, true) AND expires < date) AS overdue_orders
+FROM grid g JOIN dated d ON g.dispatch_area = d.dispatch_area AND d.open <= g.date
+GROUP BY g.dispatch_area, g.date
+UNION ALL
+SELECT *, 0, 0, 0, 0 FROM grid g
+WHERE date < (SELECT min(open) FROM dated d WHERE d.dispatch_area = g.dispatch_area)"""
+
+REASSIGNMENT_RATE_SQL = """
+WITH known AS (
+  SELECT a.*, u.logon_id FROM assignment a
+  LEFT JOIN resource r ON a.for_resource = r.resource_id LEFT JOIN tech_user u ON r.for_user = u.user_id),
+following AS (
+  SELECT *, lead(logon_id) OVER (PARTITION BY for_order ORDER BY dispatched, assignment_id) AS next_logon FROM known),
+handed AS (
+  SELECT for_order, count(*) FILTER (WHERE assignment_state = 'REASSIGNED' AND logon_id <> next_logon) AS handoffs
+  FROM following GROUP BY for_order)
+SELECT dispatch_area, job_code, count(*) AS orders, count(*) FILTER (WHERE handoffs > 0) AS handed_off_orders,
+       count(*) FILTER (WHERE handoffs > 0) / count(*) AS handed_off_share, sum(handoffs) / count(*) AS mean_handoffs
+FROM work_order o JOIN handed h ON o.order_id = h.for_order
+WHERE dispatch_area IS NOT NULL AND job_code IS NOT NULL GROUP BY dispatch_area, job_code"""
+
+#: Of the boundary table's own Features; the Feature texts are compared apart.
+ZIP_MAP_FIGURES_SQL = f"""
+SELECT b.feature_id, b.properties.zcta5ce10 AS zip5, z.daily_util_pct, z.total_worked, z.total_jobs
+FROM zip_boundary b LEFT JOIN ({ZIP_UTILIZATION_SQL}) z ON z.zip5 = b.properties.zcta5ce10"""

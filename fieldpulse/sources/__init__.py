@@ -13,11 +13,12 @@ from fieldpulse.sources.tables import (
 from fieldpulse.sources.extracts import (
     read_actuals,
     read_holidays,
+    read_map_features,
     read_planning,
     read_zip_boundaries,
     zip_boundaries_from_features,
 )
-from fieldpulse.sources.sinks import write_schedule_csv, write_table, written_row_counts
+from fieldpulse.sources.sinks import write_map_features, write_schedule_csv, write_table, written_row_counts
 
 __all__ = [
     "WorkOrderTables",
@@ -26,9 +27,11 @@ __all__ = [
     "read_work_order_tables",
     "read_actuals",
     "read_holidays",
+    "read_map_features",
     "read_planning",
     "read_zip_boundaries",
     "zip_boundaries_from_features",
+    "write_map_features",
     "write_schedule_csv",
     "write_table",
     "written_row_counts",

@@ -147,3 +147,19 @@ def read_zip_boundaries(spark: SparkSession, path: str) -> DataFrame:
         )
         return zip_boundaries_from_features(features)
     return zip_boundaries_from_features(spark.read.schema(ZIP_BOUNDARY).parquet(path))
+
+
+_FEATURE = T.MapType(T.StringType(), T.VariantType())
+
+
+def read_map_features(spark: SparkSession, path: str) -> DataFrame:
+    """The Features of a GeoJSON file, one row each: ``feature`` maps the name
+    of every member to its JSON value, so nothing of a Feature is lost.
+
+    A FeatureCollection is one JSON document and is read by one task. Files
+    ending in ``.geojsonl`` hold one Feature per line and are split at will.
+    """
+    if path.lower().endswith(".geojsonl"):
+        return spark.read.text(path).select(F.from_json("value", _FEATURE).alias("feature"))
+    collection = T.StructType([T.StructField("features", T.ArrayType(_FEATURE))])
+    return spark.read.schema(collection).option("multiLine", True).json(path).select(F.explode("features").alias("feature"))

@@ -51,3 +51,9 @@ def write_schedule_csv(schedule: DataFrame, path: str) -> str:
     )
     rows.write.mode("overwrite").option("header", True).csv(path)
     return path
+
+
+def write_map_features(layer: DataFrame, path: str) -> str:
+    """Write the GeoJSON texts in ``feature``, one Feature per line."""
+    layer.select("feature").write.mode("overwrite").text(path)
+    return path

@@ -1,4 +1,4 @@
-"""Scheduling the placeable jobs: unplaceable jobs are named per job with the
+"""Crew schedules: unplaceable jobs are named per job with the
 first reason that applies, and the rest of each district is scheduled
 within the rules."""
 
@@ -26,6 +26,7 @@ ROWS = [
     ("C7", "D1", "2023-02-02 07:00:00", "2023-03-31 23:59:00", 1800, "T", 1),  # released in February
     ("C8", "D1", "2023-01-31 07:00:00", None, 1800, "T", 1),            # no due date: never late
     ("C8", "D1", "2023-01-31 07:00:00", None, 1800, "T", 1),            # copy of a row
+    ("C11", "D1", "2023-01-05 07:00:00", "2023-01-31 23:59:00", -1800, "T", 1),  # negative duration
     ("C9", "D2", None, None, None, "T", 1),                              # several reasons: the first wins
     ("C10", "D3", "2023-01-02 07:00:00", "2023-01-31 23:59:00", 1800, "T", 1),
 ]
@@ -51,15 +52,16 @@ def test_unplaceable_reasons(planned):
         "C6": "longer_than_shift",
         "C7": "released_after_last_workday",
         "C9": "missing_release",
+        "C11": "negative_duration",
     }
 
 
 def test_placeable_schedule_rows_and_rules(planned):
     jobs, calendar = planned
-    result = sched.crew_schedule_placeable(jobs, calendar).collect()
+    result = sched.crew_schedule(jobs, calendar).collect()
     by_call = {r["callid"]: r for r in result}
-    assert len(result) == len(by_call) == 10
-    assert {c for c, r in by_call.items() if r["schedule_status"] == "unplaceable"} == {"C3", "C4", "C5", "C6", "C7", "C9"}
+    assert len(result) == len(by_call) == 11
+    assert {c for c, r in by_call.items() if r["schedule_status"] == "unplaceable"} == {"C3", "C4", "C5", "C6", "C7", "C9", "C11"}
     for c in ("C1", "C2", "C8", "C10"):
         r = by_call[c]
         assert r["schedule_status"] == "feasible"
@@ -76,6 +78,8 @@ def _expected_reason(row, last_workday):
         return "missing_release"
     if row["duration"] is None:
         return "missing_duration"
+    if row["duration"] < 0:
+        return "negative_duration"
     if row["duration"] > 28800:
         return "longer_than_shift"
     if row["earlystart"].date() > last_workday:
@@ -95,23 +99,50 @@ def test_placeable_schedule_on_tables(spark, data_root, scale):
     got = {r["callid"]: r["reason"] for r in scheduling.schedule_unplaceable_jobs(spark, folder).collect()}
     assert got == {c: why for c, why in expected.items() if why is not None}
 
-    schedule = scheduling.crew_schedule_placeable(spark, folder)
+    schedule = scheduling.crew_schedule(spark, folder)
     rows = schedule.collect()
     assert len(rows) == len(jobs) == len({r["callid"] for r in rows})
     for r in rows:
         assert (r["schedule_status"] == "unplaceable") == (expected[r["callid"]] is not None)
-    audit = scheduling.placeable_schedule_audit(spark, folder).collect()
+    audit = scheduling.schedule_run_audit(spark, folder).collect()
     assert audit
     for r in audit:
         if r["schedule_status"] == "feasible":
             assert r["rule_violations"] == 0
+        assert r["unplaceable_jobs"] == sum(expected[j["callid"]] is not None for j in jobs if j["district"] == r["district"])
     if scale == "sf0.1":
-        assert sum(r["schedule_status"] == "feasible" for r in audit) >= len(audit) // 2
+        assert sum(r["schedule_status"] == "feasible" for r in audit) >= len(audit) - 1
+
+
+def test_a_full_district_is_infeasible_and_needs_more_crews(spark, planned):
+    _, calendar = planned
+    # Made-up jobs: four shifts released on the last workday, and one job that takes no time.
+    rows = [(f"F{i}", "FULL", "2023-01-31 07:00:00", None, 28800, "T", 1) for i in range(4)]
+    rows += [("F9", "FULL", "2023-01-03 07:00:00", None, 28800, "T", 1), ("Z", "ZERO", "2023-01-10 07:00:00", None, 0, "T", 1),
+             ("U", "NONE", None, None, 1, "T", 1)]
+    jobs = sched.planned_jobs(parse_planning(spark.createDataFrame(rows, RAW)))
+    status = {r["callid"]: r["schedule_status"] for r in sched.crew_schedule(jobs, calendar).collect()}
+    assert status == {**{f"F{i}": "infeasible" for i in (0, 1, 2, 3, 9)}, "Z": "feasible", "U": "unplaceable"}
+    assert {r["schedule_status"] for r in sched.crew_schedule(jobs, calendar, crews=4).collect()} == {"feasible", "unplaceable"}
+    assert sorted(map(tuple, sched.crew_requirement(jobs, calendar).collect())) == [
+        ("FULL", 5, 4.0, 4, dt.date(2023, 1, 31)), ("NONE", 0, 0.0, 0, None), ("ZERO", 1, 0.0, 0, dt.date(2023, 1, 3)),
+    ]
+
+
+def test_the_check_finds_broken_rules(spark, planned):
+    jobs, calendar = planned
+    schedule = sched.crew_schedule(jobs, calendar)
+    checked = lambda rows: {r["district"]: r["rule_violations"] for r in sched.schedule_rule_check(rows, jobs, calendar).collect()}
+    assert checked(schedule) == {"D1": 0, "D2": None, "D3": 0}
+    # C2 fills a shift. All jobs on one Sunday: three off a workday, two of them before their release, and a crew-day too full.
+    moved = schedule.withColumn("scheduleddate", F.when(F.col("scheduleddate").isNotNull(), F.lit("2023-01-08").cast("date"))).withColumn("crew", F.lit(0))
+    assert checked(moved)["D1"] == 4
+    assert checked(schedule.where("callid <> 'C1'"))["D1"] == 1
 
 
 def test_placeable_variance_matches_a_direct_count(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
-    schedule = [r for r in scheduling.crew_schedule_placeable(spark, folder).collect() if r["scheduleddate"]]
+    schedule = [r for r in scheduling.crew_schedule(spark, folder).collect() if r["scheduleddate"]]
     actuals = scheduling.read_actuals_csv(spark, folder).collect()
     planned, actual = {}, {}
     for r in schedule:

@@ -40,6 +40,12 @@ JOBS = [
     (workorders, "job_duration_accuracy"),
     (workorders, "priority_response_times"),
     (workorders, "sector_density"),
+    (workorders, "technician_idle_gaps"),
+    (workorders, "utilization_restatement"),
+    (workorders, "order_backlog_daily"),
+    (workorders, "reassignment_rate"),
+    (volume, "regional_demand_change"),
+    (scheduling, "crew_requirement"),
     (volume, "orders_with_job_code"),
     (volume, "order_volume_counts"),
     (quality, "null_profile"),

@@ -41,11 +41,17 @@ CASES = [
     (workorders.sector_histogram, workorders_sql.SECTOR_HISTOGRAM_SQL),
     (workorders.sector_density, workorders_sql.SECTOR_DENSITY_SQL),
     (workorders.work_order_fact, workorders_sql.WORK_ORDER_FACT_SQL),
+    (workorders.technician_idle_gaps, workorders_sql.TECHNICIAN_IDLE_GAPS_SQL),
+    (workorders.utilization_restatement, workorders_sql.UTILIZATION_RESTATEMENT_SQL),
+    (workorders.order_backlog_daily, workorders_sql.ORDER_BACKLOG_DAILY_SQL),
+    (workorders.reassignment_rate, workorders_sql.REASSIGNMENT_RATE_SQL),
     (incremental.fact_incremental_merge, workorders_sql.FACT_INCREMENTAL_MERGE_SQL),
     (reports.utilization_report, reports_sql.UTILIZATION_REPORT_SQL),
     (quality.null_profile, quality_sql.NULL_PROFILE_SQL),
     (quality.reference_integrity, quality_sql.REFERENCE_INTEGRITY_SQL),
     (quality.order_state_fanout, quality_sql.ORDER_STATE_FANOUT_SQL),
+    (quality.state_record_quarantine, quality_sql.STATE_RECORD_QUARANTINE_SQL),
+    (volume.regional_demand_change, volume_sql.REGIONAL_DEMAND_CHANGE_SQL),
     (volume.orders_with_job_code, volume_sql.ORDERS_WITH_JOB_CODE_SQL),
     (volume.order_volume_counts, volume_sql.ORDER_VOLUME_COUNTS_SQL),
     (volume.date_bounds, volume_sql.DATE_BOUNDS_SQL),
@@ -59,6 +65,7 @@ CASES = [
     (scheduling.district_due_jobs, scheduling_sql.DISTRICT_DUE_JOBS_SQL),
     (scheduling.schedule_feasibility, scheduling_sql.SCHEDULE_FEASIBILITY_SQL),
     (scheduling.schedule_unplaceable_jobs, scheduling_sql.SCHEDULE_UNPLACEABLE_JOBS_SQL),
+    (scheduling.crew_requirement, scheduling_sql.CREW_REQUIREMENT_SQL),
     (scheduling.actuals_status_summary, scheduling_sql.ACTUALS_STATUS_SUMMARY_SQL),
 ]
 
@@ -69,6 +76,8 @@ ODD = {
     "dispatch_area_utilization", "sector_daily_utilization", "hourly_activity", "null_profile",
     "reference_integrity", "order_state_fanout", "volume_trend", "read_planning_csv",
     "schedule_feasibility", "actuals_status_summary", "lifecycle_stage_means", "schedule_unplaceable_jobs",
+    "technician_idle_gaps", "utilization_restatement", "order_backlog_daily", "reassignment_rate",
+    "state_record_quarantine", "regional_demand_change", "crew_requirement",
 }
 
 

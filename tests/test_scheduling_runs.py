@@ -16,43 +16,18 @@ def schedule(spark, data_root):
     return folder, scheduling.crew_schedule(spark, folder).cache()
 
 
-def test_one_row_per_call_and_status_matches_feasibility(spark, schedule):
+def test_all_districts_but_the_overfull_one_get_a_schedule(spark, schedule):
     folder, result = schedule
     jobs = scheduling.jobs(spark, folder)
     assert result.count() == jobs.count() == result.select("callid").distinct().count()
-    feas = {r["district"]: r["status"] for r in scheduling.schedule_feasibility(spark, folder).collect()}
-    statuses = {r["district"]: r["schedule_status"] for r in result.select("district", "schedule_status").distinct().collect()}
-    assert set(statuses) == set(feas)
-    for d, s in statuses.items():
-        assert (s == "infeasible") == (feas[d] == "infeasible")
-
-
-@pytest.fixture(scope="module")
-def packable(spark, data_root):
-    """The sf0.1 jobs without the rows that void a district (missing values,
-    over-long jobs, releases after the month), so the packer has work."""
-    folder = os.path.join(data_root, "sf0.1")
-    calendar = scheduling.workday_calendar(spark, folder)
-    last = calendar.agg(F.max("workday")).first()[0]
-    jobs = scheduling.jobs(spark, folder).where(
-        F.col("earlystart").isNotNull() & F.col("duration").isNotNull() & (F.col("duration") <= 28800)
-        & (F.to_date("earlystart") <= F.lit(last))
-    )
-    return calendar, sched.crew_schedule(jobs, calendar).cache()
-
-
-def test_packer_solves_tight_districts_within_the_rules(spark, packable):
-    calendar, result = packable
-    statuses = {r["district"]: r["schedule_status"] for r in result.select("district", "schedule_status").distinct().collect()}
-    assert "feasible" in statuses.values()
-    checked = sched.schedule_rule_check(result, calendar).collect()
-    assert all(r["rule_violations"] == 0 for r in checked if r["schedule_status"] == "feasible")
+    statuses = [r[0] for r in result.where("schedule_status <> 'unplaceable'").select("schedule_status", "district").distinct().collect()]
+    assert sorted(statuses) == ["feasible"] * 15 + ["infeasible"]
 
 
 def test_feasible_districts_obey_every_rule(spark, schedule):
     folder, result = schedule
     calendar = scheduling.workday_calendar(spark, folder)
-    checked = sched.schedule_rule_check(result, calendar).collect()
+    checked = sched.schedule_rule_check(result, scheduling.jobs(spark, folder), calendar).collect()
     for r in checked:
         if r["schedule_status"] == "feasible":
             assert r["rule_violations"] == 0
@@ -72,15 +47,13 @@ def test_unsolved_districts_have_no_dates(schedule):
     assert result.where("schedule_status = 'feasible' AND (scheduleddate IS NULL OR crew IS NULL)").count() == 0
 
 
-def test_run_audit_and_single_district(spark, data_root):
+def test_single_district_leaves_out_what_the_month_cannot_hold(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
-    audit = scheduling.schedule_run_audit(spark, folder)
-    assert audit.where("schedule_status = 'feasible' AND rule_violations <> 0").count() == 0
     due_jobs = scheduling.district_due_jobs(spark, folder)
+    left_out = sched.unplaceable_jobs(due_jobs, scheduling.workday_calendar(spark, folder)).count()
     single = scheduling.single_district_schedule(spark, folder).collect()
-    assert len(single) in (0, due_jobs.count())
-    for r in single:
-        assert r["scheduleddate"] >= r["earliest_startdate"]
+    assert single and len(single) == due_jobs.count() - left_out
+    assert all(r["scheduleddate"] >= r["earliest_startdate"] for r in single)
 
 
 def test_schedule_from_a_csv_file_with_own_crews(spark, tmp_path):

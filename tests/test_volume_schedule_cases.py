@@ -96,7 +96,7 @@ def test_feasibility_reasons(spark):
     assert got == {"LONG": "job_longer_than_shift", "LATE": "released_after_last_workday",
                    "MISSING": "missing_values", "OK": None, "FULL": "demand_exceeds_capacity"}
     statuses = {r["district"]: r["schedule_status"] for r in scheduling.crew_schedule(jobs, calendar).collect()}
-    assert statuses == {"LONG": "infeasible", "LATE": "infeasible", "MISSING": "infeasible",
+    assert statuses == {"LONG": "unplaceable", "LATE": "unplaceable", "MISSING": "unplaceable",
                         "OK": "feasible", "FULL": "infeasible"}
 
 
