@@ -13,8 +13,10 @@ round, and the merged ids are cached by two 64-bit hashes of the piece.
 from __future__ import annotations
 
 import base64
+import heapq
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +24,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldpulse.llm.textarrays import CHUNK_CHARS, MARK, OTHER, SPACE, char_classes, chunks, codepoints, offsets, slice_hashes
+from fieldpulse.llm.textarrays import CHUNK_CHARS, MARK, OTHER, SPACE, char_classes, chunks, codepoints, offsets
 
-#: The cache has two to this power slots, one piece each, and starts afresh when so many ids are held.
-SLOT_BITS, CACHED_IDS = 21, 8_000_000
+#: The cache starts afresh when it holds so many pieces, or ids.
+CACHED_PIECES, CACHED_IDS = 400_000, 4_000_000
+#: Pieces of more bytes merge on their own.
+LONG_PIECE = 512
 _NEVER = 1 << 30
 
 
@@ -93,9 +97,8 @@ class ByteBpe:
         self._forget()
 
     def _forget(self) -> None:
-        slots = 1 << SLOT_BITS
-        self.keys, self.checks = np.zeros(slots, dtype=np.uint64), np.zeros(slots, dtype=np.uint64)
-        self.place, self.count = np.zeros(slots, dtype=np.int32), np.zeros(slots, dtype=np.int32)
+        self.known: dict[bytes, int] = {}
+        self.place, self.count = np.zeros(CACHED_PIECES, dtype=np.int64), np.zeros(CACHED_PIECES, dtype=np.int64)
         self.ids, self.held = np.zeros(1 << 16, dtype=np.int32), 0
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -110,7 +113,7 @@ class ByteBpe:
             own, n = self._encode(parts[lo:hi])
             ids.append(own)
             counts.append(n)
-            if self.held > CACHED_IDS:
+            if self.held > CACHED_IDS or len(self.known) > CACHED_PIECES:
                 self._forget()
         sizes = np.zeros(len(texts), dtype=np.int64)
         np.add.at(sizes, np.array(owner, dtype=np.int64), np.concatenate(counts))
@@ -127,26 +130,76 @@ class ByteBpe:
         if not len(codes):
             return np.zeros(0, dtype=np.int32), np.zeros(len(texts), dtype=np.int64)
         heads = piece_starts(codes, starts)
-        ends = np.append(heads[1:], len(codes))
-        keys, checks = slice_hashes(codes, heads, ends), slice_hashes(codes.astype(np.uint64) ** np.uint64(2), heads, ends)
-        slots = (keys >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-        place, count = self.place[slots], self.count[slots]
-        miss = np.flatnonzero((self.keys[slots] != keys) | (self.checks[slots] != checks) | (count == 0))
-        if len(miss):
-            _, first, same = np.unique(keys[miss], return_index=True, return_inverse=True)
-            new = miss[first]
-            data = np.frombuffer("".join(texts).encode("utf-8", "surrogatepass"), dtype=np.uint8)
-            width = offsets(1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF).astype(np.int64))
-            ids, counts = self._merged(*_gathered(data, width[heads[new]], width[ends[new]] - width[heads[new]]))
-            places = self.held + offsets(counts)[:-1]
+        data = "".join(texts).encode("utf-8", "surrogatepass")
+        width = offsets(1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF).astype(np.int64))
+        pieces = _binary(data, width[np.append(heads, len(codes))]).dictionary_encode()
+        distinct, begins = pieces.dictionary.buffers()[2].to_pybytes(), np.frombuffer(pieces.dictionary.buffers()[1], dtype=np.int32)
+        ends = begins[: len(pieces.dictionary) + 1].tolist()
+        places = self._places([distinct[a:b] for a, b in zip(ends, ends[1:])])[pieces.indices.to_numpy()]
+        ids, total = _gathered(self.ids, self.place[places], self.count[places])
+        return ids, np.diff(total[np.searchsorted(heads, starts)])
+
+    def _places(self, pieces: list[bytes]) -> np.ndarray:
+        """The cache entry of each of these distinct pieces, new ones merged now."""
+        places = np.fromiter(map(self.known.get, pieces, repeat(-1)), dtype=np.int64, count=len(pieces))
+        new = np.flatnonzero(places < 0)
+        if len(new):
+            merged = self._merge_all([pieces[i] for i in new.tolist()])
+            places[new] = np.arange(len(self.known), len(self.known) + len(new))
+            self.known.update(zip((pieces[i] for i in new.tolist()), places[new].tolist()))
+            ids, counts = merged
             if self.held + len(ids) > len(self.ids):
                 self.ids = np.concatenate([self.ids, np.zeros(len(self.ids) + len(ids), dtype=np.int32)])
+            if len(self.known) > len(self.place):
+                more = np.zeros(len(self.known), dtype=np.int64)
+                self.place, self.count = np.concatenate([self.place, more]), np.concatenate([self.count, more])
             self.ids[self.held : self.held + len(ids)] = ids
+            self.place[places[new]], self.count[places[new]] = self.held + offsets(counts)[:-1], counts
             self.held += len(ids)
-            self.keys[slots[new]], self.checks[slots[new]], self.place[slots[new]], self.count[slots[new]] = keys[new], checks[new], places, counts
-            place[miss], count[miss] = places[same], counts[same]
-        ids, total = _gathered(self.ids, place, count)
-        return ids, np.diff(total[np.searchsorted(heads, starts)])
+        return places
+
+    def _merge_all(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces in one array, and their number per piece."""
+        short = [piece if len(piece) <= LONG_PIECE else b"" for piece in pieces]
+        ids, counts = self._merged(np.frombuffer(b"".join(short), dtype=np.uint8), offsets([len(piece) for piece in short]))
+        if len(long := [i for i, piece in enumerate(short) if not piece]):
+            parts = np.split(ids, np.cumsum(counts)[:-1])
+            for i in long:
+                parts[i] = self._merged_alone(pieces[i])
+                counts[i] = len(parts[i])
+            ids = np.concatenate(parts)
+        return ids, counts
+
+    @cached_property
+    def _pair_ranks(self) -> dict[int, int]:
+        return dict(zip(self.pairs.tolist(), self.built.tolist()))
+
+    def _merged_alone(self, piece: bytes) -> np.ndarray:
+        """The ids of one piece: a heap gives the next pair, and links lead from each token to its neighbours."""
+        tokens = self.of_byte[np.frombuffer(piece, dtype=np.uint8)].tolist()
+        end = len(tokens)
+        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+        rank_of = self._pair_ranks.get
+        ranks = [rank_of(a << 32 | b, _NEVER) for a, b in zip(tokens, tokens[1:])] + [_NEVER]
+        heap = [rank << 32 | at for at, rank in enumerate(ranks) if rank < _NEVER]
+        heapq.heapify(heap)
+        while heap:
+            lowest = heapq.heappop(heap)
+            rank, at = lowest >> 32, lowest & 0xFFFFFFFF
+            if ranks[at] != rank:
+                continue  # one of the two has merged with another since
+            gone = after[at]
+            tokens[at], tokens[gone], ranks[gone] = rank, -1, _NEVER
+            after[at] = after[gone]
+            if after[at] < end:
+                before[after[at]] = at
+            for left in (at, before[at]):
+                if left >= 0:
+                    right = after[left]
+                    ranks[left] = rank_of(tokens[left] << 32 | tokens[right], _NEVER) if right < end else _NEVER
+                    if ranks[left] < _NEVER:
+                        heapq.heappush(heap, ranks[left] << 32 | left)
+        return np.array([token for token in tokens if token >= 0], dtype=np.int32)
 
     def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The token that each pair merges into, which is also its rank."""
@@ -161,7 +214,7 @@ class ByteBpe:
         rank = np.full(len(tokens), _NEVER, dtype=np.int64)
         inner = np.flatnonzero(owner[1:] == owner[:-1])
         rank[inner] = self._ranks_of(tokens[inner], tokens[inner + 1])
-        done = []
+        done = [(owner[:0], tokens[:0])]
         while len(tokens):
             heads = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
             lowest = np.minimum.reduceat(rank << 32 | np.arange(len(rank)), heads)
@@ -199,7 +252,7 @@ def _gathered(values: np.ndarray, begin: np.ndarray, length: np.ndarray) -> tupl
     return values[np.repeat(begin - ends[:-1], length) + np.arange(ends[-1])], ends
 
 
-def _binary(data: np.ndarray, begins: np.ndarray) -> pa.Array:
+def _binary(data: np.ndarray | bytes, begins: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(begins) - 1, [None, pa.py_buffer(begins.astype(np.int32)), pa.py_buffer(data)])
 
 

@@ -35,6 +35,23 @@ def test_encoding_equals_the_library(ranks, library):
     assert all(data[a:b].tobytes() == t.encode() for t, a, b in zip(texts, places, places[1:]))
 
 
+def test_long_words(ranks, library):
+    # Two words whose usual polynomial hashes are equal, and words that merge on their own.
+    swaps = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    draw = random.Random(2)
+    texts = [swaps, swaps.translate(str.maketrans("ab", "ba")), *("".join(draw.choices("abcdeé", k=k)) for k in (511, 512, 513, 5000)), "漢" * 700]
+    ids, starts = byte_bpe.ByteBpe(ranks).encode(texts + texts)
+    assert all(library.encode_ordinary(t) == ids[a:b].tolist() for t, a, b in zip(texts + texts, starts, starts[1:]))
+
+
+def test_the_cache_starts_afresh(ranks, library, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "CACHED_PIECES", 50)
+    monkeypatch.setattr(byte_bpe, "CHUNK_CHARS", 200)
+    text = " ".join(f"word{i} {i * 7}" for i in range(3000))
+    ids, _ = byte_bpe.ByteBpe(ranks).encode([text, text])
+    assert ids.tolist() == library.encode_ordinary(text) * 2
+
+
 def test_every_token_merges_to_itself(ranks):
     bpe = byte_bpe.coder(ranks)
     _, counts = bpe._merged(bpe.bytes, bpe.begin)
