@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldpulse.llm.rows import drop_rows, row_digest
 from fieldpulse.llm.textarrays import chunks, mixed, word_hashes
 
 #: Share of an item's words that may be edited.
@@ -191,6 +192,12 @@ def find_items(
     nine in ten are found from twelve words on and about four in five below;
     of unchanged items, practically all.
     """
+    named = docs.select(F.col(id_column).cast("long"), F.col(text))
+    return _search(named, "long", benchmark, item_id, item_text, least_words).toDF(id_column, item_id, "edits", "last_word")
+
+
+def _search(docs: DataFrame, key: str, benchmark: DataFrame, item_id: str, item_text: str, least_words: int) -> DataFrame:
+    """``find_items`` for documents given as a key of type ``key`` and a text."""
     spark = docs.sparkSession
     items = benchmark.select(F.col(item_id).cast("long").alias("id"), F.col(item_text).alias("text")).filter("text is not null")
     blocks = items.count() // BLOCK_ITEMS + 1
@@ -198,8 +205,8 @@ def find_items(
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).toPandas()
         shared = spark.sparkContext.broadcast((rows["id"].astype(object).where(rows["id"].notna(), None).tolist(), rows["text"].tolist()))
-        found.append(docs.select(F.col(id_column).cast("long"), F.col(text)).mapInArrow(_finder(shared, least_words), "doc long, item long, edits int, last_word long"))
-    return reduce(DataFrame.union, found).toDF(id_column, item_id, "edits", "last_word")
+        found.append(docs.mapInArrow(_finder(shared, least_words), f"doc {key}, item long, edits int, last_word long"))
+    return reduce(DataFrame.union, found)
 
 
 def _finder(shared, least_words: int):
@@ -214,13 +221,17 @@ def _finder(shared, least_words: int):
                 for number, item, edits, end in index.find(own[lo:hi])
             ]
             columns = zip(*rows) if rows else [()] * 4
-            types = (pa.int64(), pa.int64(), pa.int32(), pa.int64())
+            types = (names.type, pa.int64(), pa.int32(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc", "item", "edits", "last_word"])
 
     return found
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the rows that contain a benchmark item; rows without an id stay."""
-    found = find_items(docs, benchmark, id_column, text).select(F.col(id_column).alias("_found")).distinct()
-    return docs.join(found, F.col(id_column) == F.col("_found"), "left_anti")
+def remove_contaminated(
+    docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text", least_words: int = 1
+) -> DataFrame:
+    """``docs`` without the rows that contain a benchmark item of at least
+    ``least_words`` words. Each row is judged by its own text, whatever its id."""
+    rows = docs.select(row_digest(id_column, text).alias("digest"), F.col(text))
+    found = _search(rows, "binary", benchmark, item_id, item_text, least_words).select(F.col("doc").alias("digest"))
+    return drop_rows(docs, id_column, text, found)

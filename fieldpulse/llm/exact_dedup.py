@@ -122,7 +122,7 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "te
 
 def deduplicate(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row for each distinct text, all columns kept."""
-    kept = exact_duplicates(docs, id_column, text).filter("kept").select(F.col(id_column).alias("_kept_id"), F.col("text_sha256").alias("_kept_sha"))
-    marked = docs.withColumn("_sha", text_digest(text))
-    same = F.col(id_column).eqNullSafe(F.col("_kept_id")) & (F.col("_sha") == F.col("_kept_sha"))
-    return marked.join(kept, same, "left_semi").dropDuplicates([id_column, "_sha"]).drop("_sha")
+    kept = exact_duplicates(docs, id_column, text).filter("kept").select(F.col(id_column).alias("_kept_id"), F.unhex("text_sha256").alias("_kept_sha"))
+    marked = docs.select(F.struct(*docs.columns).alias("_row"), F.unhex(text_digest(text)).alias("_sha"))
+    same = F.col("_row")[id_column].eqNullSafe(F.col("_kept_id")) & (F.col("_sha") == F.col("_kept_sha"))
+    return marked.join(kept, same, "left_semi").dropDuplicates(["_sha"]).select("_row.*")

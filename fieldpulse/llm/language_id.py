@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldpulse.llm.textarrays import LETTER, MARK, char_classes, chunks, codepoints
@@ -117,12 +117,8 @@ def fit(docs: DataFrame, text: str = "text", language: str = "lang") -> Model:
     return Model(languages, code, (weights / scale[:, None]).astype(np.float32), trust / trust.sum(axis=1, keepdims=True))
 
 
-def identify(docs: DataFrame, model: Model, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row of ``docs``: id, ``lang_pred``, ``score`` and ``ambiguous``.
-
-    A null text or one without letters is ``und`` with score 0. When the model
-    knows no language, all other texts have a null ``lang_pred`` and score 0.
-    """
+def prediction(text: str, model: Model) -> Column:
+    """``lang_pred`` and ``score`` of a text, as in ``identify``."""
 
     @F.arrow_udf("struct<lang_pred:string,score:double>")
     def predicted(column: pa.Array) -> pa.Array:
@@ -134,7 +130,16 @@ def identify(docs: DataFrame, model: Model, id_column: str = "doc_id", text: str
             scores.append(score)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.concatenate(scores))], ["lang_pred", "score"])
 
-    return docs.select(F.col(id_column), predicted(F.col(text)).alias("found")).select(
+    return predicted(F.col(text))
+
+
+def identify(docs: DataFrame, model: Model, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """Per row of ``docs``: id, ``lang_pred``, ``score`` and ``ambiguous``.
+
+    A null text or one without letters is ``und`` with score 0. When the model
+    knows no language, all other texts have a null ``lang_pred`` and score 0.
+    """
+    return docs.select(F.col(id_column), prediction(text, model).alias("found")).select(
         id_column, "found.lang_pred", "found.score", (F.col("found.score") < AMBIGUOUS).alias("ambiguous")
     )
 
