@@ -103,6 +103,25 @@ def work_order_fact(tables: WorkOrderTables, carry=()) -> DataFrame:
     return fact.select(*FACT_COLUMNS, *carry)
 
 
+def work_order_fact_by_order(tables: WorkOrderTables) -> DataFrame:
+    """``work_order_fact`` for tables that are stored by order id: orders and
+    states meet first, bucket by bucket, and only their matches are shuffled on
+    to the assignments."""
+    codes = _job_codes(tables.job_code)
+    resources = tables.resource.select("resource_id", "for_user")
+    users = tables.tech_user.select("user_id", "logon_id")
+    codes_small, resources_small, users_small = small_sides(codes, resources, users)
+    orders, states = _orders(tables.work_order), _states(tables.order_state)
+    matched = orders.join(states, orders.order_id == states.for_order, "inner")
+    assignments = tables.assignment.select("assignment_id", "for_resource")
+    return (
+        matched.join(F.broadcast(codes) if codes_small else codes, F.col("job_code") == F.col("job_code_id"), "inner")
+        .join(assignments, F.col("latest_assignment") == F.col("assignment_id"), "inner")
+        .join(_technicians(resources, users, resources_small, users_small), F.col("for_resource") == F.col("resource_id"), "inner")
+        .select(*FACT_COLUMNS)
+    )
+
+
 def work_order_fact_left(tables: WorkOrderTables) -> DataFrame:
     """The fact with left joins from ``work_order``: every order appears.
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from fieldpulse.functions.columns import clip_lower, clip_upper, day_name, month_name
 from fieldpulse.operators.intervals import day_slices
+from fieldpulse.operators.volume import GRAINS, period_start
 
 BUSINESS_HOURS = (8, 17)
 
@@ -108,15 +109,36 @@ def hourly_extremes(report: DataFrame) -> DataFrame:
     )
 
 
-def approx_hourly_technicians(hourly: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per date and hour: approximate distinct technicians and exact minutes.
+#: Two to this power registers: counts are within about 0.8 percent (one standard error).
+SKETCH_BITS = 14
 
-    ``approx_count_distinct`` (HyperLogLog++) keeps a fixed-size sketch per
-    group, so the cost does not grow with the number of distinct logons.
-    """
-    return hourly.groupBy("date", "hour").agg(
-        F.approx_count_distinct("logon_id", rsd).alias("technicians"),
-        F.sum("work_minutes").alias("total_minutes"),
+
+def technician_sketches(hourly: DataFrame) -> DataFrame:
+    """One small summary per date and clock hour, to be stored: a sketch of the
+    technicians at work, and the exact minutes. Sketches can be merged, so any
+    period is answered from them without the work records."""
+    return hourly.groupBy("date", "hour", "is_business_hour").agg(
+        F.hll_sketch_agg("logon_id", SKETCH_BITS).alias("sketch"), F.sum("work_minutes").alias("total_minutes")
+    )
+
+
+def approx_hourly_technicians(sketches: DataFrame) -> DataFrame:
+    """Per date and hour: approximate distinct technicians and exact minutes, from ``technician_sketches``."""
+    return sketches.groupBy("date", "hour").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("technicians"), F.sum("total_minutes").alias("total_minutes")
+    )
+
+
+def active_technicians(sketches: DataFrame) -> DataFrame:
+    """Approximate distinct technicians per day, week and month, over all hours
+    and over business hours alone, from ``technician_sketches``."""
+    periods = F.array(*(
+        F.struct(F.lit(grain).alias("grain"), period_start(F.col("date"), grain).alias("period")) for grain in GRAINS
+    ))
+    in_business = F.when(F.col("is_business_hour"), F.col("sketch"))
+    return sketches.select(F.inline(periods), "is_business_hour", "sketch").groupBy("grain", "period").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("technicians"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg(in_business)), F.lit(0).cast("long")).alias("business_hour_technicians"),
     )
 
 

@@ -4,17 +4,20 @@ definitions, lifecycle, hourly activity and the distributions."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldpulse.operators import distributions as dist
 from fieldpulse.operators import backlog, durations, elapsed, hourly, idle, intervals, lifecycle, overlap, reassignment
 from fieldpulse.operators import response, restatement
 from fieldpulse.operators import utilization as util
 from fieldpulse.operators.fact import work_order_fact as build_fact
+from fieldpulse.operators.fact import work_order_fact_by_order
 from fieldpulse.operators.fact import work_order_fact_left as build_fact_left
 from fieldpulse.operators.geo import zip_map_layer as add_to_features
 from fieldpulse.operators.geo import zip_utilization_geo as match_geo
-from fieldpulse.session import checkpointed, output_folder
-from fieldpulse.sources import read_map_features, read_table, read_work_order_tables, read_zip_boundaries, write_map_features
+from fieldpulse.session import checkpoint_root, checkpointed, output_folder
+from fieldpulse.sources import read_map_features, read_table, read_work_order_tables, read_zip_boundaries, write_map_features, write_table
+from fieldpulse.sources.order_store import default_buckets, write_order_store
 from fieldpulse.sources.tables import table_path
 
 
@@ -186,8 +189,33 @@ def hourly_technician_utilization(spark: SparkSession, folder: str) -> DataFrame
     return hourly.hourly_technician_utilization(fact(spark, folder))
 
 
+def technician_sketches(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store the technicians at work in each hour as small sketches, and return them."""
+    target = write_table(hourly.technician_sketches(hourly_activity(spark, folder)), target or output_folder(spark, "technician-sketches"))
+    return spark.read.parquet(target)
+
+
 def approx_hourly_technicians(spark: SparkSession, folder: str) -> DataFrame:
-    return hourly.approx_hourly_technicians(hourly_activity(spark, folder))
+    return hourly.approx_hourly_technicians(technician_sketches(spark, folder))
+
+
+def active_technicians(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate technicians at work per day, week and month, from the stored sketches."""
+    return hourly.active_technicians(technician_sketches(spark, folder))
+
+
+def work_order_store(spark: SparkSession, folder: str, target: str | None = None, buckets: int | None = None) -> DataFrame:
+    """Store orders and state records by order id, build the fact from them, and
+    return the rows and distinct orders of all three tables."""
+    target = target or f"{checkpoint_root(spark)}/fieldpulse/order-store"
+    tables = write_order_store(read_work_order_tables(spark, folder), target, buckets or default_buckets(spark))
+    counted = ((tables.work_order, "work_order", "order_id"), (tables.order_state, "order_state", "for_order"),
+               (work_order_fact_by_order(tables), "work_order_fact", "order_id"))
+    sizes = [
+        table.agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct(key).alias("orders")).select(F.lit(name).alias("table_name"), "*")
+        for table, name, key in counted
+    ]
+    return sizes[0].unionByName(sizes[1]).unionByName(sizes[2])
 
 
 def technician_histogram(spark: SparkSession, folder: str, measure: str = "timestamp") -> DataFrame:

@@ -495,3 +495,11 @@ WHERE dispatch_area IS NOT NULL AND job_code IS NOT NULL GROUP BY dispatch_area,
 ZIP_MAP_FIGURES_SQL = f"""
 SELECT b.feature_id, b.properties.zcta5ce10 AS zip5, z.daily_util_pct, z.total_worked, z.total_jobs
 FROM zip_boundary b LEFT JOIN ({ZIP_UTILIZATION_SQL}) z ON z.zip5 = b.properties.zcta5ce10"""
+
+WORK_ORDER_STORE_SQL = f"""
+SELECT 'work_order' AS table_name, count(*) AS row_count, count(DISTINCT order_id) AS orders FROM work_order
+UNION ALL SELECT 'order_state', count(*), count(DISTINCT for_order) FROM order_state
+UNION ALL SELECT 'work_order_fact', count(*), count(DISTINCT order_id) FROM ({FACT})"""
+
+#: One row per state record, as the streamed fact keeps them.
+STREAMING_WORK_ORDER_FACT_SQL = f"SELECT DISTINCT * FROM ({FACT})"

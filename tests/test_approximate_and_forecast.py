@@ -47,6 +47,23 @@ def test_hourly_technicians_within_bound(spark, data_root):
         assert r["total_minutes"] == pytest.approx(m)
 
 
+def test_technicians_of_any_period_come_from_stored_sketches(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    exact = {}
+    for r in workorders.hourly_activity(spark, folder).select("date", "logon_id", "is_business_hour").distinct().collect():
+        day = r["date"]
+        for key in (("day", day), ("week", day - dt.timedelta(days=day.weekday())), ("month", day.replace(day=1))):
+            everyone, in_business = exact.setdefault(key, (set(), set()))
+            everyone.add(r["logon_id"])
+            if r["is_business_hour"]:
+                in_business.add(r["logon_id"])
+    found = {(r["grain"], r["period"]): r[2:] for r in workorders.active_technicians(spark, folder).collect()}
+    assert set(found) == set(exact)
+    for key, counts in found.items():
+        for n, names in zip(counts, exact[key]):
+            assert abs(n - len(names)) <= (1 if len(names) < 20 else 0.05 * len(names))
+
+
 def test_forecast_repeats_a_seasonal_pattern(spark):
     start = dt.date(2021, 1, 4)
     pattern = [10 + (w % 52) % 7 for w in range(52)]

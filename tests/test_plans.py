@@ -10,7 +10,10 @@ import re
 import pytest
 
 from fieldpulse.operators import scheduling as sched
+from fieldpulse.operators.fact import work_order_fact_by_order
 from fieldpulse.plans import quality, scheduling, volume, workorders
+from fieldpulse.sources import read_work_order_tables
+from fieldpulse.sources.order_store import write_order_store
 
 JOBS = [
     (workorders, "technician_utilization"),
@@ -131,3 +134,17 @@ def test_fact_is_built_once(spark, folder, name):
     text = plan_text(getattr(workorders, name)(spark, folder))
     # One scan of the state records means one six-table join.
     assert len(re.findall(r"Location: \S+ \[file:[^\]]*/order_state\.parquet\]", text)) == 1
+
+
+def test_stored_orders_and_states_meet_without_a_shuffle(spark, folder, tmp_path):
+    tables = write_order_store(read_work_order_tables(spark, folder), str(tmp_path), 4, "plan_test")
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        exchanges = re.findall(r"Arguments: hashpartitioning\(([^)]*)\)", plan_text(work_order_fact_by_order(tables)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+    assert exchanges and not any(e.startswith(("order_id#", "for_order#")) for e in exchanges)
+    # A second run replaces the tables.
+    again = write_order_store(read_work_order_tables(spark, folder), str(tmp_path), 4, "plan_test")
+    assert again.work_order.count() == read_work_order_tables(spark, folder).work_order.count()

@@ -45,6 +45,7 @@ CASES = [
     (workorders.utilization_restatement, workorders_sql.UTILIZATION_RESTATEMENT_SQL),
     (workorders.order_backlog_daily, workorders_sql.ORDER_BACKLOG_DAILY_SQL),
     (workorders.reassignment_rate, workorders_sql.REASSIGNMENT_RATE_SQL),
+    (workorders.work_order_store, workorders_sql.WORK_ORDER_STORE_SQL),
     (incremental.fact_incremental_merge, workorders_sql.FACT_INCREMENTAL_MERGE_SQL),
     (reports.utilization_report, reports_sql.UTILIZATION_REPORT_SQL),
     (quality.null_profile, quality_sql.NULL_PROFILE_SQL),
@@ -76,7 +77,7 @@ ODD = {
     "dispatch_area_utilization", "sector_daily_utilization", "hourly_activity", "null_profile",
     "reference_integrity", "order_state_fanout", "volume_trend", "read_planning_csv",
     "schedule_feasibility", "actuals_status_summary", "lifecycle_stage_means", "schedule_unplaceable_jobs",
-    "technician_idle_gaps", "utilization_restatement", "order_backlog_daily", "reassignment_rate",
+    "work_order_store", "technician_idle_gaps", "utilization_restatement", "order_backlog_daily", "reassignment_rate",
     "state_record_quarantine", "regional_demand_change", "crew_requirement",
 }
 
