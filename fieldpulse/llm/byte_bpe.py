@@ -24,10 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldpulse.llm.textarrays import CHUNK_CHARS, MARK, OTHER, SPACE, char_classes, chunks, codepoints, offsets
+from fieldpulse.llm.textarrays import CHUNK_CHARS, MARK, OTHER, SPACE, char_classes, chunks, codepoints, offsets, text_slices
 
 #: The cache starts afresh when it holds so many pieces, or ids.
-CACHED_PIECES, CACHED_IDS = 400_000, 4_000_000
+CACHED_PIECES, CACHED_IDS = 200_000, 2_000_000
 #: Pieces of more bytes merge on their own.
 LONG_PIECE = 512
 _NEVER = 1 << 30
@@ -119,11 +119,10 @@ class ByteBpe:
         np.add.at(sizes, np.array(owner, dtype=np.int64), np.concatenate(counts))
         return np.concatenate(ids), offsets(sizes)
 
-    def batches(self, texts: list[str | None]):
+    def batches(self, texts: pa.Array):
         """Range of texts, ids and offsets, for a part of the texts at a time; null counts as empty."""
-        texts = [t or "" for t in texts]
-        for lo, hi in chunks(texts, 2 * CHUNK_CHARS):
-            yield lo, hi, *self.encode(texts[lo:hi])
+        for lo, hi, some in text_slices(texts, 2 * CHUNK_CHARS):
+            yield lo, hi, *self.encode(some)
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         codes, starts = codepoints(texts)
@@ -312,7 +311,7 @@ def encode_documents(docs: DataFrame, rank_file: bytes, text: str = "text", deco
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = coder(rank_file)
         for batch in batches:
-            for lo, hi, ids, starts in bpe.batches(batch.column(place).to_pylist()):
+            for lo, hi, ids, starts in bpe.batches(batch.column(place)):
                 begins = pa.array(starts, pa.int32())
                 new = [pa.ListArray.from_arrays(begins, pa.array(x, pa.int32())) for x in (ids, bpe.token_offsets(ids, starts))]
                 if decoded:

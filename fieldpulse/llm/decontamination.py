@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldpulse.llm.rows import drop_rows, row_digest
-from fieldpulse.llm.textarrays import chunks, mixed, word_hashes
+from fieldpulse.llm.textarrays import mixed, text_slices, word_hashes
 
 #: Share of an item's words that may be edited.
 EDITS = 0.2
@@ -211,14 +211,14 @@ def _search(docs: DataFrame, key: str, benchmark: DataFrame, item_id: str, item_
 
 def _finder(shared, least_words: int):
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, texts = shared.value
-        index = ItemIndex(texts, least_words)
+        ids, items = shared.value
+        index = ItemIndex(items, least_words)
         for batch in batches:
-            names, own = batch.column(0), [t or "" for t in batch.column(1).to_pylist()]
+            names = batch.column(0)
             rows = [
                 (names[lo + number].as_py(), None if ids[item] is None else int(ids[item]), edits, end)
-                for lo, hi in chunks(own)
-                for number, item, edits, end in index.find(own[lo:hi])
+                for lo, _, texts in text_slices(batch.column(1))
+                for number, item, edits, end in index.find(texts)
             ]
             columns = zip(*rows) if rows else [()] * 4
             types = (names.type, pa.int64(), pa.int32(), pa.int64())

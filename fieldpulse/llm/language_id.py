@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldpulse.llm.textarrays import LETTER, MARK, char_classes, chunks, codepoints
+from fieldpulse.llm.textarrays import LETTER, MARK, char_classes, codepoints, text_slices
 
 CELLS = 1 << 14
 #: A best language whose share against the second is below this is ambiguous.
@@ -92,9 +92,9 @@ def fit(docs: DataFrame, text: str = "text", language: str = "lang") -> Model:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            texts, names = batch.column(0).to_pylist(), np.array(batch.column(1).to_pylist(), dtype=object)
-            for lo, hi in chunks(texts):
-                cells, owner = ngrams(texts[lo:hi])
+            names = np.array(batch.column(1).to_pylist(), dtype=object)
+            for lo, hi, texts in text_slices(batch.column(0)):
+                cells, owner = ngrams(texts)
                 share = (1 / np.maximum(np.bincount(owner, minlength=hi - lo), 1))[owner]
                 for name in set(names[lo:hi]):
                     own = (names[lo:hi] == name)[owner]
@@ -122,10 +122,9 @@ def prediction(text: str, model: Model) -> Column:
 
     @F.arrow_udf("struct<lang_pred:string,score:double>")
     def predicted(column: pa.Array) -> pa.Array:
-        texts = [t or "" for t in column.to_pylist()]
         names, scores = [], [np.zeros(0)]
-        for lo, hi in chunks(texts):
-            own, score = model.predict(texts[lo:hi])
+        for _, _, texts in text_slices(column):
+            own, score = model.predict(texts)
             names += own
             scores.append(score)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.concatenate(scores))], ["lang_pred", "score"])

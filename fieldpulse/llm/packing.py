@@ -120,7 +120,7 @@ def pack_documents(
         size = 0
         for batch in batches:
             doc_ids = batch.column(0).to_pylist()
-            for lo, hi, ids, starts in bpe.batches(batch.column(1).to_pylist()):
+            for lo, hi, ids, starts in bpe.batches(batch.column(1)):
                 for name, a, b in zip(doc_ids[lo:hi], starts, starts[1:]):
                     held.append(np.append(ids[a:b], np.int32(end)))
                     names.append(name)

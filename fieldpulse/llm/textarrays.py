@@ -11,11 +11,14 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import regex
 
 OTHER, LETTER, NUMBER, SPACE, MARK = range(5)
 #: Characters that are worked on together; the working arrays take about a hundred bytes for each.
 CHUNK_CHARS = 1 << 18
+#: Rows of an Arrow batch that are turned into strings together.
+SLICE_ROWS = 512
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _PRIME_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -45,6 +48,16 @@ def chunks(texts: list[str], limit: int = CHUNK_CHARS) -> Iterator[tuple[int, in
         yield begin, len(texts)
 
 
+def text_slices(column: pa.Array, limit: int = CHUNK_CHARS) -> Iterator[tuple[int, int, list[str]]]:
+    """Ranges of rows with their texts, about ``limit`` characters at a time, so
+    that a large Arrow batch is never held as Python strings as a whole. A null
+    text counts as empty."""
+    for at in range(0, len(column), SLICE_ROWS):
+        texts = [text or "" for text in column.slice(at, SLICE_ROWS).to_pylist()]
+        for lo, hi in chunks(texts, limit):
+            yield at + lo, at + hi, texts[lo:hi]
+
+
 def codepoints(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """All code points in one array, and the offsets at which texts begin (one more at the end)."""
     codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)

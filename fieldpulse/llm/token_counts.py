@@ -45,7 +45,7 @@ def write_token_files(docs: DataFrame, folder: str, rank_file: bytes, end_id: in
     @F.arrow_udf("binary")
     def record(numbers: pa.Array, texts: pa.Array) -> pa.Array:
         heads, out = _id_words(numbers.to_pylist()), []
-        for lo, _, ids, starts in coder(rank_file).batches(texts.to_pylist()):
+        for lo, _, ids, starts in coder(rank_file).batches(texts):
             ids = ids.astype("<u2")
             out += [heads[lo + i].tobytes() + ids[a:b].tobytes() for i, (a, b) in enumerate(zip(starts, starts[1:]))]
         return pa.array(out, pa.binary())
