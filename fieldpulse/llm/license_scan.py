@@ -29,11 +29,13 @@ _WORDS = bytes(
 
 @dataclass(frozen=True)
 class Notice:
-    """A phrase in lower-case words, what it shows, and the edits allowed."""
+    """A phrase in lower-case words, what it shows, the edits allowed, and the
+    words among them that tell it from other licences and so allow none."""
 
     label: str
     phrase: str
     edits: int = 0
+    telling: str = ""
 
 
 PHRASES = (
@@ -43,14 +45,14 @@ PHRASES = (
 )
 
 NOTICES = (
-    Notice("mit", "released under the mit license", 2),
+    Notice("mit", "released under the mit license", 2, "mit"),
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy", 6),
     Notice("apache", "licensed under the apache license version 2 0", 3),
     Notice("gpl", "licensed under the gnu general public license", 3),
     Notice("bsd", "redistribution and use in source and binary forms", 4),
     Notice("mpl", "subject to the terms of the mozilla public license", 4),
-    Notice("cc-by-nc", "licensed under cc by nc", 1),
-    Notice("cc-by-sa", "licensed under cc by sa", 1),
+    Notice("cc-by-nc", "licensed under cc by nc", 1, "by nc"),
+    Notice("cc-by-sa", "licensed under cc by sa", 1, "by sa"),
     Notice("reserved", "all rights reserved", 1),
 )
 
@@ -92,8 +94,10 @@ def _spans(text: bytes, notice: Notice):
         while near and near[0] <= end:  # overlapping candidates are read as one stretch
             end = near.pop(0) + size
         for match in pattern.finditer(text, begin, min(end, len(text))):
-            yield match.start(), match.end(), sum(match.fuzzy_counts)
             done = match.end()
+            around = text[max(0, match.start() - 1) : done + 1]
+            if not notice.telling or b" %s " % notice.telling.encode() in around:
+                yield match.start(), done, sum(match.fuzzy_counts)
 
 
 def scan(text: str, notices: tuple[Notice, ...]) -> tuple[int, list[dict]]:

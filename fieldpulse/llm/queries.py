@@ -18,7 +18,7 @@ from fieldpulse.sources.tables import table_path
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = 50256
-#: Derives the surrogates; set the variable to a secret of your own before sharing results.
+#: The variable with the secret that surrogates derive from; who knows it can compute them.
 SURROGATE_KEY = "SURROGATE_KEY"
 
 
@@ -82,7 +82,7 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with surrogates in place of personal data."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    return surrogates.pseudonymise(docs, os.environ.get(SURROGATE_KEY, "example key"))
+    return surrogates.pseudonymise(docs, os.environ[SURROGATE_KEY])
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
