@@ -1,7 +1,9 @@
 """Replacing personal data by surrogates of the same kind.
 
 E-mail addresses, phone and card numbers, IP addresses, account numbers, access
-tokens and names after a title are found by one pattern. Each gets a surrogate
+keys and names after a title are found by one pattern. Plain numbers stay: a
+card number without gaps must have the right check digit, and four numbers
+after a word like "version" are no address. Each entity gets a surrogate
 derived from a secret key: characters are replaced by others of their kind,
 script and case, signs stay, and names follow the title's gender. The same
 entity gets the same surrogate everywhere, so references stay readable.
@@ -22,8 +24,10 @@ from fieldpulse.llm.storage import stored
 
 MALE_TITLES = ("Mr", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "Signor", "Господин")
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Signora", "Госпожа")
+#: Titles that tell no gender.
+OTHER_TITLES = ("Dr", "Prof", "Professor")
 
-_ANY_TITLE = "|".join(MALE_TITLES + FEMALE_TITLES)
+_ANY_TITLE = "|".join(MALE_TITLES + FEMALE_TITLES + OTHER_TITLES)
 #: Parts of a name that are kept: they tell nobody apart.
 _KEPT = r"(?:van|von|der|den|de|del|della|di|da|dos|du|la|bin|ibn|al|ten|ter|zu|(?:Dr|Prof|Jr)\b\.?)"
 #: Initials, or a word with inner capitals, hyphens and apostrophes, but without a genitive's ending.
@@ -31,16 +35,28 @@ _NAME_WORD = rf"(?!(?:{_ANY_TITLE})\b)(?:(?:\p{{Lu}}\.-?)+|\p{{Lu}}[\p{{L}}\p{{M
 _NAME = rf"(?:{_KEPT}\s){{0,3}}{_NAME_WORD}(?:\s(?:{_KEPT}\s){{0,3}}{_NAME_WORD})*+(?:\sJr\b\.?)?"
 _TITLED = rf"(?=\p{{L}})(?<=\s)(?<=\b(?:{_ANY_TITLE})\.?\s){_NAME}"
 
+#: Beginnings of access keys that name their issuer, with what follows.
+SECRETS = {
+    "AKIA": "[0-9A-Z]{16}", "ASIA": "[0-9A-Z]{16}", "AIza": "[0-9A-Za-z_-]{35}", "gh[oprsu]_": "[0-9A-Za-z]{36,255}", "github_pat_": "[0-9A-Za-z_]{40,255}",
+    "xox[abeprs]-": "[0-9A-Za-z-]{10,255}", "[rs]k_(?:live|test)_": "[0-9A-Za-z]{16,255}", "eyJ": r"[0-9A-Za-z_-]+\.eyJ[0-9A-Za-z_-]+\.[0-9A-Za-z_-]+",
+}
+_SECRET = "|".join(f"{begin}{rest}" for begin, rest in SECRETS.items())
+_OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+_VERSION = r"(?i:version|release|firmware|build|\bv)[ .:]{0,2}"
+#: Digits without gaps that are a card number only with the right check digit.
+_UNBROKEN = "^[0-9]{12,19}$"
+
 _MAILBOX = r"[\p{L}\p{N}._%+-]"
 #: Kinds of entities with their patterns, in order of precedence. Text without spaces puts letters right before
 #: and after an entity, so numbers end only at digits, and only codes that hold letters themselves need a word's start.
 KINDS = {
     # A mailbox begins where its run of characters does, after another entity, or at the 64th character before the sign.
     "email": rf"(?={_MAILBOX})(?:(?<!{_MAILBOX})|\G|(?={_MAILBOX}{{64}}@)){_MAILBOX}{{1,64}}+@[\p{{L}}\p{{N}}-]+(?:\.[\p{{L}}\p{{N}}-]+)+",
+    "secret": rf"(?=[Aaegxrs])(?<![0-9A-Za-z])(?:{_SECRET})(?![0-9A-Za-z])",
     "token": r"(?=[0-9A-Fa-f])(?<![0-9A-Za-z])(?=[A-Fa-f]*+[0-9])[0-9A-Fa-f]{32,128}(?![0-9A-Za-z])",
     "account": r"(?=[A-Z])(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![0-9A-Za-z])",
     "phone": r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])",
-    "ip": r"(?=[0-9])(?<![0-9])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9])",
+    "ip": rf"(?=[0-9])(?<![0-9]|[0-9]\.)(?<!{_VERSION})(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?[0-9])",
     "card": r"(?=[0-9])(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9])",
     "social": r"(?=[0-9])(?<![0-9])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])",
     "name": _TITLED,
@@ -65,8 +81,9 @@ FIRST_NAMES = {
     "latin": {
         "m": "Adam,Bruno,Carl,David,Emil,Felix,Georg,Hugo,Ivan,Jonas,Karim,Leo,Martin,Noel,Oscar,Paul,Robert,Simon,Thomas,Victor",
         "f": "Anna,Bella,Clara,Diana,Emma,Flora,Greta,Helena,Irina,Julia,Karla,Laura,Maria,Nora,Olivia,Paula,Rosa,Sofia,Teresa,Vera",
+        "n": "Alex,Andrea,Ariel,Charlie,Jamie,Jordan,Kim,Luca,Morgan,Nikita,Noa,Quinn,Robin,Sasha,Taylor",
     },
-    "cyrillic": {"m": "Иван,Пётр,Андрей,Борис,Виктор,Глеб,Денис,Егор,Максим,Олег", "f": "Анна,Вера,Галина,Дарья,Елена,Ирина,Мария,Нина,Ольга,Софья"},
+    "cyrillic": {"m": "Иван,Пётр,Андрей,Борис,Виктор,Глеб,Денис,Егор,Максим,Олег", "f": "Анна,Вера,Галина,Дарья,Елена,Ирина,Мария,Нина,Ольга,Софья", "n": "Валя,Женя,Саша,Слава,Шура"},
 }
 
 
@@ -100,7 +117,7 @@ def _given(word: Column, role: Column, attempt: Column, digest: Column) -> Colum
     """A first name of the role's gender; later attempts add letters, since the lists are short."""
     def one(script: str, letter: str) -> Column:
         choose = lambda names: F.element_at(F.split(F.lit(names), ","), _draw(digest, F.lit(0), names.count(",") + 1) + 1)
-        listed = F.when(role == "f", choose(FIRST_NAMES[script]["f"])).otherwise(choose(FIRST_NAMES[script]["m"]))
+        listed = F.coalesce(*[F.when(role == gender, choose(names)) for gender, names in FIRST_NAMES[script].items()])
         more = F.repeat(F.lit(letter), F.greatest(attempt - 1, F.lit(0)) * 2)
         return F.concat(listed, F.when(attempt > 1, _substituted(more, digest)).otherwise(F.lit("")))
 
@@ -109,7 +126,7 @@ def _given(word: Column, role: Column, attempt: Column, digest: Column) -> Colum
 
 def surrogate(entity: Column, role: Column, attempt: Column, key: str) -> Column:
     """The replacement of ``entity``: of a word of a name if it has a ``role``
-    (``m`` or ``f`` for a first name, ``last`` for others), else of the whole."""
+    (``m``, ``f`` or, of unknown gender, ``n`` for a first name, ``last`` for others), else of the whole."""
     digest = _digest(key, F.lower(entity), attempt.cast("string"))
     # Short names run out of surrogates, and so do short mailboxes; later attempts are longer.
     longer = F.floor(attempt / 4).cast("int")
@@ -123,17 +140,31 @@ def surrogate(entity: Column, role: Column, attempt: Column, key: str) -> Column
     )
     octets = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: _draw(digest, i, 254) + 1), ".")
     hexadecimal = F.when(F.upper(entity) == entity, F.upper(F.substr(digest, F.lit(1), F.length(entity)))).otherwise(F.substr(digest, F.lit(1), F.length(entity)))
+    issuer = F.regexp_extract(entity, f"^(?:{'|'.join(SECRETS)})", 0)
+    secret = F.concat(issuer, _substituted(F.substr(entity, F.length(issuer) + 1), digest))
     kind = kind_of(entity)
     return (
         F.when(role == "last", own).when(role != "", _given(entity, role, attempt, digest))
-        .when(kind == "email", email).when(kind == "ip", octets).when(kind == "token", hexadecimal)
+        .when(kind == "email", email).when(kind == "ip", octets).when(kind == "token", hexadecimal).when(kind == "secret", secret)
         .otherwise(_substituted(entity, digest))
     )
 
 
+def _matched(text: Column) -> Column:
+    """What the pattern finds in a text, plain numbers included."""
+    return F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0))
+
+
+def _personal(found: Column) -> Column:
+    """Whether a match is no plain number: unbroken digits need an issuer's first digit and the card numbers' check digit."""
+    doubled = F.transform(F.split(F.reverse(found), ""), lambda digit, i: digit.cast("int") * (i % 2 + 1))
+    total = F.aggregate(doubled, F.lit(0), lambda total, digit: total + digit - F.when(digit > 9, 9).otherwise(0))
+    return F.when(found.rlike(_UNBROKEN), found.rlike("^[2-6]") & (total % 10 == 0)).otherwise(True)
+
+
 def _found(text: Column) -> Column:
     """The entities of a text."""
-    return F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0))
+    return F.filter(_matched(text), _personal)
 
 
 def _title(before: Column) -> Column:
@@ -141,6 +172,11 @@ def _title(before: Column) -> Column:
     return F.regexp_extract(F.substr(before, F.greatest(F.length(before) - 12, F.lit(1))), r"(\p{L}+)\.?\s$", 1)
 
 
+def _gender(title: Column) -> Column:
+    """The role of first names after a title; null after any other word."""
+    return F.when(title.isin(*FEMALE_TITLES), "f").when(title.isin(*MALE_TITLES), "m").when(title.isin(*OTHER_TITLES), "n")
+
+
 def _words(name: Column) -> Column:
     """The words of a name, each with the white space after it."""
     return F.split(name, r"(?<=\s)")
@@ -153,9 +189,9 @@ def _roles(name: Column, gender: Column) -> Column:
 
 
 def _units(entity: Column) -> Column:
-    """What must stay distinct, as ``word`` and ``role``: the words of a name, first names for either gender, else the whole entity."""
-    both = F.array_union(_roles(entity, F.lit("m")), _roles(entity, F.lit("f")))
-    return F.when(kind_of(entity) == "name", both).otherwise(F.array(F.struct(entity.alias("word"), F.lit("").alias("role"))))
+    """What must stay distinct, as ``word`` and ``role``: the words of a name, first names for every gender, else the whole entity."""
+    every = F.array_distinct(F.concat(*[_roles(entity, F.lit(gender)) for gender in "mfn"]))
+    return F.when(kind_of(entity) == "name", every).otherwise(F.array(F.struct(entity.alias("word"), F.lit("").alias("role"))))
 
 
 def _unit(word: Column, role: Column) -> Column:
@@ -183,7 +219,7 @@ def conflicts(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
 def _named(text: Column) -> Column:
     """``word`` and ``role`` of the words of all titled names in a text."""
     titled = F.regexp_extract_all(text, F.lit(rf"\b(?:{_ANY_TITLE})\.?\s{_NAME}"), F.lit(0))
-    gender = lambda t: F.when(t.rlike(rf"^(?:{'|'.join(FEMALE_TITLES)})\b"), "f").otherwise("m")
+    gender = lambda t: _gender(F.regexp_extract(t, r"^\p{L}+", 0))
     return F.array_distinct(F.flatten(F.transform(titled, lambda t: _roles(F.regexp_replace(t, r"^\p{L}+\.?\s", ""), gender(t)))))
 
 
@@ -213,7 +249,7 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     )
     affected = stored(affected, "texts-with-later-attempts")
     rows = docs.withColumn("_digest", digest).join(affected, F.col("_digest") == F.col("_text"), "left")
-    rows = rows.withColumn("_found", _found(F.col(text)))
+    rows = rows.withColumn("_found", _matched(F.col(text)))
     rows = rows.withColumn("_named", F.when(F.exists("_found", lambda e: kind_of(e) == "name"), _named(F.col(text))))
     rows = rows.withColumn("_pattern", F.when(F.size("_named") > 0, _pattern(F.col("_named"))).otherwise(F.lit(PATTERN)))
     rows = rows.withColumn("_found", F.when(F.size("_named") > 0, F.regexp_extract_all(F.col(text), F.col("_pattern"), F.lit(0))).otherwise(F.col("_found")))
@@ -223,7 +259,7 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
         return surrogate(word, role, F.coalesce(F.try_element_at("_later", _unit(word, role)), F.lit(0)), key)
 
     def name(entity: Column, title: Column) -> Column:
-        gender = F.when(title.isin(*FEMALE_TITLES), "f").when(title.isin(*MALE_TITLES), "m")
+        gender = _gender(title)
         # Without a title, a word has the role that it has in a titled name.
         roles = F.when(gender.isNotNull(), _roles(entity, gender)).otherwise(F.col("_named"))
 
@@ -236,9 +272,9 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
 
     def substitute(entity: Column, i: Column) -> Column:
         new = F.when(kind_of(entity) == "name", name(entity, _title(F.get("_around", i)))).otherwise(one(entity, F.lit("")))
-        return F.concat(new, F.get("_around", i + 1))
+        return F.concat(F.when(_personal(entity), new).otherwise(entity), F.get("_around", i + 1))
 
     replaced = F.transform("_found", substitute)
     return rows.withColumn(text, F.when(F.size("_found") > 0, F.concat(F.get("_around", F.lit(0)), F.array_join(replaced, ""))).otherwise(F.col(text))).withColumn(
-        "n_entities", F.greatest(F.size("_found"), F.lit(0))
+        "n_entities", F.greatest(F.size(F.filter("_found", _personal)), F.lit(0))
     ).drop("_digest", "_text", "_later", "_found", "_around", "_named", "_pattern")
