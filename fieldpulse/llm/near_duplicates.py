@@ -4,8 +4,8 @@ Documents with the same words are one text. A forest of tries holds the
 MinHash signature of every text: in each tree a text has a path of hashes, and
 sorted paths are the trie, since texts below one node share a prefix. Matching
 begins with whole paths. The prefix then shortens hash by hash until enough
-pairs just at the threshold meet in some tree, which is measured on pairs
-derived from the documents' own texts. Texts below one node are compared by signature;
+pairs just at the threshold meet in some tree, which is measured on a pair
+derived from every text. Texts below one node are compared by signature;
 what is plausible is linked into candidate groups, and within these the exact
 Jaccard similarity of all pairs decides.
 
@@ -35,8 +35,8 @@ WORDS = 5
 THRESHOLD = 0.8
 #: Tries, and hashes in a path.
 TREES, LONGEST_PREFIX = 20, 8
-#: Share of the pairs just at the threshold that must meet, and the number of texts that it is measured on.
-RECALL, MEASURED_TEXTS = 0.995, 2000
+#: Share of the pairs just at the threshold that must meet.
+RECALL = 0.995
 #: A path has one byte for its tree and two for every hash.
 PATH_BYTES = 1 + 2 * LONGEST_PREFIX
 #: Signatures that agree less belong to texts below the threshold, by five standard errors.
@@ -71,57 +71,55 @@ def paths(lowest: np.ndarray) -> bytes:
     return out.tobytes()
 
 
-def shared_prefix(shingles: np.ndarray, threshold: float) -> int | None:
-    """The longest prefix that a set of 5-grams shares in any tree with a set
-    just at the threshold, made by replacing some of it; None if it is too
-    small for a different set to be so similar."""
+def signature(shingles: np.ndarray, threshold: float) -> tuple[np.ndarray, int | None]:
+    """``lowest_hashes`` of a set of 5-grams, and the longest prefix that it
+    shares in any tree with a set just at the threshold, made by replacing some
+    of it; None if it is too small for a different set to be so similar."""
     replaced = int(len(shingles) * (1 - threshold) / (1 + threshold) + 1e-9)
     if not replaced:
-        return None
-    order = np.argsort(mixed(shingles))
-    other = np.concatenate([shingles[order[replaced:]], mixed(~shingles[order[:replaced]])])
-    same = lowest_hashes(shingles) == lowest_hashes(other)
-    return int(np.logical_and.accumulate(same, axis=1).sum(axis=1).max())
+        return lowest_hashes(shingles), None
+    order = np.argpartition(mixed(shingles), replaced - 1)
+    gone, common = shingles[order[:replaced]], lowest_hashes(shingles[order[replaced:]])
+    own, other = np.minimum(common, lowest_hashes(gone)), np.minimum(common, lowest_hashes(mixed(~gone)))
+    return own, int(np.logical_and.accumulate(own == other, axis=1).sum(axis=1).max())
 
 
 def prefix_length(docs: DataFrame, threshold: float, text: str = "text") -> int:
     """The longest prefix by which at least ``RECALL`` of the pairs at the
-    threshold meet, measured on ``MEASURED_TEXTS`` texts of ``docs`` (all that
-    are long enough, if there are fewer)."""
+    threshold meet, measured on every different text of ``docs`` that is long enough."""
+    rows = docs.select(F.lit(None).cast("long").alias("id"), F.col(text).alias("text"), F.lit(None).cast("binary").alias("digest"))
+    return _sufficient_prefix(_signatures(rows, threshold).groupBy("key").agg(F.first("shared").alias("shared")))
 
-    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, texts in text_slices(batch.column(0)):
-                words, bounds = word_hashes(texts)
-                found = [shared_prefix(shingle_hashes(words[a:b], WORDS), threshold) for a, b in zip(bounds, bounds[1:])]
-                yield pa.RecordBatch.from_arrays([pa.array([f for f in found if f is not None], pa.int32())], ["shared"])
 
-    shared = np.array([r["shared"] for r in docs.select(text).mapInArrow(measured, "shared int").limit(MEASURED_TEXTS).collect()])
+def _sufficient_prefix(texts: DataFrame) -> int:
+    pairs = {r["shared"]: r["count"] for r in texts.filter("shared IS NOT NULL").groupBy("shared").count().collect()}
     length = LONGEST_PREFIX
-    while length > 1 and len(shared) and (shared >= length).mean() < RECALL:
+    while length > 1 and sum(n for shared, n in pairs.items() if shared >= length) < RECALL * sum(pairs.values()):
         length -= 1
     return length
 
 
-def _signatures(docs: DataFrame) -> DataFrame:
-    """``id``, ``digest`` (of the row), ``key`` (a digest of the words), number of 5-grams, and the ``paths`` in all trees."""
+def _signatures(docs: DataFrame, threshold: float) -> DataFrame:
+    """``id``, ``digest`` (of the row), ``key`` (a digest of the words), number of 5-grams, the ``paths`` in all trees, and the prefix ``shared`` at the threshold."""
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, sizes, signatures = [], [], []
+            keys, sizes, signatures, prefixes = [], [], [], []
             for _, _, texts in text_slices(batch.column(1)):
                 words, bounds = word_hashes(texts)
                 for a, b in zip(bounds, bounds[1:]):
                     shingles = shingle_hashes(words[a:b], WORDS)
+                    lowest, shared = signature(shingles, threshold)
                     keys.append(blake2b(words[a:b].tobytes(), digest_size=16).digest())
                     sizes.append(len(shingles))
-                    signatures.append(paths(lowest_hashes(shingles)))
+                    signatures.append(paths(lowest))
+                    prefixes.append(shared)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array(keys, pa.binary()), pa.array(sizes, pa.int64()), pa.array(signatures, pa.binary())],
-                ["id", "digest", "key", "shingles", "paths"],
+                [batch.column(0), batch.column(2), pa.array(keys, pa.binary()), pa.array(sizes, pa.int64()), pa.array(signatures, pa.binary()), pa.array(prefixes, pa.int32())],
+                ["id", "digest", "key", "shingles", "paths", "shared"],
             )
 
-    return docs.mapInArrow(signed, "id long, digest binary, key binary, shingles long, paths binary")
+    return docs.mapInArrow(signed, "id long, digest binary, key binary, shingles long, paths binary, shared int")
 
 
 def _nodes(texts: DataFrame, length: int) -> DataFrame:
@@ -228,13 +226,13 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, id_column: st
 def _classified(docs: DataFrame, threshold: float, id_column: str, text: str) -> DataFrame:
     """``near_duplicates`` with each row's ``digest`` and that of the row that leads its class (the one with the smallest id)."""
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"), row_digest(id_column, text).alias("digest"))
-    signed = stored(_signatures(rows), "signatures")
+    signed = stored(_signatures(rows, threshold), "signatures")
     texts = stored(
-        signed.groupBy("key").agg(F.min(F.struct(F.col("id").isNull().alias("nameless"), "id", "digest")).alias("lead"), F.count(F.lit(1)).alias("copies"), F.first("shingles").alias("shingles"), F.first("paths").alias("paths")),
+        signed.groupBy("key").agg(F.min(F.struct(F.col("id").isNull().alias("nameless"), "id", "digest")).alias("lead"), F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in ("shingles", "paths", "shared")]),
         "texts",
     )
 
-    entries = _nodes(texts.filter("shingles > 0"), prefix_length(docs, threshold, text))
+    entries = _nodes(texts.filter("shingles > 0"), _sufficient_prefix(texts))
     shared = entries.groupBy("node").agg(F.count("key").alias("n")).filter("n > 1").select("node", F.ceil(F.col("n") / BLOCK_TEXTS).alias("blocks"))
     below = _block_pairs(entries.join(shared, "node"), "node").join(texts.select("key", "paths"), "key")
     links = below.repartition("node", "a", "b").sortWithinPartitions("node", "a", "b").mapInPandas(_plausible, "u binary, v binary")
@@ -243,8 +241,8 @@ def _classified(docs: DataFrame, threshold: float, id_column: str, text: str) ->
     members = candidates.join(texts.select("key", "lead.digest", "copies", "shingles"), "key")
     sizes = members.groupBy("root").agg(F.greatest(F.ceil(F.count("key") / BLOCK_TEXTS), F.ceil(F.sum("shingles") / BLOCK_SHINGLES)).alias("blocks"))
     members = stored(members.join(sizes, "root").drop("shingles"), "candidates")
-    # One row of each text is enough to compare it.
-    wanted = rows.join(members.select("digest"), "digest", "left_semi").dropDuplicates(["digest"])
+    # One row of each text is enough to compare it. Candidates grow with the corpus, so both sides are always shuffled.
+    wanted = rows.join(members.select("digest").hint("merge"), "digest", "left_semi").dropDuplicates(["digest"])
     blocks = _block_pairs(members.join(wanted.select("digest", _elements(F.col("text")).alias("elements")), "digest").drop("digest"), "root")
     verified = stored(
         blocks.repartition("root", "a", "b").sortWithinPartitions("root", "a", "b").mapInPandas(_verifier(threshold), "key binary, first binary, texts long, rows long"),

@@ -83,6 +83,14 @@ def test_prefixes_of_texts_too_short_to_differ(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_prefixes_are_measured_on_every_text(spark):
+    # Three thousand copies of a text whose pair shares a whole path come first.
+    texts = [" ".join(prose(i, 49)) for i in range(600)]
+    frame = lambda rows: spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").coalesce(1)
+    assert near_duplicates.prefix_length(frame(texts[:1]), 0.8) == near_duplicates.LONGEST_PREFIX
+    assert near_duplicates.prefix_length(frame(texts[:1] * 3000 + texts), 0.8) == near_duplicates.prefix_length(frame(texts), 0.8) < near_duplicates.LONGEST_PREFIX
+
+
 def test_large_groups_are_split_into_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 4)
     texts = [" ".join([*prose(1, 200), f"end{i}"]) for i in range(30)]
