@@ -51,3 +51,11 @@ def test_unlabelled_documents_stay(spark):
     rows = [(i, t, None) for i, t in enumerate(["some words", "слова", None, "", "12 !"])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert sorted(tuple(r) for r in corpus_pipeline.with_language(spark, docs, "").collect()) == rows[:2]
+
+
+def test_near_copies_behind_many_equal_texts(spark):
+    # Of 49 words, the last five of each pair differ; three thousand copies of one other text come first.
+    draw = lambda seed, words: random.Random(seed).choices([f"word{i}" for i in range(500)], k=words)
+    pairs = [" ".join(words) for i in range(600) for words in (draw(i, 49), [*draw(i, 44), *draw(1000 + i, 5)])]
+    docs = spark.createDataFrame(list(enumerate([" ".join(draw(5000, 49))] * 3000 + pairs)), "doc_id long, text string").coalesce(1)
+    assert corpus_pipeline.without_near_copies(spark, docs, "").count() <= 1 + 1.005 * 600
