@@ -15,6 +15,7 @@ from fieldpulse.schemas import ORDER_STATE
 from fieldpulse.streaming.daily_utilization import current_daily_utilization, start_daily_utilization_stream
 from fieldpulse.streaming.order_state_ingest import start_order_state_ingest
 from fieldpulse.streaming.order_volume import current_order_volume, start_order_volume_stream
+from fieldpulse.streaming.work_order_fact import STREAMED_TABLES, current_work_order_fact, start_work_order_fact_stream
 from tests.builders import seven_order_tables
 
 
@@ -76,6 +77,30 @@ def test_daily_utilization_stream_equals_the_batch_answer(spark):
     assert {dt.date(2024, 1, 2), dt.date(2024, 1, 3)} <= a_days
 
 
+def test_fact_stream_joins_parts_in_any_order(spark):
+    tables = seven_order_tables(spark)
+    _, first, second = _replayed_states(spark)
+    early = F.col("assignment_id") % 2 == 0
+    steps = [
+        {"order_state": first, "assignment": tables.assignment.where(early)},
+        {"work_order": tables.work_order},
+        {"order_state": second},
+        {"assignment": tables.assignment.where(~early)},
+    ]
+    work = tempfile.mkdtemp(prefix="fieldpulse-stream-")
+    landings = {name: f"{work}/{name}" for name in STREAMED_TABLES}
+    for step in steps:
+        for name, landing in landings.items():
+            step.get(name, getattr(tables, name).limit(0)).write.mode("append").parquet(landing)
+        query = start_work_order_fact_stream(spark, landings, tables, f"{work}/target", f"{work}/checkpoint")
+        query.awaitTermination()
+        arrived = {name: spark.read.parquet(landing).distinct() for name, landing in landings.items()}
+        assert _rows(current_work_order_fact(spark, f"{work}/target")) == _rows(work_order_fact(tables.replace(**arrived)))
+        # Only the ids of state records stay in the stream's own state, whatever has arrived.
+        assert [s["operatorName"] for s in query.lastProgress["stateOperators"]] == ["dedupe"]
+    assert current_work_order_fact(spark, f"{work}/target").count() == work_order_fact(tables).count() > 0
+
+
 @pytest.mark.parametrize("late_code", [1, 99])
 def test_order_volume_stream_counts_late_orders_into_their_day(spark, late_code):
     tables = seven_order_tables(spark)
