@@ -77,6 +77,18 @@ def test_daily_utilization_stream_equals_the_batch_answer(spark):
     assert {dt.date(2024, 1, 2), dt.date(2024, 1, 3)} <= a_days
 
 
+def test_daily_utilization_stream_reads_static_tables_once_for_many_files(spark):
+    tables = seven_order_tables(spark)
+    states, *steps = _replayed_states(spark)
+    work = tempfile.mkdtemp(prefix="fieldpulse-stream-")
+    for step in steps:
+        step.repartition(4, "order_state_id").write.option("maxRecordsPerFile", 1).mode("append").parquet(f"{work}/landing")
+        query = start_daily_utilization_stream(spark, f"{work}/landing", tables, f"{work}/target", f"{work}/checkpoint", max_files_per_trigger=1)
+        query.awaitTermination()
+        assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [step.count()]
+    assert _rows(current_daily_utilization(spark, f"{work}/target")) == _rows(daily_utilization(work_order_fact(tables.replace(order_state=states))))
+
+
 def test_fact_stream_joins_parts_in_any_order(spark):
     tables = seven_order_tables(spark)
     _, first, second = _replayed_states(spark)
