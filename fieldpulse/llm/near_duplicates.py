@@ -4,8 +4,9 @@ Documents with the same words are one text. A forest of tries holds the
 MinHash signature of every text: in each tree a text has a path of hashes, and
 sorted paths are the trie, since texts below one node share a prefix. Matching
 begins with whole paths. The prefix then shortens hash by hash until enough
-pairs just at the threshold meet in some tree, which is measured on a pair
-derived from every text. Texts below one node are compared by signature;
+pairs just at the threshold meet in some tree: by the probability that hashes
+agree, which holds for any text, and as measured on a pair derived from every
+text. Texts below one node are compared by signature;
 what is plausible is linked into candidate groups, and within these the exact
 Jaccard similarity of all pairs decides.
 
@@ -99,6 +100,15 @@ def _sufficient_prefix(texts: DataFrame) -> int:
     return length
 
 
+def expected_prefix(threshold: float) -> int:
+    """The longest prefix by which ``RECALL`` of the pairs at the threshold are
+    expected to meet, whatever texts the corpus is made of."""
+    length = LONGEST_PREFIX
+    while length > 1 and 1 - (1 - threshold**length) ** TREES < RECALL:
+        length -= 1
+    return length
+
+
 def _signatures(docs: DataFrame, threshold: float) -> DataFrame:
     """``id``, ``digest`` (of the row), ``key`` (a digest of the words), number of 5-grams, the ``paths`` in all trees, and the prefix ``shared`` at the threshold."""
 
@@ -232,7 +242,8 @@ def _classified(docs: DataFrame, threshold: float, id_column: str, text: str) ->
         "texts",
     )
 
-    entries = _nodes(texts.filter("shingles > 0"), _sufficient_prefix(texts))
+    # A large class of near copies weighs heavily in what is measured, so the length never exceeds the expected one.
+    entries = _nodes(texts.filter("shingles > 0"), min(expected_prefix(threshold), _sufficient_prefix(texts)))
     shared = entries.groupBy("node").agg(F.count("key").alias("n")).filter("n > 1").select("node", F.ceil(F.col("n") / BLOCK_TEXTS).alias("blocks"))
     below = _block_pairs(entries.join(shared, "node"), "node").join(texts.select("key", "paths"), "key")
     links = below.repartition("node", "a", "b").sortWithinPartitions("node", "a", "b").mapInPandas(_plausible, "u binary, v binary")

@@ -59,3 +59,12 @@ def test_near_copies_behind_many_equal_texts(spark):
     pairs = [" ".join(words) for i in range(600) for words in (draw(i, 49), [*draw(i, 44), *draw(1000 + i, 5)])]
     docs = spark.createDataFrame(list(enumerate([" ".join(draw(5000, 49))] * 3000 + pairs)), "doc_id long, text string").coalesce(1)
     assert corpus_pipeline.without_near_copies(spark, docs, "").count() <= 1 + 1.005 * 600
+
+
+def test_near_copies_beside_a_large_class(spark):
+    # Of 49 words, the last five of each pair differ; three thousand texts are near copies of one other text.
+    draw = lambda seed, words: random.Random(seed).choices([f"word{i}" for i in range(500)], k=words)
+    pairs = [" ".join(words) for i in range(600) for words in (draw(i, 49), [*draw(i, 44), *draw(1000 + i, 5)])]
+    large = [" ".join([*draw(5000, 49), f"end{i}"]) for i in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(large + pairs)), "doc_id long, text string")
+    assert corpus_pipeline.without_near_copies(spark, docs, "").count() <= 1 + 1.005 * 600
