op7_pii_surrogates: most texts are told free of personal data by a cheap look

Symptom: Replacing personal data took far more CPU per GB of text than any other step on documents; nearly all of it was spent in one large pattern.
Evidence: Every alternative of the pattern was tried at every letter. Names after a title and e-mail addresses cost most, even in texts that hold no title and no @ sign.
Fix: A text without a digit, a title or the beginning of an access key is no longer searched, and one without @ is not searched for e-mail addresses. What several kinds of entities ask of a place in the text is checked once for all of them. The same entities are found.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1478 -> 410 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 64 -> 15 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 18755 -> 3091 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 18.17 -> 18.17 GB, longest task 145 -> 30 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 0.6 GB of input CPU 623 -> 284 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 26 -> 8 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -28,12 +28,15 @@ FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra",
 OTHER_TITLES = ("Dr", "Prof", "Professor")
 
 _ANY_TITLE = "|".join(MALE_TITLES + FEMALE_TITLES + OTHER_TITLES)
+_TITLE_BEGIN = "".join(sorted({title[0] for title in MALE_TITLES + FEMALE_TITLES + OTHER_TITLES}))
 #: Parts of a name that are kept: they tell nobody apart.
-_KEPT = r"(?:van|von|der|den|de|del|della|di|da|dos|du|la|bin|ibn|al|ten|ter|zu|(?:Dr|Prof|Jr)\b\.?)"
+_PARTICLES = ("van", "von", "der", "den", "de", "del", "della", "di", "da", "dos", "du", "la", "bin", "ibn", "al", "ten", "ter", "zu")
+_KEPT = rf"(?:{'|'.join(_PARTICLES)}|(?:Dr|Prof|Jr)\b\.?)"
 #: Initials, or a word with inner capitals, hyphens and apostrophes, but without a genitive's ending.
 _NAME_WORD = rf"(?!(?:{_ANY_TITLE})\b)(?:(?:\p{{Lu}}\.-?)+|\p{{Lu}}[\p{{L}}\p{{M}}]*+(?:['’-](?!s(?!\p{{L}}))[\p{{L}}\p{{M}}]++)*+)"
 _NAME = rf"(?:{_KEPT}\s){{0,3}}{_NAME_WORD}(?:\s(?:{_KEPT}\s){{0,3}}{_NAME_WORD})*+(?:\sJr\b\.?)?"
-_TITLED = rf"(?=\p{{L}})(?<=\s)(?<=\b(?:{_ANY_TITLE})\.?\s){_NAME}"
+#: One character before and one after rule out most words before the titles are compared.
+_TITLED = rf"(?=[\p{{Lu}}{''.join(sorted({p[0] for p in _PARTICLES}))}])(?<=\s)(?<=(?=[{_TITLE_BEGIN}])\b(?:{_ANY_TITLE})\.?\s){_NAME}"
 
 #: Beginnings of access keys that name their issuer, with what follows.
 SECRETS = {
@@ -47,21 +50,35 @@ _VERSION = r"(?i:version|release|firmware|build|\bv)[ .:]{0,2}"
 _UNBROKEN = "^[0-9]{12,19}$"
 
 _MAILBOX = r"[\p{L}\p{N}._%+-]"
-#: Kinds of entities with their patterns, in order of precedence. Text without spaces puts letters right before
-#: and after an entity, so numbers end only at digits, and only codes that hold letters themselves need a word's start.
-KINDS = {
-    # A mailbox begins where its run of characters does, after another entity, or at the 64th character before the sign.
-    "email": rf"(?={_MAILBOX})(?:(?<!{_MAILBOX})|\G|(?={_MAILBOX}{{64}}@)){_MAILBOX}{{1,64}}+@[\p{{L}}\p{{N}}-]+(?:\.[\p{{L}}\p{{N}}-]+)+",
-    "secret": rf"(?=[Aaegxrs])(?<![0-9A-Za-z])(?:{_SECRET})(?![0-9A-Za-z])",
-    "token": r"(?=[0-9A-Fa-f])(?<![0-9A-Za-z])(?=[A-Fa-f]*+[0-9])[0-9A-Fa-f]{32,128}(?![0-9A-Za-z])",
-    "account": r"(?=[A-Z])(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![0-9A-Za-z])",
+# A mailbox begins where its run of characters does, after another entity, or at the 64th character before the sign.
+_EMAIL = rf"(?={_MAILBOX})(?:(?<!{_MAILBOX})|\G|(?={_MAILBOX}{{64}}@)){_MAILBOX}{{1,64}}+@[\p{{L}}\p{{N}}-]+(?:\.[\p{{L}}\p{{N}}-]+)+"
+#: Text without spaces puts letters right before and after an entity, so numbers end only at digits, and only codes that
+#: hold letters themselves need a word's start.
+_WORD_BEGIN, _WORD_END = "(?<![0-9A-Za-z])", "(?![0-9A-Za-z])"
+_CODES = {
+    "secret": rf"(?=[Aaegxrs])(?:{_SECRET})",
+    "token": r"(?=[0-9A-Fa-f])(?=[A-Fa-f]*+[0-9])[0-9A-Fa-f]{32,128}",
+    "account": r"(?=[A-Z])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?",
+}
+_NUMBERS = {
     "phone": r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])",
     "ip": rf"(?=[0-9])(?<![0-9]|[0-9]\.)(?<!{_VERSION})(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?[0-9])",
     "card": r"(?=[0-9])(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9])",
     "social": r"(?=[0-9])(?<![0-9])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])",
-    "name": _TITLED,
 }
-PATTERN = "|".join(f"(?:{p})" for p in KINDS.values())
+#: Kinds of entities with their patterns, in order of precedence.
+KINDS = {"email": _EMAIL} | {kind: f"{_WORD_BEGIN}(?:{p}){_WORD_END}" for kind, p in _CODES.items()} | _NUMBERS | {"name": _TITLED}
+
+
+def _any_of(patterns: dict[str, str]) -> str:
+    return "|".join(f"(?:{p})" for p in patterns.values())
+
+
+#: All kinds but e-mail addresses. What several kinds ask of a place in the text is looked at once for all of them.
+_WITHOUT_EMAIL = f"{_WORD_BEGIN}(?:(?:{_any_of(_CODES)}){_WORD_END}|{_TITLED})|(?=[+0-9])(?:{_any_of(_NUMBERS)})"
+PATTERN = f"{_EMAIL}|{_WITHOUT_EMAIL}"
+#: Every entity but an e-mail address has a digit, a title before it or an access key's beginning, told by a rare character.
+_SIGN = rf"(?=[0-9_Axy{_TITLE_BEGIN}])(?:[0-9_]|A(?:KIA|SIA|Iza)|xox|yJ|(?:{_ANY_TITLE})\.?\s)"
 
 #: Alphabets from which a character's substitute is taken, by the characters that they replace.
 ALPHABETS = (
@@ -151,8 +168,11 @@ def surrogate(entity: Column, role: Column, attempt: Column, key: str) -> Column
 
 
 def _matched(text: Column) -> Column:
-    """What the pattern finds in a text, plain numbers included."""
-    return F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0))
+    """What the pattern finds in a text, plain numbers included. Texts without
+    a sign of any entity are not searched, and those without ``@`` not for e-mail addresses."""
+    search = lambda pattern: F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    nothing = F.when(text.isNotNull(), F.array().cast("array<string>"))
+    return F.when(text.contains("@"), search(PATTERN)).when(text.rlike(_SIGN), search(_WITHOUT_EMAIL)).otherwise(nothing)
 
 
 def _personal(found: Column) -> Column:

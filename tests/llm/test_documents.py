@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fieldpulse.llm import binary_fuse, decontamination, exact_dedup, language_id, license_scan, near_duplicates, surrogates, url_filter
 
@@ -235,6 +236,28 @@ def test_plain_numbers_stay_and_access_keys_go(spark):
     assert first in surrogates.FIRST_NAMES["latin"]["n"] and last != "Brown"
 
 
+def test_cheap_looks_at_a_text_lose_no_entity(spark):
+    # Personal data and access keys made up for the test, joined at random; some have no digit.
+    parts = [
+        "Mr. ", "Dr ", "Señora ", "Господин\n", "van ", "O'Brien", "Ann Lee", "Иван", "AKIA", "ASIA", "AIza", "ABCDEFGHIJKLMNOP", "QWERTYUIOPASDFGHJKLZXCVBNMQWERTYUIO", "ghp_", "github_pat_",
+        "xoxb-", "sk_live_", "eyJhbGci.eyJzdWIi.abc", "a1b2c3d4" * 4, "GB29 NWBK 6016 1331", "123-45-6789", "4111 1111 1111 1111", "10.4.2.1", "+49 30 1234567", "ann@mail.example.com",
+        "z" * 70, "电话", "version ", *" .,-@_:7e中",
+    ]
+    rng = random.Random(7)
+    texts = [None, "", *("".join(rng.choice(parts) for _ in range(rng.randrange(1, 9))) for _ in range(5000))]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    kinds = "|".join(f"(?:{p})" for p in surrogates.KINDS.values())
+    got = docs.select(surrogates._matched(F.col("text")).alias("got"), F.regexp_extract_all("text", F.lit(kinds), F.lit(0)).alias("all"))
+    assert got.filter("size(all) > 0").count() > 2000 and got.filter("got IS DISTINCT FROM all").count() == 0
+
+
+def test_texts_without_a_sign_are_not_searched(spark):
+    docs = spark.createDataFrame([(1, "nothing")], "doc_id long, text string")
+    plan = surrogates.pseudonymise(docs, "key")._jdf.queryExecution().optimizedPlan().toString()
+    found = re.search(r"(.{0,600})AS _found#", plan)[1]
+    assert "Contains(text" in plan and "RLIKE(text" in plan, found
+
+
 def test_entities_next_to_letters(spark):
     # Personal data made up for the test.
     phone, mail = "+86 138 1234 5678", "ann.lee@mail.example.com"
