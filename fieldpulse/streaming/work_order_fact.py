@@ -64,17 +64,24 @@ def _fact_writer(spark: SparkSession, tables: WorkOrderTables, target: str, arri
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").partitionBy("table").parquet(f"{arrived}/batch_id={batch_id}")
         rows = spark.read.schema(batch.withColumn("batch_id", F.lit(0).cast("long")).schema).parquet(arrived)
-        facts = reduce(DataFrame.unionByName, _completed(tables, rows, F.col("batch_id") == batch_id))
+        there = {(table, batch == batch_id) for table, batch in _arrived(rows)}
+        facts = reduce(DataFrame.unionByName, _completed(tables, rows, F.col("batch_id") == batch_id, there))
         facts.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
     return write
 
 
-def _completed(tables: WorkOrderTables, rows: DataFrame, new: Column) -> Iterator[DataFrame]:
+def _arrived(rows: DataFrame) -> set[tuple[str, int]]:
+    """The table and batch of all kept rows. The folders of their files name both, so no row is read."""
+    folders = {tuple(file.split("/")[-3:-1]) for file in rows.inputFiles()}
+    return {(table.removeprefix("table="), int(batch.removeprefix("batch_id="))) for batch, table in folders}
+
+
+def _completed(tables: WorkOrderTables, rows: DataFrame, new: Column, there: set[tuple[str, bool]]) -> Iterator[DataFrame]:
     """The fact rows with at least one new part: for each table those with a
-    new row of it, any row of the tables before it and an old row of those after it."""
+    new row of it, any row of the tables before it and an old row of those after it.
+    ``there`` says of which tables there are new (True) and old rows."""
     names = list(STREAMED_TABLES)
-    there = {(r["table"], r["new"]) for r in rows.select("table", new.alias("new")).distinct().collect()}
     found = False
     for i, name in enumerate(names):
         ages = {other: (True, False) if j < i else (j == i,) for j, other in enumerate(names)}

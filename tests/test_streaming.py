@@ -15,7 +15,7 @@ from fieldpulse.schemas import ORDER_STATE
 from fieldpulse.streaming.daily_utilization import current_daily_utilization, start_daily_utilization_stream
 from fieldpulse.streaming.order_state_ingest import start_order_state_ingest
 from fieldpulse.streaming.order_volume import current_order_volume, start_order_volume_stream
-from fieldpulse.streaming.work_order_fact import STREAMED_TABLES, current_work_order_fact, start_work_order_fact_stream
+from fieldpulse.streaming.work_order_fact import STREAMED_TABLES, _arrived, current_work_order_fact, start_work_order_fact_stream
 from tests.builders import seven_order_tables
 
 
@@ -113,6 +113,20 @@ def test_fact_stream_joins_parts_in_any_order(spark):
     assert current_work_order_fact(spark, f"{work}/target").count() == work_order_fact(tables).count() > 0
 
 
+def test_fact_stream_reads_no_row_to_tell_what_has_arrived(spark):
+    arrived = tempfile.mkdtemp(prefix="fieldpulse-arrived-")
+    for batch, names in enumerate((["work_order", "assignment"], [], ["order_state", "order_state"])):
+        rows = spark.createDataFrame([(1, name) for name in names], "order_id long, table string")
+        rows.write.partitionBy("table").parquet(f"{arrived}/batch_id={batch}")
+    kept = spark.read.schema("order_id long, table string, batch_id long").parquet(arrived)
+    spark.sparkContext.setJobGroup("arrived tables", "")
+    try:
+        assert _arrived(kept) == {("work_order", 0), ("assignment", 0), ("order_state", 2)}
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("arrived tables")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 @pytest.mark.parametrize("late_code", [1, 99])
 def test_order_volume_stream_counts_late_orders_into_their_day(spark, late_code):
     tables = seven_order_tables(spark)
