@@ -1,10 +1,13 @@
 """Fixed phrases of two to four words, per language, scored by how often their
 parts occur without each other.
 
-Runs of words are counted exactly in three passes: single words, pairs, then
-three and four words. A longer run can only be frequent if its shorter ones are,
-so each pass looks at those alone. They are recognised by a bit table of fixed
-size, which every task gets: a wrong hit costs a count, never a result.
+Single words are counted first. A longer run of words can only be frequent if
+its shorter ones are, so pairs and then runs of three are looked for among those
+alone. Both are counted only by a hash: most of them are rare, and their texts
+would be shuffled for nothing. A last pass counts the texts of the frequent ones,
+and of the runs of four words that they make up. Frequent runs are recognised by
+bit tables of fixed size, which every task gets: a wrong hit costs a count, never
+a result.
 
 Within a task words are ranked by frequency, and the pairs of ranks are cut into
 square tiles. A well-filled tile is counted by direct address (one counter per
@@ -23,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldpulse.llm.storage import stored
+from fieldpulse.llm.textarrays import mixed
 
 LEAST, TOP, LONGEST = 30, 2000, 4
 #: A longer phrase that makes up at least this percentage of a shorter one takes its place.
@@ -37,6 +41,7 @@ ROWS, SLICE_BYTES = 1000, 1 << 21
 UNKNOWN = "und"
 
 _COUNTS = "lang string, phrase string, words int, count long"
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _byte_table(values: bytes) -> np.ndarray:
@@ -93,10 +98,23 @@ def _ranked(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return by_rank[: np.count_nonzero(often)].astype(np.int64), rank[ids]
 
 
-def _known(table: np.ndarray, lang: str, phrases: list[str]) -> np.ndarray:
-    """Whether each phrase of a language may be frequent."""
+def _word_hashes(lang: str, words: list[str]) -> np.ndarray:
+    """A hash of each word of a language, the one that ``_word_hash`` gives."""
     head = lang.encode() + b"\t"
-    hashed = np.fromiter((xxhash.xxh64_intdigest(head + p.encode(), 42) for p in phrases), dtype=np.uint64, count=len(phrases))
+    return np.fromiter((xxhash.xxh64_intdigest(head + w.encode(), 42) for w in words), dtype=np.uint64, count=len(words))
+
+
+def _word_hash() -> Column:
+    return F.xxhash64(F.concat("lang", F.lit("\t"), "phrase"))
+
+
+def _run_hashes(run: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The hashes of runs that go on with one more word."""
+    return mixed(run * _HASH_FACTOR + word)
+
+
+def _known(table: np.ndarray, hashed: np.ndarray) -> np.ndarray:
+    """Whether the word or run of each hash may be frequent."""
     bit = hashed & np.uint64((1 << TABLE_BITS) - 1)
     return (table[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
@@ -121,58 +139,103 @@ def _slices(texts: list[str]) -> Iterator[tuple[pa.StringArray, np.ndarray, int]
         begin = end if own == len(words) else begin + int(at[own])
 
 
-def _runs(lang: str, texts: list[str], longest: int, tables: list[np.ndarray]) -> Iterator[tuple[list[str], int, np.ndarray]]:
-    """Phrases, their number of words and how often they occur, of the lengths that no table covers yet, up to ``longest``."""
+def _frequent_words(lang: str, words: pa.StringArray, table: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct words, their hashes, and for each word its place among them, or -1 if it cannot be frequent."""
+    coded = words.dictionary_encode()
+    names, ids = coded.dictionary.to_pylist(), coded.indices.to_numpy().astype(np.int64)
+    hashed = _word_hashes(lang, names)
+    return names, hashed, np.where(_known(table, hashed)[ids], ids, -1) if len(ids) else ids
+
+
+def _begins(run: np.ndarray, single: np.ndarray, piece: np.ndarray, size: int) -> np.ndarray:
+    """Where runs of ``size`` words begin that lie in one piece and may be frequent: the
+    shorter runs (``run``, -1 where there is none) that begin here and a word later both are."""
+    starts = max(0, len(single) - size + 1)
+    one_piece = piece[len(single) - starts :] == piece[:starts]
+    return np.flatnonzero(one_piece & (run[:starts] >= 0) & (run[1:][:starts] >= 0) & (single[len(single) - starts :] >= 0))
+
+
+def _followed(lang: str, texts: list[str], shortest: int, longest: int, tables: list[np.ndarray]) -> Iterator[tuple]:
+    """For each slice of the texts and each length from two to ``longest`` words: the length, the distinct words, the runs
+    that may be frequent (the place of the run before the last word ``<< 32 |`` that of the word), their hashes, and from
+    ``shortest`` words on the places of those that occur and how often."""
     for words, piece, own in _slices(texts):
-        coded = words.dictionary_encode()
-        names, ids = coded.dictionary.to_pylist(), coded.indices.to_numpy().astype(np.int64)
-        if not tables:
-            yield names, 1, np.bincount(ids[:own], minlength=len(names))
-            continue
+        names, hashed, single = _frequent_words(lang, words, tables[0])
         # ``run`` holds the id of the run that begins at each word, or -1 where it cannot be frequent.
-        single = np.where(_known(tables[0], lang, names)[ids], ids, -1) if len(ids) else ids
-        run, run_names = single, names
+        run, run_hashed = single, hashed
         for size in range(2, longest + 1):
-            starts = max(0, len(ids) - size + 1)
-            one_piece = piece[len(ids) - starts :] == piece[:starts]
-            # The runs that begin here and a word later must both be frequent.
-            at = np.flatnonzero(one_piece & (run[:starts] >= 0) & (run[1:][:starts] >= 0) & (single[len(ids) - starts :] >= 0))
-            pairs = run[at] << 32 | single[at + size - 1]
-            every, place = np.unique(pairs, return_inverse=True)
-            phrases = [f"{run_names[p >> 32]} {names[p & 0xFFFFFFFF]}" for p in every.tolist()]
-            if size > len(tables):
+            at = _begins(run, single, piece, size)
+            every, place = np.unique(run[at] << 32 | single[at + size - 1], return_inverse=True)
+            longer = _run_hashes(run_hashed[every >> 32], hashed[every & 0xFFFFFFFF])
+            if size <= len(tables):
+                known = _known(tables[size - 1], longer)
+                here = known[place]
+                at, place, every, longer = at[here], (np.cumsum(known) - 1)[place[here]], every[known], longer[known]
+            found = counts = None
+            if size >= shortest:
                 now = at[at < own]
                 distinct, counts = count_pairs(run[now], single[now + size - 1])
-                yield [phrases[i] for i in np.searchsorted(every, distinct).tolist()], size, counts
-            elif len(every):
-                place = np.where(_known(tables[size - 1], lang, phrases)[place], place, -1)
-            run, run_names = np.full(len(ids), -1), phrases
+                found = np.searchsorted(every, distinct)
+            yield size, names, every, longer, found, counts
+            run, run_hashed = np.full(len(single), -1), longer
             run[at] = place
 
 
+def _runs(lang: str, texts: list[str], longest: int, tables: list[np.ndarray], shortest: int | None = None) -> Iterator[tuple[list[str], int, np.ndarray]]:
+    """Phrases, their number of words and how often they occur, of ``shortest`` (else the first length that no table covers) to ``longest`` words."""
+    if not tables:
+        for words, _, own in _slices(texts):
+            coded = words.dictionary_encode()
+            yield coded.dictionary.to_pylist(), 1, np.bincount(coded.indices.to_numpy()[:own], minlength=len(coded.dictionary))
+        return
+    for size, names, every, _, found, counts in _followed(lang, texts, shortest or len(tables) + 1, longest, tables):
+        begins = names if size == 2 else phrases
+        phrases = [f"{begins[p >> 32]} {names[p & 0xFFFFFFFF]}" for p in every.tolist()]
+        if found is not None:
+            yield [phrases[i] for i in found.tolist()], size, counts
+
+
+def _texts_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[str]]]:
+    for batch in (whole.slice(at, ROWS) for whole in batches for at in range(0, whole.num_rows, ROWS)):
+        by_lang = {}
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            by_lang.setdefault(lang, []).append(text)
+        yield from by_lang.items()
+
+
 def _counted(texts: DataFrame, longest: int, tables: list) -> DataFrame:
-    """All frequent runs of the lengths above those of ``tables``, up to ``longest`` words."""
+    """All words without ``tables``, else all runs of two to ``longest`` words that may be frequent."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [t.value for t in tables]
-        for batch in (whole.slice(at, ROWS) for whole in batches for at in range(0, whole.num_rows, ROWS)):
-            by_lang = {}
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                by_lang.setdefault(lang, []).append(text)
-            for lang, some in by_lang.items():
-                for phrases, size, counts in _runs(lang, some, longest, held):
-                    n = len(phrases)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * n, pa.string()), pa.array(phrases, pa.string()), pa.array([size] * n, pa.int32()), pa.array(counts, pa.int64())],
-                        ["lang", "phrase", "words", "count"],
-                    )
+        for lang, some in _texts_by_language(batches):
+            for phrases, size, counts in _runs(lang, some, longest, held, 2 if held else 1):
+                n = len(phrases)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * n, pa.string()), pa.array(phrases, pa.string()), pa.array([size] * n, pa.int32()), pa.array(counts, pa.int64())],
+                    ["lang", "phrase", "words", "count"],
+                )
 
     return texts.mapInArrow(counted, _COUNTS).groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count"))
 
 
+def _counted_hashes(texts: DataFrame, tables: list) -> DataFrame:
+    """``hash`` and ``count`` of all runs that are one word longer than those of the last table and may be frequent."""
+    size = len(tables) + 1
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [t.value for t in tables]
+        for lang, some in _texts_by_language(batches):
+            for _, _, _, hashed, found, counts in _followed(lang, some, size, size, held):
+                if found is not None:
+                    yield pa.RecordBatch.from_arrays([pa.array(hashed[found].view(np.int64)), pa.array(counts, pa.int64())], ["hash", "count"])
+
+    return texts.mapInArrow(counted, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count"))
+
+
 def _bit_table(frequent: DataFrame):
-    """The table of frequent runs, sent to every task; its size does not depend on their number."""
-    bit = F.xxhash64(F.concat("lang", F.lit("\t"), "phrase")).bitwiseAND(F.lit((1 << TABLE_BITS) - 1)) + 1
+    """The table of frequent words or runs, given by their ``hash``, sent to every task; its size does not depend on their number."""
+    bit = F.col("hash").bitwiseAND(F.lit((1 << TABLE_BITS) - 1)) + 1
     parts = frequent.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     table = np.zeros(1 << TABLE_BITS - 3, dtype=np.uint8)
     for row in parts.collect():  # at most 2,048 rows of 4 KB
@@ -205,11 +268,11 @@ def phrases(docs: DataFrame, text: str = "text", lang: str = "lang", least: int
     totals = words.groupBy("lang").agg(F.sum("count").alias("n"))
     common = F.col("count") >= least
     single = words.filter(common)
-    tables = [_bit_table(single)]
-    pairs = stored(_counted(texts, 2, tables).filter(common), "pair-counts")
-    tables.append(_bit_table(pairs))
+    tables = [_bit_table(single.select(_word_hash().alias("hash")))]
+    while len(tables) < LONGEST - 1:
+        tables.append(_bit_table(_counted_hashes(texts, tables).filter(common)))
     longer = stored(_counted(texts, LONGEST, tables).filter(common), "run-counts")
-    return _best(single.unionByName(pairs).unionByName(longer), totals, top)
+    return _best(single.unionByName(longer), totals, top)
 
 
 def _best(frequent: DataFrame, totals: DataFrame, top: int) -> DataFrame:

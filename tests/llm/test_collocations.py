@@ -71,6 +71,20 @@ def test_phrases_equal_brute_force(spark):
     assert sorted(map(tuple, got.collect())) == expected(rows, 5)
 
 
+def test_rare_runs_are_counted_by_hash_alone(spark):
+    rows = [(text, lang or "und") for text, lang in made_up_texts() if text]
+    texts = spark.createDataFrame([(lang, text) for text, lang in rows], "lang string, text string")
+    table = spark.sparkContext.broadcast(np.full(1 << collocations.TABLE_BITS - 3, 255, dtype=np.uint8))
+    counted = collocations._counted_hashes(texts, [table])
+    assert dict(counted.dtypes) == {"hash": "bigint", "count": "bigint"}
+    direct = Counter((lang, *pair) for text, lang in rows for each in words_of(text) for pair in zip(each, each[1:]))
+    assert sorted(r["count"] for r in counted.collect()) == sorted(direct.values())
+    # Only the texts of frequent pairs are counted, with what they make up.
+    frequent = collocations._bit_table(counted.filter("count >= 200"))
+    runs = collocations._counted(texts, 2, [table, frequent])
+    assert {(r["lang"], *r["phrase"].split(" ")): r["count"] for r in runs.collect()} == {p: n for p, n in direct.items() if n >= 200} != {}
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "text string, lang string")
     assert collocations.phrases(docs).count() == 0
